@@ -48,19 +48,33 @@ def read_daily(spark: SparkSession, path: str) -> DataFrame:
     return _read_or_empty(spark, path, DAILY_STORED).select(*WEATHER_DAILY.fieldNames())
 
 
-def hourly_batch(readings: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
+def hourly_batch(readings: DataFrame, loaded_at: dt.datetime | None = None,
+                 order: tuple[str, ...] = ("run_date", "pos")) -> DataFrame:
     """The first reading of every (location_id, timestamp), in run_date then pos order.
 
     This equals loading the runs one at a time, oldest first, into an empty table.
     """
     first = first_per_key(readings.where(F.col("timestamp").isNotNull()), HOURLY_KEY,
-                          ["run_date", "pos"], ["temperature", "humidity", "run_date"])
+                          list(order), ["temperature", "humidity", "run_date"])
     return first.select(*HOURLY_KEY, "temperature", "humidity", F.col("run_date").alias("loaded_run"),
                         _instant(loaded_at).alias("loaded_at"))
 
 
+def seed_hourly(hourly: DataFrame, path: str) -> None:
+    """Write rows as a keyed hourly table (partitioned by date_key), replacing what is there."""
+    rows = hourly.select(*WEATHER_HOURLY.fieldNames()).withColumn("date_key", F.to_date("timestamp"))
+    rows.repartition("date_key").write.mode("overwrite").partitionBy("date_key").parquet(path)
+
+
+def seed_daily(daily: DataFrame, path: str) -> None:
+    """Write rows as a keyed daily table (partitioned by month), replacing what is there."""
+    rows = daily.select(*WEATHER_DAILY.fieldNames()).withColumn("month", _month(F.col("date")))
+    rows.repartition("month").write.mode("overwrite").partitionBy("month").parquet(path)
+
+
 def append_hourly(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
     """Insert-if-absent: append batch rows whose key is not stored yet. Returns the rows added."""
+    shared_dir(spark)
     batch = batch.withColumn("date_key", F.to_date("timestamp"))
     stored = _read_or_empty(spark, path, HOURLY_STORED)
     # Joining on date_key too lets the partition filter prune the stored scan
