@@ -114,3 +114,30 @@ def _month(d):
 
 def _instant(value: dt.datetime | None):
     return F.current_timestamp() if value is None else F.lit(value).cast("timestamp")
+
+
+def purge_hourly(spark: SparkSession, path: str, predicate) -> list[str]:
+    """Delete rows matching ``predicate`` (a NULL predicate keeps the row).
+
+    Only partitions that hold a deleted row are rewritten. Returns the partition
+    folders left empty; they are removed when the table lies in a folder this
+    process made, and otherwise left for the table's owner to remove.
+    """
+    from stratolake.session import remove_made_here
+
+    shared_dir(spark)
+    stored = _read_or_empty(spark, path, HOURLY_STORED)
+    doomed = F.coalesce(predicate, F.lit(False))
+    flagged = stored.withColumn("_doomed", doomed)
+    touched = flagged.where("_doomed").select("date_key").distinct()
+    survivors = (flagged.join(touched, flagged["date_key"].eqNullSafe(touched["date_key"]), "left_semi")
+                 .where(~F.col("_doomed")).drop("_doomed")).checkpoint(eager=True)
+    touched_days = [r["date_key"] for r in touched.collect()]
+    kept_days = {r["date_key"] for r in survivors.select("date_key").distinct().collect()}
+    (survivors.repartition("date_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date_key").parquet(path))
+    emptied = [f"{path}/date_key={d.isoformat() if d else '__HIVE_DEFAULT_PARTITION__'}"
+               for d in touched_days if d not in kept_days]
+    for folder in emptied:
+        remove_made_here(spark, folder)
+    return emptied

@@ -61,6 +61,30 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+_MADE_HERE: set[str] = set()
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the shared folder, for one job's output."""
-    return f"{shared_dir(spark)}/stratolake/{name}-{uuid.uuid4().hex[:12]}"
+    """A new, unused folder under the shared folder, for one job's output.
+
+    Folders handed out here are remembered, so that maintenance steps may
+    remove parts of them (see ``made_here``) but nothing else.
+    """
+    path = f"{shared_dir(spark)}/stratolake/{name}-{uuid.uuid4().hex[:12]}"
+    _MADE_HERE.add(path)
+    return path
+
+
+def made_here(path: str) -> bool:
+    """True when ``path`` lies inside a folder this process made with ``fresh_dir``."""
+    return any(path == root or path.startswith(root + "/") for root in _MADE_HERE)
+
+
+def remove_made_here(spark: SparkSession, path: str) -> bool:
+    """Delete ``path`` recursively, only if it lies inside a folder made by this process."""
+    if not made_here(path):
+        return False
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.delete(hpath, True))
