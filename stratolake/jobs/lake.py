@@ -73,15 +73,13 @@ def silver_humidity_gate(spark: SparkSession, root: str) -> DataFrame:
 def silver_build(spark: SparkSession, root: str) -> DataFrame:
     """Gate and flatten every landed run into a new silver layer and read it back."""
     lake = Lake(fresh_dir(spark, "silver_build"))
-    bronze = ingest.land(spark, _docs(spark, root), lake)
-    return ingest.build_silver(spark, bronze, lake)
+    return ingest.build_silver(spark, bronze_runs(spark, root), lake)
 
 
 def silver_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Rejected runs with the first gate rule they fail, written apart from silver."""
     lake = Lake(fresh_dir(spark, "silver_quarantine"))
-    bronze = ingest.land(spark, _docs(spark, root), lake)
-    ingest.build_silver(spark, bronze, lake)
+    ingest.build_silver(spark, bronze_runs(spark, root), lake)
     return read_quarantine(spark, lake).select(*RUN, "doc_id", "reason")
 
 
@@ -100,9 +98,7 @@ def silver_dedup(spark: SparkSession, root: str) -> DataFrame:
 def gold_build(spark: SparkSession, root: str) -> DataFrame:
     """Summarise every accepted run by day, write gold and upsert the daily table."""
     lake = Lake(fresh_dir(spark, "gold_build"))
-    bronze = ingest.land(spark, _docs(spark, root), lake)
-    silver = ingest.build_silver(spark, bronze, lake)
-    gold = ingest.build_gold(spark, silver, lake)
+    gold = ingest.build_gold(spark, accepted_readings(spark, root), lake)
     upsert_daily(spark, daily_batch(gold), lake.daily_table)
     return gold
 
@@ -110,19 +106,14 @@ def gold_build(spark: SparkSession, root: str) -> DataFrame:
 def hourly_load(spark: SparkSession, root: str) -> DataFrame:
     """Load every accepted run into an empty keyed hourly table; first value wins."""
     lake = Lake(fresh_dir(spark, "hourly_load"))
-    bronze = ingest.land(spark, _docs(spark, root), lake)
-    silver = ingest.build_silver(spark, bronze, lake)
-    append_hourly(spark, hourly_batch(silver), lake.hourly_table)
+    append_hourly(spark, hourly_batch(accepted_readings(spark, root)), lake.hourly_table)
     return read_hourly(spark, lake.hourly_table).select(*HOURLY_KEY, "temperature", "humidity")
 
 
 def daily_summary_load(spark: SparkSession, root: str) -> DataFrame:
     """Upsert every run's gold rows into an empty keyed daily table; newest run wins."""
     lake = Lake(fresh_dir(spark, "daily_summary_load"))
-    bronze = ingest.land(spark, _docs(spark, root), lake)
-    silver = ingest.build_silver(spark, bronze, lake)
-    gold = ingest.build_gold(spark, silver, lake)
-    upsert_daily(spark, daily_batch(gold), lake.daily_table)
+    upsert_daily(spark, daily_batch(gold_rows(spark, root)), lake.daily_table)
     return read_daily(spark, lake.daily_table).select(*DAILY_KEY, *MEASURES)
 
 
