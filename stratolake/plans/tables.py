@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
-from stratolake.operators.keyed import first_per_key, last_per_key, new_rows, upsert
+from stratolake.operators.keyed import new_rows, upsert
 from stratolake.schemas import MEASURES, WEATHER_DAILY, WEATHER_HOURLY
 from stratolake.session import shared_dir
 
@@ -48,15 +48,26 @@ def read_daily(spark: SparkSession, path: str) -> DataFrame:
     return _read_or_empty(spark, path, DAILY_STORED).select(*WEATHER_DAILY.fieldNames())
 
 
+def _packed_order(run_date, pos):
+    """(run_date, pos) packed into one exact long: days since epoch in the high
+    32 bits, the position in the low 32. Ordering by it is ordering by the pair,
+    and primitive buffers keep the aggregation hash-based."""
+    return F.unix_date(run_date).cast("long") * F.lit(1 << 32) + pos.cast("long")
+
+
 def hourly_batch(readings: DataFrame, loaded_at: dt.datetime | None = None,
-                 order: tuple[str, ...] = ("run_date", "pos")) -> DataFrame:
+                 order: tuple[str, str] = ("run_date", "pos")) -> DataFrame:
     """The first reading of every (location_id, timestamp), in run_date then pos order.
 
     This equals loading the runs one at a time, oldest first, into an empty table.
     """
-    first = first_per_key(readings.where(F.col("timestamp").isNotNull()), HOURLY_KEY,
-                          list(order), ["temperature", "humidity", "run_date"])
-    return first.select(*HOURLY_KEY, "temperature", "humidity", F.col("run_date").alias("loaded_run"),
+    k = _packed_order(F.col(order[0]), F.col(order[1]))
+    first = (readings.where(F.col("timestamp").isNotNull())
+             .groupBy(*HOURLY_KEY)
+             .agg(F.min(k).alias("_k"), F.min_by("temperature", k).alias("temperature"),
+                  F.min_by("humidity", k).alias("humidity")))
+    loaded_run = F.date_from_unix_date(F.shiftright("_k", 32).cast("int"))
+    return first.select(*HOURLY_KEY, "temperature", "humidity", loaded_run.alias("loaded_run"),
                         _instant(loaded_at).alias("loaded_at"))
 
 
@@ -88,11 +99,12 @@ def append_hourly(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame
 def daily_batch(gold: DataFrame, updated_at: dt.datetime | None = None) -> DataFrame:
     """The summary of every (location_id, date) from the greatest run_date.
 
-    This equals upserting the runs one at a time, oldest first.
+    This equals upserting the runs one at a time, oldest first. Gold holds one
+    row per run and date, so each measure's ``max_by`` picks the same row.
     """
-    last = last_per_key(gold, DAILY_KEY, ["run_date"], [*MEASURES, "run_date"])
-    return last.select(*DAILY_KEY, *MEASURES, F.col("run_date").alias("updated_run"),
-                       _instant(updated_at).alias("updated_at"))
+    last = gold.groupBy(*DAILY_KEY).agg(
+        *[F.max_by(m, "run_date").alias(m) for m in MEASURES], F.max("run_date").alias("updated_run"))
+    return last.select(*DAILY_KEY, *MEASURES, "updated_run", _instant(updated_at).alias("updated_at"))
 
 
 def upsert_daily(spark: SparkSession, batch: DataFrame, path: str) -> None:
