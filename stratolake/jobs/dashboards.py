@@ -311,3 +311,21 @@ FULL OUTER JOIN (SELECT location_id, CAST("timestamp" AS DATE) AS date,
                  FROM weather_hourly WHERE "timestamp" IS NOT NULL GROUP BY 1, 2) h
   ON d.location_id = h.location_id AND d.date = h.date
 """
+
+
+def hourly_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per location and calendar day of the hourly table, the distinct hours stored
+    and the hours missing out of 24; only days with a gap. Missed runs show up here."""
+    hourly = _hourly(spark, root).where(F.col("timestamp").isNotNull())
+    per_day = hourly.groupBy("location_id", F.to_date("timestamp").alias("date")).agg(
+        F.count_distinct(F.hour("timestamp")).alias("hours_present"))
+    gaps = per_day.withColumn("hours_missing", (F.lit(24) - F.col("hours_present")).cast("long"))
+    return gaps.where(F.col("hours_missing") > 0).select(
+        "location_id", "date", F.col("hours_present").cast("long").alias("hours_present"), "hours_missing")
+
+
+HOURLY_COVERAGE_GAPS_SQL = """
+SELECT location_id, CAST("timestamp" AS DATE) AS date, count(DISTINCT hour("timestamp")) AS hours_present,
+       24 - count(DISTINCT hour("timestamp")) AS hours_missing
+FROM weather_hourly WHERE "timestamp" IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT hour("timestamp")) < 24
+"""

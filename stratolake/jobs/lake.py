@@ -176,3 +176,150 @@ def backfill(spark: SparkSession, lake: Lake, from_date=None, to_date=None) -> D
         in_range = in_range & (F.col("run_date") <= F.lit(to_date).cast("date"))
     silver = ingest.build_silver(spark, bronze.where(in_range), lake)
     return silver.where(in_range)
+
+
+def quarantine_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected runs per run date and gate rule, to see whether a source is degrading."""
+    rejected = gate_ops.quarantined(gate_ops.gate(bronze_runs(spark, root)))
+    return rejected.groupBy("run_date", "reason").agg(
+        F.count(F.lit(1)).alias("runs"), F.count_distinct("location_id").alias("locations"))
+
+
+# ---------------------------------------------------------------------------
+# The lake's rules stated in SQL over forecast_docs. A bare NaN token reads as
+# null here: every rule treats NaN and null alike (both are numbers for the
+# shape rules, both missing for the gate).
+
+_RUNS_SQL = """
+runs AS (
+  SELECT location_id, run_date, arg_max(doc_id, (fetched_at, doc_id)) AS doc_id,
+         max(fetched_at) AS fetched_at, arg_max(payload, (fetched_at, doc_id)) AS payload
+  FROM forecast_docs WHERE payload IS NOT NULL AND length(payload) > 0 GROUP BY 1, 2),
+docs AS (
+  SELECT location_id, run_date, doc_id, fetched_at, payload,
+         regexp_replace(payload, '\\bNaN\\b', 'null', 'g') AS text FROM runs),
+typed AS (
+  SELECT *, coalesce(json_type(j) = 'OBJECT', false) AS is_object
+  FROM (SELECT *, CASE WHEN json_valid(text) THEN text END AS j FROM docs)),
+shaped AS (
+  SELECT *,
+    CASE WHEN NOT is_object THEN 'not_json'
+         WHEN json_type(j, '$.hourly') IS DISTINCT FROM 'OBJECT' THEN 'no_hourly'
+         WHEN json_type(j, '$.hourly.time') IS DISTINCT FROM 'ARRAY'
+           OR json_type(j, '$.hourly.temperature_2m') IS DISTINCT FROM 'ARRAY'
+           OR json_type(j, '$.hourly.relativehumidity_2m') IS DISTINCT FROM 'ARRAY' THEN 'missing_array'
+         WHEN json_array_length(j, '$.hourly.time') = 0 OR json_array_length(j, '$.hourly.temperature_2m') = 0
+           OR json_array_length(j, '$.hourly.relativehumidity_2m') = 0 THEN 'empty'
+         WHEN json_array_length(j, '$.hourly.time') <> json_array_length(j, '$.hourly.temperature_2m')
+           OR json_array_length(j, '$.hourly.time') <> json_array_length(j, '$.hourly.relativehumidity_2m')
+           THEN 'ragged'
+         WHEN list_bool_or(list_transform(json_extract(j, '$.hourly.temperature_2m[*]'),
+                 lambda e: json_type(e) NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL')))
+           OR list_bool_or(list_transform(json_extract(j, '$.hourly.relativehumidity_2m[*]'),
+                 lambda e: json_type(e) NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL'))) THEN 'bad_value'
+         WHEN list_bool_or(list_transform(json_extract(j, '$.hourly.time[*]'),
+                 lambda e: json_type(e) <> 'VARCHAR'
+                   OR NOT regexp_full_match(e ->> '$',
+                        '[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}| [0-9]{2}:[0-9]{2}:[0-9]{2})')
+                   OR TRY_CAST(e ->> '$' AS TIMESTAMP) IS NULL)) THEN 'bad_time'
+    END AS problem
+  FROM typed),
+arrays AS (
+  SELECT location_id, run_date, doc_id, problem,
+         CASE WHEN problem IS NULL THEN json_extract_string(j, '$.hourly.time[*]') END AS times,
+         CASE WHEN problem IS NULL THEN list_transform(json_extract(j, '$.hourly.temperature_2m[*]'),
+              lambda e: TRY_CAST(e AS DOUBLE)) END AS temps,
+         CASE WHEN problem IS NULL THEN list_transform(json_extract(j, '$.hourly.relativehumidity_2m[*]'),
+              lambda e: TRY_CAST(e AS DOUBLE)) END AS hums
+  FROM shaped),
+gated AS (
+  SELECT *,
+    CASE WHEN problem IS NULL THEN len(list_filter(list_zip(temps, hums), lambda z: z[1] IS NULL OR z[2] IS NULL)) END
+      AS null_rows,
+    CASE WHEN problem IS NULL THEN len(list_filter(hums, lambda h: h IS NULL OR h < 0 OR h > 100)) END AS out_of_range
+  FROM arrays),
+judged AS (
+  SELECT *, CASE WHEN problem IS NOT NULL THEN 'shape' WHEN null_rows > 0 THEN 'null'
+                 WHEN out_of_range > 0 THEN 'humidity' END AS reason FROM gated),
+readings AS (
+  SELECT location_id, run_date, CAST(generate_subscripts(times, 1) - 1 AS INTEGER) AS pos,
+         CAST(unnest(times) AS TIMESTAMP) AS "timestamp", unnest(temps) AS temperature, unnest(hums) AS humidity
+  FROM judged WHERE reason IS NULL),
+gold AS (
+  SELECT location_id, run_date, CAST("timestamp" AS DATE) AS date, avg(temperature) AS avg_temperature,
+         min(temperature) AS min_temperature, max(temperature) AS max_temperature, avg(humidity) AS avg_humidity
+  FROM readings GROUP BY 1, 2, 3),
+latest AS (
+  SELECT location_id, date, arg_max(avg_temperature, run_date) AS avg_temperature,
+         arg_max(min_temperature, run_date) AS min_temperature, arg_max(max_temperature, run_date) AS max_temperature,
+         arg_max(avg_humidity, run_date) AS avg_humidity, max(run_date) AS source_run
+  FROM gold GROUP BY 1, 2)
+"""
+
+CHECK_PAYLOAD_SHAPE_SQL = f"WITH {_RUNS_SQL} SELECT location_id, run_date, problem IS NULL AS ok, problem FROM shaped"
+
+SILVER_NULL_GATE_SQL = f"""WITH {_RUNS_SQL}
+SELECT location_id, run_date, CAST(null_rows AS BIGINT) AS null_rows, null_rows = 0 AS passed
+FROM gated WHERE problem IS NULL"""
+
+SILVER_HUMIDITY_GATE_SQL = f"""WITH {_RUNS_SQL}
+SELECT location_id, run_date, CAST(out_of_range AS BIGINT) AS out_of_range, out_of_range = 0 AS passed
+FROM gated WHERE problem IS NULL"""
+
+SILVER_QUARANTINE_SQL = f"""WITH {_RUNS_SQL}
+SELECT location_id, run_date, doc_id, reason FROM judged WHERE reason IS NOT NULL"""
+
+SILVER_BUILD_SQL = f"""WITH {_RUNS_SQL}
+SELECT location_id, run_date, pos, "timestamp", temperature, humidity FROM readings"""
+
+BACKFILL_FROM_BRONZE_SQL = SILVER_BUILD_SQL
+
+SILVER_DEDUP_SQL = f"""WITH {_RUNS_SQL}
+SELECT location_id, run_date, "timestamp", min(pos) AS pos, arg_min(temperature, pos) AS temperature,
+       arg_min(humidity, pos) AS humidity FROM readings GROUP BY 1, 2, 3"""
+
+GOLD_BUILD_SQL = f"WITH {_RUNS_SQL} SELECT * FROM gold"
+
+HOURLY_LOAD_SQL = f"""WITH {_RUNS_SQL}
+SELECT location_id, "timestamp", arg_min(temperature, (run_date, pos)) AS temperature,
+       arg_min(humidity, (run_date, pos)) AS humidity FROM readings GROUP BY 1, 2"""
+
+DAILY_SUMMARY_LOAD_SQL = f"""WITH {_RUNS_SQL}
+SELECT location_id, date, avg_temperature, min_temperature, max_temperature, avg_humidity FROM latest"""
+
+LATEST_FORECAST_DAILY_RANGE_SQL = f"""WITH {_RUNS_SQL}
+SELECT l.location_id, l.date, c.name, l.max_temperature - l.min_temperature AS temperature_range,
+       l.avg_humidity, l.source_run
+FROM latest l JOIN locations c ON l.location_id = c.location_id"""
+
+FORECAST_REVISION_DRIFT_SQL = f"""WITH {_RUNS_SQL}
+SELECT location_id, date, count(*) AS runs, min(run_date) AS first_run, max(run_date) AS last_run,
+       arg_min(avg_temperature, run_date) AS first_avg_temperature,
+       arg_max(avg_temperature, run_date) AS last_avg_temperature,
+       arg_max(avg_temperature, run_date) - arg_min(avg_temperature, run_date) AS drift
+FROM gold GROUP BY 1, 2"""
+
+BRONZE_LAND_SQL = """
+SELECT location_id, run_date, arg_max(doc_id, (fetched_at, doc_id)) AS doc_id, max(fetched_at) AS fetched_at,
+       'location=' || location_id || '/weather_' || strftime(run_date, '%Y-%m-%d') || '.json' AS object_key,
+       arg_max(payload, (fetched_at, doc_id)) AS payload
+FROM forecast_docs WHERE payload IS NOT NULL AND length(payload) > 0 GROUP BY 1, 2"""
+
+OBJECT_KEY_RUN_DATE_SQL = r"""
+SELECT doc_id, key_run_date, coalesce(key_run_date = run_date, false) AS matches FROM (
+  SELECT DISTINCT doc_id, run_date,
+         TRY_CAST(NULLIF(regexp_extract(object_key, '(^|/)weather_([0-9]{4}-[0-9]{2}-[0-9]{2})\.json$', 2), '')
+                  AS DATE) AS key_run_date
+  FROM forecast_docs)"""
+
+
+def _daily_ingest_sql() -> str:
+    from stratolake.jobs.checks import QUALITY_SUITE_SQL
+    hourly = ('h AS (SELECT location_id, "timestamp", arg_min(temperature, (run_date, pos)) AS temperature, '
+              'arg_min(humidity, (run_date, pos)) AS humidity FROM readings GROUP BY 1, 2)')
+    suite = QUALITY_SUITE_SQL.replace("WITH c AS", "c AS").replace("FROM weather_hourly", "FROM h")
+    return f"WITH {_RUNS_SQL}, {hourly}, {suite}"
+
+
+# The quality report of the hourly table the ingest loads.
+DAILY_INGEST_SQL = _daily_ingest_sql()

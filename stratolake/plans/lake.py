@@ -104,7 +104,9 @@ def replace_runs(spark: SparkSession, rows: DataFrame, path: str, fmt: str, sche
         bucket = F.abs(F.xxhash64("location_id")) % files_per_run_date
         rows = rows.repartition(F.col("run_date"), bucket)
     else:
-        rows = rows.repartition("run_date")
+        # One object per run date; adaptive execution splits a run date that
+        # outgrows the advisory partition size into several objects.
+        rows = rows.hint("rebalance", "run_date")
     writer = (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("run_date").format(fmt))
     for k, v in options.items():

@@ -74,13 +74,13 @@ def hourly_batch(readings: DataFrame, loaded_at: dt.datetime | None = None,
 def seed_hourly(hourly: DataFrame, path: str) -> None:
     """Write rows as a keyed hourly table (partitioned by date_key), replacing what is there."""
     rows = hourly.select(*WEATHER_HOURLY.fieldNames()).withColumn("date_key", F.to_date("timestamp"))
-    rows.repartition("date_key").write.mode("overwrite").partitionBy("date_key").parquet(path)
+    rows.hint("rebalance", "date_key").write.mode("overwrite").partitionBy("date_key").parquet(path)
 
 
 def seed_daily(daily: DataFrame, path: str) -> None:
     """Write rows as a keyed daily table (partitioned by month), replacing what is there."""
     rows = daily.select(*WEATHER_DAILY.fieldNames()).withColumn("month", _month(F.col("date")))
-    rows.repartition("month").write.mode("overwrite").partitionBy("month").parquet(path)
+    rows.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(path)
 
 
 def append_hourly(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
@@ -92,7 +92,7 @@ def append_hourly(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame
     # to the days the batch touches.
     added = new_rows(stored, batch, ["date_key", *HOURLY_KEY])
     added = added.select(*HOURLY_STORED.fieldNames()).checkpoint(eager=True)
-    (added.repartition("date_key").write.mode("append").partitionBy("date_key").parquet(path))
+    (added.hint("rebalance", "date_key").write.mode("append").partitionBy("date_key").parquet(path))
     return added
 
 
@@ -116,7 +116,7 @@ def upsert_daily(spark: SparkSession, batch: DataFrame, path: str) -> None:
     stored_touched = stored.join(touched, "month", "left_semi")
     merged = upsert(stored_touched, batch, ["month", *DAILY_KEY])
     merged = merged.select(*DAILY_STORED.fieldNames()).checkpoint(eager=True)
-    (merged.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(path))
 
 
@@ -146,7 +146,7 @@ def purge_hourly(spark: SparkSession, path: str, predicate) -> list[str]:
                  .where(~F.col("_doomed")).drop("_doomed")).checkpoint(eager=True)
     touched_days = [r["date_key"] for r in touched.collect()]
     kept_days = {r["date_key"] for r in survivors.select("date_key").distinct().collect()}
-    (survivors.repartition("date_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (survivors.hint("rebalance", "date_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date_key").parquet(path))
     emptied = [f"{path}/date_key={d.isoformat() if d else '__HIVE_DEFAULT_PARTITION__'}"
                for d in touched_days if d not in kept_days]

@@ -94,3 +94,14 @@ def test_forecast_revision_drift(spark, expected_silver):
         r = got[k]
         assert r.runs == len(runs) and r.first_run == runs[0][0] and r.last_run == runs[-1][0]
         assert _close(r.drift, runs[-1][1] - runs[0][1])
+
+
+def test_quarantine_trend_counts_rejections(spark, docs):
+    want = {}
+    for (loc, run), d in brute.latest_runs(docs).items():
+        reason = brute.gate(d["payload"])[0]
+        if reason:
+            want.setdefault((run, reason), set()).add(loc)
+    got = {(r.run_date, r.reason): (r.runs, r.locations)
+           for r in lake.quarantine_trend(spark, data_dir("odd")).collect()}
+    assert got == {k: (len(v), len(v)) for k, v in want.items()}
