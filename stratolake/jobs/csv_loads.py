@@ -71,8 +71,8 @@ HOURLY_INSERT_IF_ABSENT_SQL = f"""
 WITH lines AS ({SILVER_CSV_SCAN_SQL}),
 good AS (SELECT * FROM lines l WHERE "timestamp" IS NOT NULL AND NOT EXISTS (
            SELECT 1 FROM lines b WHERE NOT b.ok AND b.location_id = l.location_id AND b.run_date = l.run_date)),
-firsts AS (SELECT location_id, "timestamp", arg_min(temperature, (run_date, line_no)) AS temperature,
-                  arg_min(humidity, (run_date, line_no)) AS humidity FROM good GROUP BY 1, 2)
+firsts AS (SELECT location_id, "timestamp", arg_min_null(temperature, (run_date, line_no)) AS temperature,
+                  arg_min_null(humidity, (run_date, line_no)) AS humidity FROM good GROUP BY 1, 2)
 SELECT location_id, "timestamp", temperature, humidity FROM weather_hourly
 UNION ALL
 SELECT f.location_id, f."timestamp", f.temperature, f.humidity FROM firsts f
@@ -100,8 +100,8 @@ good AS (SELECT * FROM lines l WHERE "timestamp" IS NOT NULL AND NOT EXISTS (
            SELECT 1 FROM lines b WHERE NOT b.ok AND b.location_id = l.location_id AND b.run_date = l.run_date)),
 gold AS (SELECT location_id, run_date, CAST("timestamp" AS DATE) AS date, avg(temperature) AS a,
                 min(temperature) AS mn, max(temperature) AS mx, avg(humidity) AS h FROM good GROUP BY 1, 2, 3),
-latest AS (SELECT location_id, date, arg_max(a, run_date) AS a, arg_max(mn, run_date) AS mn,
-                  arg_max(mx, run_date) AS mx, arg_max(h, run_date) AS h FROM gold GROUP BY 1, 2)
+latest AS (SELECT location_id, date, arg_max_null(a, run_date) AS a, arg_max_null(mn, run_date) AS mn,
+                  arg_max_null(mx, run_date) AS mx, arg_max_null(h, run_date) AS h FROM gold GROUP BY 1, 2)
 SELECT location_id, date, avg_temperature, min_temperature, max_temperature, avg_humidity FROM weather_daily w
 WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.location_id = w.location_id AND l.date = w.date)
 UNION ALL

@@ -11,7 +11,7 @@ so that a bad line is reported instead of failing the read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratolake.functions.timefmt import CSV_HOUR_PATTERN
@@ -51,26 +51,24 @@ def _typed_line(line: Column) -> Column:
                     F.when(ok, temp).alias("temperature"), F.when(ok, hum).alias("humidity"))
 
 
-def _object_lines(objects: DataFrame) -> DataFrame:
-    """Objects with their data lines parsed into an array, and whether all parsed."""
+def _lines(objects: DataFrame) -> DataFrame:
+    """One row per data line of each object, numbered from 1 and typed.
+
+    Lines are split and exploded first and parsed afterwards: parsing inside
+    an array lambda is interpreted and an order of magnitude slower.
+    """
     lines = F.split(F.col("body"), "\r?\n")
     data = F.filter(lines, lambda ln: (F.trim(ln) != "") & ~_is_header(ln))
-    typed = objects.select("location_id", "run_date", F.transform(data, _typed_line).alias("_lines"))
-    return typed.withColumn("_all_ok", F.forall("_lines", lambda x: x["ok"]))
-
-
-def _explode_lines(objects: DataFrame, only_clean: bool) -> DataFrame:
-    lines = F.col("_lines")
-    if only_clean:
-        lines = F.when(F.col("_all_ok"), lines)
-    rows = objects.select("location_id", "run_date", F.posexplode(lines).alias("_i", "_l"))
-    return rows.select("location_id", "run_date", (F.col("_i") + 1).cast("int").alias("line_no"),
-                       "_l.ok", "_l.timestamp", "_l.temperature", "_l.humidity")
+    exploded = objects.select("location_id", "run_date", F.posexplode(data).alias("_i", "_line"))
+    typed = exploded.select("location_id", "run_date", (F.col("_i") + 1).cast("int").alias("line_no"),
+                            _typed_line(F.col("_line")).alias("_l"))
+    return typed.select("location_id", "run_date", "line_no", "_l.ok", "_l.timestamp", "_l.temperature",
+                        "_l.humidity")
 
 
 def scan_objects(objects: DataFrame) -> DataFrame:
     """One row per data line: line_no from 1, ok, and the typed values when ok."""
-    return _explode_lines(_object_lines(objects), only_clean=False)
+    return _lines(objects)
 
 
 def scan_silver_files(files: DataFrame) -> DataFrame:
@@ -79,7 +77,13 @@ def scan_silver_files(files: DataFrame) -> DataFrame:
 
 
 def clean_lines(files: DataFrame) -> DataFrame:
-    """Lines of the newest objects whose every line parsed, in one pass over each
-    object; lines without a timestamp are dropped."""
-    rows = _explode_lines(_object_lines(newest_objects(files)), only_clean=True)
-    return rows.where(F.col("timestamp").isNotNull())
+    """Lines of the newest objects whose every line parsed; lines without a
+    timestamp dropped.
+
+    The window runs per object over lines that are already partitioned by the
+    object key (from picking the newest copy), so it adds no shuffle, and a
+    group is one object's lines however skewed the locations are.
+    """
+    per_object = Window.partitionBy("location_id", "run_date")
+    lines = _lines(newest_objects(files)).withColumn("_all_ok", F.min("ok").over(per_object))
+    return lines.where(F.col("_all_ok") & F.col("timestamp").isNotNull()).drop("_all_ok")
