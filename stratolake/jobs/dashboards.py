@@ -329,3 +329,22 @@ SELECT location_id, CAST("timestamp" AS DATE) AS date, count(DISTINCT hour("time
        24 - count(DISTINCT hour("timestamp")) AS hours_missing
 FROM weather_hourly WHERE "timestamp" IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT hour("timestamp")) < 24
 """
+
+
+# Display labels of the dashboard model.
+LABELS = {"timestamp": "Date/Time", "temperature": "Temperature (°C)", "humidity": "Humidity (%)"}
+
+
+def semantic_view(spark: SparkSession, root: str, view_name: str = "weather_hourly_labelled") -> DataFrame:
+    """The hourly readings with their display labels, registered as a temporary view
+    for dashboard SQL; returns the view."""
+    labelled = _hourly(spark, root).select("location_id", "timestamp", "temperature", "humidity") \
+        .withColumnsRenamed(LABELS)
+    labelled.createOrReplaceTempView(view_name)
+    return spark.table(view_name)
+
+
+SEMANTIC_VIEW_SQL = """
+SELECT location_id, "timestamp" AS "Date/Time", temperature AS "Temperature (°C)", humidity AS "Humidity (%)"
+FROM weather_hourly
+"""

@@ -10,7 +10,10 @@
     <root>/tables/weather_daily/     keyed daily table, last wins, by month
 
 A layer holds many locations per run date, so the number of objects follows
-the number of run dates, not the number of locations. A run is replaced as a
+the number of run dates, not the number of locations; adaptive execution
+splits a run date that outgrows the advisory partition size into several
+objects (the ``rebalance`` hint), and ``files_per_run_date`` fixes a larger
+count for very large layers. A run is replaced as a
 unit: a write reads the stored rows of the run dates it touches, keeps those
 of runs it does not rewrite (other locations), adds its own rows and
 overwrites only those run_date partitions (dynamic partition overwrite). The
@@ -147,3 +150,28 @@ def read_gold(spark: SparkSession, lake: Lake) -> DataFrame:
 
 # Gold files hold the partition column last, as Spark lays out partitioned CSV.
 _GOLD_FILE = StructType([f for f in GOLD.fields if f.name != "run_date"] + [GOLD["run_date"]])
+
+
+# The CSV form of silver: header, no index, hours written with a space.
+SILVER_CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss"
+
+
+def write_silver_csv(readings: DataFrame, path: str) -> None:
+    """Write silver readings in the CSV-compatible form: ``timestamp,temperature,humidity``
+    with a header, partitioned by run_date; each run replaces its own rows.
+
+    CSV carries no array position, so a reader breaks ties within a run on line order.
+    """
+    schema = StructType([SILVER["location_id"], SILVER["timestamp"], SILVER["temperature"],
+                         SILVER["humidity"], SILVER["run_date"]])
+    replace_runs(readings.sparkSession, readings.orderBy("location_id", "run_date", "pos"), path, "csv", schema,
+                 header="true", timestampNTZFormat=SILVER_CSV_TIMESTAMP)
+
+
+def read_silver_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Scan the CSV form of silver with its declared schema; a malformed line fails the read."""
+    schema = StructType([SILVER["location_id"], SILVER["timestamp"], SILVER["temperature"],
+                         SILVER["humidity"], SILVER["run_date"]])
+    df = read_layer(spark, path, "csv", schema, header="true", timestampNTZFormat=SILVER_CSV_TIMESTAMP,
+                    mode="FAILFAST", enforceSchema="false")
+    return df if df is not None else spark.createDataFrame([], schema)

@@ -69,3 +69,14 @@ def test_upsert_leaves_other_keys_alone(spark, scratch):
     upsert_daily(spark, daily_batch(b), path)
     got = sorted((r.location_id, r.date, r.avg_temperature) for r in read_daily(spark, path).collect())
     assert got == [(1, D(2024, 1, 1), 9.0), (2, D(2024, 3, 1), 2.0)]
+
+
+def test_silver_csv_round_trip(spark, scratch):
+    from stratolake.plans.lake import read_silver_csv, write_silver_csv
+
+    readings = gate_ops.readings(gate_ops.gate(_runs(spark)))
+    write_silver_csv(readings, f"{scratch}/silver_csv")
+    back = sorted(tuple(r) for r in read_silver_csv(spark, f"{scratch}/silver_csv").collect())
+    want = sorted(tuple(r) for r in readings.select("location_id", "timestamp", "temperature", "humidity",
+                                                   "run_date").collect())
+    assert back == want
