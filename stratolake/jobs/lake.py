@@ -190,11 +190,20 @@ def quarantine_trend(spark: SparkSession, root: str) -> DataFrame:
 # null here: every rule treats NaN and null alike (both are numbers for the
 # shape rules, both missing for the gate).
 
-_RUNS_SQL = """
+# The landed document of every run.
+_LANDED_RUNS_SQL = """
 runs AS (
   SELECT location_id, run_date, arg_max(doc_id, (fetched_at, doc_id)) AS doc_id,
          max(fetched_at) AS fetched_at, arg_max(payload, (fetched_at, doc_id)) AS payload
-  FROM forecast_docs WHERE payload IS NOT NULL AND length(payload) > 0 GROUP BY 1, 2),
+  FROM forecast_docs WHERE payload IS NOT NULL AND length(payload) > 0 GROUP BY 1, 2)"""
+
+# Every arrival: each landed row, a repeated doc_id counting once.
+_ARRIVALS_SQL = """
+runs AS (
+  SELECT DISTINCT location_id, run_date, doc_id, fetched_at, payload
+  FROM forecast_docs WHERE payload IS NOT NULL AND length(payload) > 0)"""
+
+_RULES_SQL = """,
 docs AS (
   SELECT location_id, run_date, doc_id, fetched_at, payload,
          regexp_replace(payload, '\\bNaN\\b', 'null', 'g') AS text FROM runs),
@@ -225,7 +234,7 @@ shaped AS (
     END AS problem
   FROM typed),
 arrays AS (
-  SELECT location_id, run_date, doc_id, problem,
+  SELECT location_id, run_date, doc_id, fetched_at, problem,
          CASE WHEN problem IS NULL THEN json_extract_string(j, '$.hourly.time[*]') END AS times,
          CASE WHEN problem IS NULL THEN list_transform(json_extract(j, '$.hourly.temperature_2m[*]'),
               lambda e: TRY_CAST(e AS DOUBLE)) END AS temps,
@@ -242,7 +251,7 @@ judged AS (
   SELECT *, CASE WHEN problem IS NOT NULL THEN 'shape' WHEN null_rows > 0 THEN 'null'
                  WHEN out_of_range > 0 THEN 'humidity' END AS reason FROM gated),
 readings AS (
-  SELECT location_id, run_date, CAST(generate_subscripts(times, 1) - 1 AS INTEGER) AS pos,
+  SELECT location_id, run_date, doc_id, fetched_at, CAST(generate_subscripts(times, 1) - 1 AS INTEGER) AS pos,
          CAST(unnest(times) AS TIMESTAMP) AS "timestamp", unnest(temps) AS temperature, unnest(hums) AS humidity
   FROM judged WHERE reason IS NULL),
 gold AS (
@@ -256,6 +265,8 @@ latest AS (
   FROM gold GROUP BY 1, 2)
 """
 
+_RUNS_SQL = _LANDED_RUNS_SQL + _RULES_SQL
+
 CHECK_PAYLOAD_SHAPE_SQL = f"WITH {_RUNS_SQL} SELECT location_id, run_date, problem IS NULL AS ok, problem FROM shaped"
 
 SILVER_NULL_GATE_SQL = f"""WITH {_RUNS_SQL}
@@ -323,3 +334,4 @@ def _daily_ingest_sql() -> str:
 
 # The quality report of the hourly table the ingest loads.
 DAILY_INGEST_SQL = _daily_ingest_sql()
+

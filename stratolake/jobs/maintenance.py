@@ -84,8 +84,8 @@ def _unprocessed_runs(spark: SparkSession, root: str, stage: str) -> tuple[DataF
     """(landed runs with no successful ``stage`` entry, the ledger). Only those runs
     are parsed, so processed history is never read past the landing records."""
     ledger = read_table(spark, root, "run_ledger")
-    runs = latest_per_run(read_table(spark, root, "forecast_docs"))
-    return runs.join(runs_with(ledger, stage), RUN, "left_anti"), ledger
+    docs = read_table(spark, root, "forecast_docs").join(runs_with(ledger, stage), RUN, "left_anti")
+    return latest_per_run(docs), ledger
 
 
 def _seed_ledger(ledger: DataFrame, lake: Lake) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stratolake.operators.ledger import loaded_runs, run_summary
 from stratolake.session import prepare
-from stratolake.sources.bronze import latest_per_run
+from stratolake.sources.bronze import latest_fetch
 from stratolake.sources.forecast_api import request_list
 from stratolake.sources.tables import read_table
 
@@ -32,8 +32,8 @@ def pending_runs(spark: SparkSession, root: str) -> DataFrame:
     """Landed runs the ledger does not show as loaded, with their landed document."""
     prepare(spark)
     ledger = read_table(spark, root, "run_ledger")
-    runs = latest_per_run(read_table(spark, root, "forecast_docs"))
-    pending = runs.join(loaded_runs(ledger), ["location_id", "run_date"], "left_anti")
+    docs = read_table(spark, root, "forecast_docs").select("doc_id", "location_id", "run_date", "fetched_at", "payload")
+    pending = latest_fetch(docs.join(loaded_runs(ledger), ["location_id", "run_date"], "left_anti"))
     attempts = (ledger.where(F.col("stage") == "extract").groupBy("location_id", "run_date")
                 .agg(F.count(F.lit(1)).alias("attempts")))
     out = pending.join(attempts, ["location_id", "run_date"], "left")
@@ -64,3 +64,29 @@ SELECT location_id, latitude, longitude, 'temperature_2m,relativehumidity_2m' AS
        coalesce(latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180, false) AS valid
 FROM locations WHERE active
 """
+
+
+# A fetch more than this many days after its run date is late.
+LATE_AFTER_DAYS = 1
+
+
+def fetch_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed document: days between its run date and the UTC day it was fetched,
+    and whether it is late. A late fetch of an old run date overwrites newer daily
+    summaries, so these are worth seeing before a load."""
+    prepare(spark)
+    docs = read_table(spark, root, "forecast_docs")
+    landed_docs = docs.where(F.col("payload").isNotNull() & (F.length("payload") > 0)) \
+        .select("doc_id", "location_id", "run_date", "fetched_at").distinct()
+    lag = F.datediff(F.to_date("fetched_at"), F.col("run_date"))
+    return landed_docs.select("doc_id", "location_id", "run_date", "fetched_at", lag.alias("lag_days"),
+                              (lag > LATE_AFTER_DAYS).alias("late"))
+
+
+FETCH_LAG_SQL = """
+SELECT doc_id, location_id, run_date, fetched_at,
+       CAST(datediff('day', run_date, CAST(timezone('UTC', fetched_at) AS DATE)) AS INTEGER) AS lag_days,
+       datediff('day', run_date, CAST(timezone('UTC', fetched_at) AS DATE)) > 1 AS late
+FROM (SELECT DISTINCT doc_id, location_id, run_date, fetched_at FROM forecast_docs
+      WHERE payload IS NOT NULL AND length(payload) > 0)
+"""

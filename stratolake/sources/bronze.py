@@ -53,6 +53,15 @@ def latest_per_run(docs: DataFrame) -> DataFrame:
     )
 
 
+def latest_fetch(docs: DataFrame) -> DataFrame:
+    """Like ``latest_per_run`` but without the body: (location_id, run_date, doc_id,
+    fetched_at) of every run's landed document, for bookkeeping that never parses."""
+    winner = F.max(F.struct("fetched_at", "doc_id")).alias("w")
+    runs = landed(docs).groupBy(*RUN_KEY).agg(winner)
+    return runs.select("location_id", "run_date", F.col("w.doc_id").alias("doc_id"),
+                       F.col("w.fetched_at").alias("fetched_at"))
+
+
 def write_bronze(runs: DataFrame, path: str, files_per_run_date: int = 1) -> None:
     """Write runs as JSON partitioned by run_date; a rerun replaces only the runs
     it lands and carries over the other locations of the same run dates."""
