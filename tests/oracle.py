@@ -61,12 +61,37 @@ def sql_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _exact(v):
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (list, tuple)) or hasattr(v, "asDict"):
+        return tuple(_exact(x) for x in v)
+    return v
+
+
 def diff(spark_result, sql_result, digits: int = 6, limit: int = 5) -> str:
-    a = normalise(spark_result, digits)
-    b = normalise(sql_result, digits)
-    if a == b:
+    """Empty when both results hold the same rows in any order; floats agree to 1e-9.
+
+    Rows are sorted on values rounded to ``digits`` and then compared pairwise
+    with a tolerance, so a mean that lands on a rounding tie does not count
+    as a difference.
+    """
+    a = sorted((tuple(_exact(v) for v in r) for r in spark_result), key=lambda r: _key(_norm(r, digits)))
+    b = sorted((tuple(_exact(v) for v in r) for r in sql_result), key=lambda r: _key(_norm(r, digits)))
+    if len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)):
         return ""
-    sa, sb = set(a), set(b)
-    only_a = [r for r in a if r not in sb][:limit]
-    only_b = [r for r in b if r not in sa][:limit]
+    na, nb = normalise(spark_result, digits), normalise(sql_result, digits)
+    sa, sb = set(na), set(nb)
+    only_a = [r for r in na if r not in sb][:limit]
+    only_b = [r for r in nb if r not in sa][:limit]
     return f"spark {len(a)} rows, sql {len(b)} rows; only spark: {only_a}; only sql: {only_b}"
