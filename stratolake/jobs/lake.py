@@ -335,3 +335,51 @@ def _daily_ingest_sql() -> str:
 # The quality report of the hourly table the ingest loads.
 DAILY_INGEST_SQL = _daily_ingest_sql()
 
+
+
+QUARANTINE_TREND_SQL = f"""WITH {_RUNS_SQL}
+SELECT run_date, reason, count(*) AS runs, count(DISTINCT location_id) AS locations
+FROM judged WHERE reason IS NOT NULL GROUP BY 1, 2"""
+
+
+def unprocessed_runs_sql(stage: str) -> str:
+    """The rule chain over landed runs with no successful ``stage`` entry in the ledger."""
+    runs = _LANDED_RUNS_SQL.replace(
+        "FROM forecast_docs WHERE payload IS NOT NULL AND length(payload) > 0 GROUP BY 1, 2)",
+        "FROM forecast_docs f WHERE payload IS NOT NULL AND length(payload) > 0 AND NOT EXISTS ("
+        f"SELECT 1 FROM run_ledger l WHERE l.stage = '{stage}' AND l.status = 'success' "
+        "AND l.location_id = f.location_id AND l.run_date = f.run_date) GROUP BY 1, 2)")
+    return runs + _RULES_SQL
+
+_NUMBER_TYPES = "('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL')"
+
+BRONZE_JSON_SCAN_SQL = f"""WITH {_RUNS_SQL},
+scan AS (
+  SELECT location_id, run_date, j,
+         is_object AND NOT coalesce(
+           (json_type(j, '$.hourly.temperature_2m') = 'ARRAY' AND list_bool_or(list_transform(
+              json_extract(j, '$.hourly.temperature_2m[*]'), lambda e: json_type(e) NOT IN {_NUMBER_TYPES})))
+           OR (json_type(j, '$.hourly.relativehumidity_2m') = 'ARRAY' AND list_bool_or(list_transform(
+              json_extract(j, '$.hourly.relativehumidity_2m[*]'), lambda e: json_type(e) NOT IN {_NUMBER_TYPES}))),
+           false) AS parsed
+  FROM typed)
+SELECT location_id, run_date, parsed,
+       CASE WHEN parsed AND json_type(j, '$.hourly.time') = 'ARRAY'
+            THEN json_extract_string(j, '$.hourly.time[*]') END AS times,
+       CASE WHEN parsed AND json_type(j, '$.hourly.temperature_2m') = 'ARRAY'
+            THEN list_transform(json_extract(j, '$.hourly.temperature_2m[*]'), lambda e: TRY_CAST(e AS DOUBLE))
+            END AS temperatures,
+       CASE WHEN parsed AND json_type(j, '$.hourly.relativehumidity_2m') = 'ARRAY'
+            THEN list_transform(json_extract(j, '$.hourly.relativehumidity_2m[*]'), lambda e: TRY_CAST(e AS DOUBLE))
+            END AS humidities
+FROM scan"""
+
+SILVER_FLATTEN_SQL = f"""WITH scanned AS ({BRONZE_JSON_SCAN_SQL}),
+ok AS (SELECT * FROM scanned WHERE parsed AND times IS NOT NULL AND temperatures IS NOT NULL
+         AND humidities IS NOT NULL AND len(times) = len(temperatures) AND len(times) = len(humidities)),
+flat AS (SELECT location_id, run_date, CAST(generate_subscripts(times, 1) - 1 AS INTEGER) AS pos,
+                unnest(times) AS t, unnest(temperatures) AS temperature, unnest(humidities) AS humidity FROM ok)
+SELECT location_id, run_date, pos,
+       CASE WHEN regexp_full_match(t, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(T[0-9]{{2}}:[0-9]{{2}}| [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})')
+            THEN TRY_CAST(t AS TIMESTAMP) END AS "timestamp", temperature, humidity
+FROM flat"""

@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratolake.jobs.lake import unprocessed_runs_sql
 from stratolake.operators import gate as gate_ops
 from stratolake.operators.ledger import record_runs, runs_with
 from stratolake.operators.rollup import daily_summary
@@ -128,3 +129,21 @@ def incremental_daily_load(spark: SparkSession, root: str) -> DataFrame:
     rows_out = gold.groupBy(*RUN).agg(F.count(F.lit(1)).alias("rows_out"))
     record_runs(gold.select(*RUN), "gold", rows_out).write.mode("append").parquet(lake.ledger)
     return read_daily(spark, lake.daily_table).select("location_id", "date", *MEASURES, "updated_run")
+
+
+INCREMENTAL_HOURLY_LOAD_SQL = f"""WITH {unprocessed_runs_sql('load')},
+firsts AS (SELECT location_id, "timestamp", arg_min(temperature, (run_date, pos)) AS temperature,
+                  arg_min(humidity, (run_date, pos)) AS humidity, min(run_date) AS loaded_run
+           FROM readings GROUP BY 1, 2)
+SELECT location_id, "timestamp", temperature, humidity, loaded_run FROM weather_hourly
+UNION ALL
+SELECT f.location_id, f."timestamp", f.temperature, f.humidity, f.loaded_run FROM firsts f
+WHERE NOT EXISTS (SELECT 1 FROM weather_hourly w WHERE w.location_id = f.location_id
+                  AND w."timestamp" = f."timestamp")"""
+
+INCREMENTAL_DAILY_LOAD_SQL = f"""WITH {unprocessed_runs_sql('gold')}
+SELECT location_id, date, avg_temperature, min_temperature, max_temperature, avg_humidity, updated_run
+FROM weather_daily w
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.location_id = w.location_id AND l.date = w.date)
+UNION ALL
+SELECT location_id, date, avg_temperature, min_temperature, max_temperature, avg_humidity, source_run FROM latest"""
