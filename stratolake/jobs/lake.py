@@ -17,7 +17,7 @@ from stratolake.plans.tables import (
 )
 from stratolake.schemas import MEASURES
 from stratolake.session import fresh_dir, prepare
-from stratolake.sources.bronze import latest_per_run
+from stratolake.sources.bronze import latest_per_run, read_bronze
 from stratolake.sources.tables import read_table
 
 RUN = ["location_id", "run_date"]
@@ -167,7 +167,8 @@ def backfill_from_bronze(spark: SparkSession, root: str, from_date=None, to_date
 
 
 def backfill(spark: SparkSession, lake: Lake, from_date=None, to_date=None) -> DataFrame:
-    from stratolake.sources.bronze import read_bronze
+    """Re-gate the stored bronze runs of [from_date, to_date] into silver; the scan
+    prunes bronze to the run_date partitions in range."""
     bronze = read_bronze(spark, lake.bronze)
     in_range = F.lit(True)
     if from_date is not None:

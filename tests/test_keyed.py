@@ -14,6 +14,7 @@ T = dt.datetime
 
 
 def _runs(spark):
+    # Two made-up forecast documents whose hours overlap on 2024-01-07.
     first = {"hourly": {"time": ["2024-01-06T00:00", "2024-01-06T01:00", "2024-01-07T00:00", "2024-01-07T01:00"],
                         "temperature_2m": [25.0, 27.0, 24.0, 26.0], "relativehumidity_2m": [80, 70, 90, 80]}}
     second = {"hourly": {"time": ["2024-01-07T00:00", "2024-01-07T01:00", "2024-01-08T00:00", "2024-01-08T01:00"],
