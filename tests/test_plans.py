@@ -32,3 +32,27 @@ def test_quality_suite_scans_once(spark):
 def test_lake_parsing_stays_in_the_jvm(spark):
     plan = _plan(lake.silver_dedup(spark, data_dir("sf0.001")))
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_row_picks_are_combined_before_the_shuffle(spark):
+    """A location holding a third of the rows must be reduced map-side: every
+    pick-one-row-per-key aggregation has a partial step below its exchange."""
+    from stratolake.plans.tables import daily_batch, hourly_batch
+    from stratolake.sources.bronze import latest_per_run
+    from stratolake.sources.tables import read_table
+
+    root = data_dir("sf0.001")
+    bronze = _plan(latest_per_run(read_table(spark, root, "forecast_docs")))
+    assert "partial_max_by" in bronze
+    hourly = _plan(hourly_batch(lake.accepted_readings(spark, root)))
+    assert "partial_min_by" in hourly and "HashAggregate(keys=[location_id" in hourly
+    daily = _plan(daily_batch(lake.gold_rows(spark, root)))
+    assert "partial_max_by" in daily
+
+
+def test_csv_object_check_adds_no_shuffle(spark):
+    from stratolake.sources.silver_csv import clean_lines, scan_silver_files
+    from stratolake.sources.tables import read_table
+
+    files = read_table(spark, data_dir("sf0.001"), "silver_files")
+    assert _plan(clean_lines(files)).count("Exchange") == _plan(scan_silver_files(files)).count("Exchange")
