@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratolake.functions.timefmt import midnight_days_before
-from stratolake.jobs.dashboards import DIM_DATE_SQL, _LATEST_DAILY_SQL, hourly_with_calendar
+from stratolake.jobs.dashboards import DIM_DATE_SQL, LATEST_DAILY_SUBQUERY, hourly_with_calendar
 from stratolake.operators import quality
 from stratolake.operators.tables import calendar, latest_daily, present, with_date_key
 from stratolake.session import prepare
@@ -259,7 +259,7 @@ MONTHLY_WEATHER_SUMMARY_SQL = f"""
 SELECT w.location_id, d.year, d.month, d.month_name, count(*) AS days,
        avg(w.avg_temperature) AS avg_temperature, min(w.min_temperature) AS min_temperature,
        max(w.max_temperature) AS max_temperature, avg(w.avg_humidity) AS avg_humidity
-FROM {_LATEST_DAILY_SQL} w JOIN ({DIM_DATE_SQL}) d ON w.date = d.date_key
+FROM {LATEST_DAILY_SUBQUERY} w JOIN ({DIM_DATE_SQL}) d ON w.date = d.date_key
 GROUP BY 1, 2, 3, 4
 """
 

@@ -175,7 +175,7 @@ WHERE rk <= 7
 """
 
 # weather_daily with one row per key: the latest updated_at wins.
-_LATEST_DAILY_SQL = """
+LATEST_DAILY_SUBQUERY = """
 (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY location_id, date
         ORDER BY updated_at DESC, updated_run DESC, avg_temperature DESC, min_temperature DESC,
                  max_temperature DESC, avg_humidity DESC) AS _rn FROM weather_daily) WHERE _rn = 1)
@@ -195,7 +195,7 @@ def weather_overview(spark: SparkSession, root: str) -> DataFrame:
 WEATHER_OVERVIEW_SQL = f"""
 SELECT date, avg(avg_temperature) AS avg_temperature, avg(avg_humidity) AS avg_humidity,
        count(*) AS locations
-FROM {_LATEST_DAILY_SQL} GROUP BY date
+FROM {LATEST_DAILY_SUBQUERY} GROUP BY date
 """
 
 
@@ -211,7 +211,7 @@ TOP_K_DATES_SQL = f"""
 SELECT location_id, date, CAST(rk AS INTEGER) AS rank, avg_temperature, min_temperature,
        max_temperature, avg_humidity
 FROM (SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY date DESC) AS rk
-      FROM {_LATEST_DAILY_SQL}) WHERE rk <= 7
+      FROM {LATEST_DAILY_SUBQUERY}) WHERE rk <= 7
 """
 
 
@@ -304,7 +304,7 @@ SELECT coalesce(d.location_id, h.location_id) AS location_id, coalesce(d.date, h
             WHEN coalesce(abs(d.avg_temperature - h.t) <= 1e-6, false)
              AND coalesce(abs(d.avg_humidity - h.u) <= 1e-6, false) THEN 'match'
             ELSE 'differs' END AS status
-FROM {_LATEST_DAILY_SQL} d
+FROM {LATEST_DAILY_SUBQUERY} d
 FULL OUTER JOIN (SELECT location_id, CAST("timestamp" AS DATE) AS date,
                         avg(CASE WHEN NOT isnan(temperature) THEN temperature END) AS t,
                         avg(CASE WHEN NOT isnan(humidity) THEN humidity END) AS u

@@ -199,12 +199,12 @@ runs AS (
   FROM forecast_docs WHERE payload IS NOT NULL AND length(payload) > 0 GROUP BY 1, 2)"""
 
 # Every arrival: each landed row, a repeated doc_id counting once.
-_ARRIVALS_SQL = """
+ARRIVALS_CTE = """
 runs AS (
   SELECT DISTINCT location_id, run_date, doc_id, fetched_at, payload
   FROM forecast_docs WHERE payload IS NOT NULL AND length(payload) > 0)"""
 
-_RULES_SQL = """,
+RULES_CTES = """,
 docs AS (
   SELECT location_id, run_date, doc_id, fetched_at, payload,
          regexp_replace(payload, '\\bNaN\\b', 'null', 'g') AS text FROM runs),
@@ -266,7 +266,7 @@ latest AS (
   FROM gold GROUP BY 1, 2)
 """
 
-_RUNS_SQL = _LANDED_RUNS_SQL + _RULES_SQL
+_RUNS_SQL = _LANDED_RUNS_SQL + RULES_CTES
 
 CHECK_PAYLOAD_SHAPE_SQL = f"WITH {_RUNS_SQL} SELECT location_id, run_date, problem IS NULL AS ok, problem FROM shaped"
 
@@ -350,7 +350,7 @@ def unprocessed_runs_sql(stage: str) -> str:
         "FROM forecast_docs f WHERE payload IS NOT NULL AND length(payload) > 0 AND NOT EXISTS ("
         f"SELECT 1 FROM run_ledger l WHERE l.stage = '{stage}' AND l.status = 'success' "
         "AND l.location_id = f.location_id AND l.run_date = f.run_date) GROUP BY 1, 2)")
-    return runs + _RULES_SQL
+    return runs + RULES_CTES
 
 _NUMBER_TYPES = "('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL')"
 
