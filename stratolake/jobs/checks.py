@@ -18,6 +18,11 @@ def _hourly(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "weather_hourly")
 
 
+def _enforced(report: DataFrame, enforce_checks: bool) -> DataFrame:
+    """The report, after raising on a failing row when the check is enforced."""
+    return quality.enforce(report) if enforce_checks else report
+
+
 def filter_null_rows(spark: SparkSession, root: str) -> DataFrame:
     """Hourly rows with a null timestamp, temperature or humidity (NaN is not null)."""
     return _hourly(spark, root).where(quality.any_null("timestamp", "temperature", "humidity"))
@@ -83,9 +88,9 @@ WHERE temperature IS NOT NULL AND humidity IS NOT NULL AND NOT isnan(temperature
 """
 
 
-def check_not_empty(spark: SparkSession, root: str) -> DataFrame:
-    """Row count of the hourly table; fail when it is empty."""
-    return quality.not_empty(_hourly(spark, root))
+def check_not_empty(spark: SparkSession, root: str, enforce_checks: bool = False) -> DataFrame:
+    """Row count of the hourly table; fail when it is empty (raises with ``enforce_checks``)."""
+    return _enforced(quality.not_empty(_hourly(spark, root)), enforce_checks)
 
 
 CHECK_NOT_EMPTY_SQL = """
@@ -93,19 +98,19 @@ SELECT count(*) AS row_count, CASE WHEN count(*) = 0 THEN 'fail' ELSE 'pass' END
 """
 
 
-def check_no_nulls(spark: SparkSession, root: str) -> DataFrame:
-    """Rows with a null timestamp, temperature or humidity; fail above 0."""
-    return quality.single_check(_hourly(spark, root), "no_nulls")
+def check_no_nulls(spark: SparkSession, root: str, enforce_checks: bool = False) -> DataFrame:
+    """Rows with a null timestamp, temperature or humidity; fail above 0 (raises with ``enforce_checks``)."""
+    return _enforced(quality.single_check(_hourly(spark, root), "no_nulls"), enforce_checks)
 
 
-def check_temperature_range(spark: SparkSession, root: str) -> DataFrame:
-    """Rows with temperature outside [-50, 60]; fail above 0."""
-    return quality.single_check(_hourly(spark, root), "temperature_range")
+def check_temperature_range(spark: SparkSession, root: str, enforce_checks: bool = False) -> DataFrame:
+    """Rows with temperature outside [-50, 60]; fail above 0 (raises with ``enforce_checks``)."""
+    return _enforced(quality.single_check(_hourly(spark, root), "temperature_range"), enforce_checks)
 
 
-def check_humidity_range(spark: SparkSession, root: str) -> DataFrame:
-    """Rows with humidity outside [0, 100]; fail above 0."""
-    return quality.single_check(_hourly(spark, root), "humidity_range")
+def check_humidity_range(spark: SparkSession, root: str, enforce_checks: bool = False) -> DataFrame:
+    """Rows with humidity outside [0, 100]; fail above 0 (raises with ``enforce_checks``)."""
+    return _enforced(quality.single_check(_hourly(spark, root), "humidity_range"), enforce_checks)
 
 
 def _single_sql(cond: str) -> str:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratolake.functions.timefmt import as_date, midnight_days_before
+from stratolake.operators.quality import enforce
 from stratolake.operators.rollup import hourly_means_by_day
 from stratolake.operators.tables import calendar, latest_daily, present, with_date_key
 from stratolake.schemas import MEASURES
@@ -215,9 +216,10 @@ FROM (SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY date DESC)
 """
 
 
-def check_freshness(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def check_freshness(spark: SparkSession, root: str, as_of=None, enforce_checks: bool = False) -> DataFrame:
     """Per location (active, or with readings): latest date and yesterday's reading
-    count; fails when yesterday has none, even if later dates exist."""
+    count; fails when yesterday has none, even if later dates exist. With
+    ``enforce_checks`` a failing location raises."""
     yesterday = as_date(as_of) - dt.timedelta(days=1)
     day = F.to_date("timestamp")
     per_loc = _hourly(spark, root).groupBy("location_id").agg(
@@ -226,8 +228,9 @@ def check_freshness(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     active = read_table(spark, root, "locations").where(F.col("active")).select("location_id").distinct()
     out = per_loc.join(active, "location_id", "full_outer")
     rows = F.coalesce(F.col("yesterday_rows"), F.lit(0)).cast("long")
-    return out.select("location_id", "latest_date", rows.alias("yesterday_rows"),
-                      F.when(rows > 0, "pass").otherwise("fail").alias("status"))
+    report = out.select("location_id", "latest_date", rows.alias("yesterday_rows"),
+                        F.when(rows > 0, "pass").otherwise("fail").alias("status"))
+    return enforce(report) if enforce_checks else report
 
 
 CHECK_FRESHNESS_SQL = """

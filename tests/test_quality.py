@@ -43,3 +43,13 @@ def test_nan_counts_above_the_upper_bound(spark):
 def test_purge_keeps_rows_where_the_rule_is_null(spark):
     kept = delete_where(spark.createDataFrame(ROWS, SCHEMA), purge_predicate()).collect()
     assert len(kept) == 9
+
+
+def test_enforced_checks_raise(spark, data_root):
+    from stratolake.jobs import checks, dashboards
+    root = f"{data_root}/odd"
+    with pytest.raises(QualityCheckFailed):
+        checks.check_no_nulls(spark, root, enforce_checks=True)
+    with pytest.raises(QualityCheckFailed):
+        dashboards.check_freshness(spark, root, as_of="2030-01-01", enforce_checks=True)
+    assert checks.check_not_empty(spark, root, enforce_checks=True).first()["status"] == "pass"
