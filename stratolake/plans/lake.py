@@ -35,8 +35,10 @@ from stratolake.session import shared_dir
 
 RUN = ["location_id", "run_date"]
 
+# Rejected runs keep their document, so they can be inspected and replayed.
 QUARANTINE = StructType([StructField("location_id", LongType()), StructField("doc_id", LongType()),
-                         StructField("reason", StringType()), SILVER["run_date"]])
+                         StructField("reason", StringType()), StructField("payload", StringType()),
+                         SILVER["run_date"]])
 
 
 @dataclass(frozen=True)
