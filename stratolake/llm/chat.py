@@ -139,6 +139,8 @@ def format_windows(conversations: DataFrame, budget: int = 2048, history: int =
 _ARROW = pa.schema([("conv_id", pa.int64()), ("segment", pa.int64()), ("window", pa.int64()), ("formatted", pa.string()),
                     ("first_new", pa.int32()), ("loss", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
                     ("tokens", pa.int64())])
+_DIGESTS = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()),
+                      ("loss_sha256", pa.string()), ("formatted_chars", pa.int64()), ("n_windows", pa.int64())])
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
@@ -162,7 +164,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
                 count += 1
             yield pa.RecordBatch.from_pylist([{
                 "conv_id": conv, "n_turns": n, "turns_sha256": turns.hexdigest(), "loss_chars": masked,
-                "loss_sha256": loss.hexdigest(), "formatted_chars": length, "n_windows": count}])
+                "loss_sha256": loss.hexdigest(), "formatted_chars": length, "n_windows": count}], schema=_DIGESTS)
 
     laid = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "segment", "window")
     return laid.mapInArrow(digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, "

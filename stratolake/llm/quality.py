@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from stratolake.llm.language import held_out
 from stratolake.llm.textbytes import BLOCK, WORD_BYTE, flat, per_text
@@ -51,7 +52,7 @@ def statistics(held: np.ndarray, starts: np.ndarray) -> np.ndarray:
                             counts / np.maximum(words, 1)[:, None]]).astype(np.float32)
 
 
-@F.arrow_udf("array<float>")
+@F.arrow_udf(ArrayType(FloatType()))
 def text_statistics(texts: pa.Array) -> pa.Array:
     values = statistics(*flat(texts))
     return pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * values.shape[1], pa.int32()), pa.array(values.ravel()))

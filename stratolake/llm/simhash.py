@@ -16,6 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from stratolake.llm.components import components
 from stratolake.llm.documents import text_key
@@ -50,7 +51,7 @@ def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes(), "big")
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(LongType())
 def _marks(texts: pa.Array) -> pa.Array:
     return pa.array(np.array([fingerprint(t.as_py()) for t in texts.cast(pa.binary())], np.uint64).view(np.int64))
 
