@@ -8,20 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The two spellings of a forecast hour that the lake accepts.
-HOUR_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}| [0-9]{2}:[0-9]{2}:[0-9]{2})$"
+HOUR_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}| [0-9]{2}:[0-9]{2}:[0-9]{2})\z"
 
 # Spellings accepted in silver CSV objects: the space form, or T with optional seconds.
 CSV_HOUR_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}(:[0-9]{2})?)$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}(:[0-9]{2})?)\z"
 )
 
 
-def parse_hour(text: Column, pattern: str = HOUR_PATTERN) -> Column:
-    """Zoneless timestamp of a forecast hour, or null when the text is not one
-    of the accepted spellings or not a real date and hour."""
-    return F.when(text.rlike(pattern), text.try_cast("timestamp_ntz"))
-
-
 def today_utc() -> dt.date:
     return dt.datetime.now(dt.timezone.utc).date()
 

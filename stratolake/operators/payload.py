@@ -1,14 +1,12 @@
 """Parse forecast documents, check their shape and flatten them into hourly rows.
 
-A document is read in levels with declared schemas. The top level and the
-``hourly`` object are first read with ``STRING`` fields, which keep the raw
-JSON text of whatever value is there; that tells apart a body that is not
-JSON, a body without an ``hourly`` object, and an hourly object that lacks
-one of its arrays. The arrays are then read with their element types. A text
-value in a numeric array (``"hot"``) fails the typed read, while the bare
-token ``NaN`` is accepted as a number.
-
-Everything runs as JVM-side JSON and higher-order array expressions; no
+A document is parsed once into a variant, by strict JSON rules except that the
+bare token ``NaN`` is read as a missing number. The JSON types of its parts then
+tell apart a body that is not one JSON object, a body without an ``hourly``
+object, an hourly object that lacks one of its arrays, and a text value in a
+numeric array (``"hot"``, ``"NaN"``).
+
+Everything runs as JVM-side variant and higher-order array expressions; no
 document is exploded until it has been accepted.
 """
 
@@ -19,19 +17,14 @@ from pyspark.sql import functions as F
 
 from stratolake.functions.timefmt import HOUR_PATTERN
 
-_CORRUPT = "_corrupt_record"
-_TOP = f"hourly STRING, {_CORRUPT} STRING"
-_HOURLY = "time STRING, temperature_2m STRING, relativehumidity_2m STRING"
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"}
+# The token NaN where a value may stand.
+_BARE_NAN = r"(?<=[\[,:\s])NaN(?=\s*[,\]}])"
+_NUMBERS = r"^ARRAY<(VOID|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))>$"
 
 # Shape rules, in the order they are checked; the first failing one is reported.
 SHAPE_RULES = ["not_json", "no_hourly", "missing_array", "empty", "ragged", "bad_value", "bad_time"]
 
 
-def _starts(text: Column, char: str) -> Column:
-    return F.coalesce(F.ltrim(text).startswith(char), F.lit(False))
-
-
 def seal(df: DataFrame) -> DataFrame:
     """Pass every row through a Generate so later filters stay above it.
 
@@ -51,26 +44,32 @@ def _nan_to_null(arr: Column) -> Column:
 def parse_documents(runs: DataFrame, payload: str = "payload") -> DataFrame:
     """Add the parsed pieces of each document as ``_p_*`` columns.
 
-    ``_p_object``: the payload is a complete JSON object. ``_p_hourly``:
-    ``hourly`` is an object. ``_p_raw_*``: raw text of the three arrays.
-    ``_p_times``/``_p_temps``/``_p_hums``: typed arrays (null when missing,
-    not an array, or, for the numeric ones, holding a non-number).
+    ``_p_object``: the payload is one complete JSON object and nothing else.
+    ``_p_hourly``: ``hourly`` is an object. ``_p_n_*``: lengths of the three
+    arrays, null when missing or not an array. ``_p_numbers``: the numeric arrays
+    hold only numbers and nulls. ``_p_times``/``_p_temps``/``_p_hums``: the arrays.
     """
-    top = F.from_json(F.col(payload), _TOP, _OPTIONS)
-    df = runs.withColumn("_p_top", top)
-    is_object = _starts(F.col(payload), "{") & F.col(f"_p_top.{_CORRUPT}").isNull()
-    hourly_text = F.when(is_object, F.col("_p_top.hourly"))
-    is_hourly = _starts(hourly_text, "{")
-    df = df.withColumn("_p_object", is_object).withColumn("_p_hourly", is_hourly)
-    df = df.withColumn("_p_h", F.when(is_hourly, F.from_json(hourly_text, _HOURLY)))
-    raw = {"time": "_p_raw_time", "temperature_2m": "_p_raw_temp", "relativehumidity_2m": "_p_raw_hum"}
-    for field, name in raw.items():
-        text = F.col(f"_p_h.{field}")
-        df = df.withColumn(name, F.when(_starts(text, "["), text))
-    df = (df.withColumn("_p_times", F.from_json("_p_raw_time", "array<string>"))
-            .withColumn("_p_temps", F.from_json("_p_raw_temp", "array<double>", {"allowNonNumericNumbers": "true"}))
-            .withColumn("_p_hums", F.from_json("_p_raw_hum", "array<double>", {"allowNonNumericNumbers": "true"})))
-    return seal(df.drop("_p_top", "_p_h"))
+    # Within brackets, text after the object makes a second element or no JSON at all.
+    whole = F.concat(F.lit("["), F.regexp_replace(payload, _BARE_NAN, "null"), F.lit("]"))
+    df = seal(runs.withColumn("_p_doc", F.try_parse_json(whole)))
+
+    def part(path: str, kind: str = "variant") -> Column:
+        return F.try_variant_get("_p_doc", path, kind)
+
+    is_object = F.col("_p_doc").isNotNull() & F.col(payload).rlike(r"^\s*\{") & part("$[1]").isNull()
+    df = df.withColumn("_p_object", F.coalesce(is_object, F.lit(False)))
+    fields = {"time": "time", "temp": "temperature_2m", "hum": "relativehumidity_2m"}
+    for name, field in fields.items():
+        df = df.withColumn(f"_p_kind_{name}", F.schema_of_variant(part(f"$[0].hourly.{field}")))
+    df = seal(df.withColumn("_p_hourly", F.col("_p_object") & part("$[0].hourly", "map<string, variant>").isNotNull()))
+    for name, field in fields.items():
+        is_array = F.col("_p_hourly") & F.col(f"_p_kind_{name}").startswith("ARRAY<")
+        kind = "array<string>" if name == "time" else "array<double>"
+        df = (df.withColumn(f"_p_n_{name}", F.when(is_array, F.size(part(f"$[0].hourly.{field}", "array<variant>"))))
+                .withColumn(f"_p_{name}s", F.when(is_array, part(f"$[0].hourly.{field}", kind))))
+    numbers = [F.col(f"_p_n_{name}").isNull() | F.col(f"_p_kind_{name}").rlike(_NUMBERS) for name in ("temp", "hum")]
+    df = df.withColumn("_p_numbers", numbers[0] & numbers[1])
+    return seal(df.drop("_p_doc", *[f"_p_kind_{name}" for name in fields]))
 
 
 def _bad_time(times: Column) -> Column:
@@ -79,21 +78,14 @@ def _bad_time(times: Column) -> Column:
 
 
 def shape_problem(df: DataFrame) -> Column:
-    """First failing shape rule of a parsed document, or null when it is well shaped.
-
-    Lengths come from the raw array text, so an array holding a text value
-    still counts for the ``empty`` and ``ragged`` rules that precede ``bad_value``.
-    """
-    raws = [F.col("_p_raw_time"), F.col("_p_raw_temp"), F.col("_p_raw_hum")]
-    n_time, n_temp, n_hum = (F.json_array_length(r) for r in raws)
-    bad_value = ((raws[1].isNotNull() & F.col("_p_temps").isNull())
-                 | (raws[2].isNotNull() & F.col("_p_hums").isNull()))
+    """First failing shape rule of a parsed document, or null when it is well shaped."""
+    n_time, n_temp, n_hum = (F.col(f"_p_n_{name}") for name in ("time", "temp", "hum"))
     return (F.when(~F.col("_p_object"), "not_json")
              .when(~F.col("_p_hourly"), "no_hourly")
-             .when(raws[0].isNull() | raws[1].isNull() | raws[2].isNull(), "missing_array")
+             .when(n_time.isNull() | n_temp.isNull() | n_hum.isNull(), "missing_array")
              .when((n_time == 0) | (n_temp == 0) | (n_hum == 0), "empty")
              .when((n_time != n_temp) | (n_time != n_hum), "ragged")
-             .when(bad_value, "bad_value")
+             .when(~F.col("_p_numbers"), "bad_value")
              .when(_bad_time(F.col("_p_times")), "bad_time"))
 
 
@@ -111,9 +103,7 @@ def scanned(runs: DataFrame) -> DataFrame:
     become null; an array missing from the document is null.
     """
     df = parse_documents(runs)
-    bad_value = ((F.col("_p_raw_temp").isNotNull() & F.col("_p_temps").isNull())
-                 | (F.col("_p_raw_hum").isNotNull() & F.col("_p_hums").isNull()))
-    parsed = F.col("_p_object") & ~bad_value
+    parsed = F.col("_p_object") & F.col("_p_numbers")
     return df.select(
         "location_id", "run_date", parsed.alias("parsed"),
         F.when(parsed, F.col("_p_times")).alias("times"),

@@ -12,26 +12,25 @@
 A layer holds many locations per run date, so the number of objects follows
 the number of run dates, not the number of locations; adaptive execution
 splits a run date that outgrows the advisory partition size into several
-objects (the ``rebalance`` hint), and ``files_per_run_date`` fixes a larger
-count for very large layers. A run is replaced as a
-unit: a write reads the stored rows of the run dates it touches, keeps those
-of runs it does not rewrite (other locations), adds its own rows and
-overwrites only those run_date partitions (dynamic partition overwrite). The
-merged rows are checkpointed to the shared folder first, because the write
-replaces the very partitions it read.
+objects (the ``rebalance`` hint). A run is replaced as a unit: a write reads
+the stored rows of the run dates it touches, keeps those of runs it does not
+replace (other locations), adds its own rows and overwrites only those run_date
+partitions. A run that is replaced by no rows, such as one whose rerun was
+rejected, is gone from the layer afterwards. The merged rows are checkpointed to
+the shared folder first, because the write replaces the very partitions it read.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from stratolake.schemas import GOLD, SILVER
 from stratolake.session import shared_dir
+from stratolake.sources.stored import among, empty_partitions, exists, values_of
 
 RUN = ["location_id", "run_date"]
 
@@ -44,7 +43,6 @@ QUARANTINE = StructType([StructField("location_id", LongType()), StructField("do
 @dataclass(frozen=True)
 class Lake:
     root: str
-    files_per_run_date: int = 1
 
     @property
     def bronze(self) -> str:
@@ -84,44 +82,44 @@ def _reader(spark: SparkSession, fmt: str, schema: StructType, options: dict):
 
 def read_layer(spark: SparkSession, path: str, fmt: str, schema: StructType, **options) -> DataFrame | None:
     """Scan a layer with its declared schema; None when nothing was written yet."""
-    try:
-        df = _reader(spark, fmt, schema, options).load(path)
-    except AnalysisException:
+    if not exists(spark, path):
         return None
-    return df.select(*schema.fieldNames())
+    return _reader(spark, fmt, schema, options).load(path).select(*schema.fieldNames())
 
 
 def replace_runs(spark: SparkSession, rows: DataFrame, path: str, fmt: str, schema: StructType,
-                 files_per_run_date: int = 1, **options) -> None:
-    """Write ``rows`` so that each run they hold replaces that run's stored rows.
+                 runs: DataFrame | None = None, order: list[str] | None = None, **options) -> None:
+    """Write ``rows`` in place of all stored rows of ``runs`` (by default, of the runs that rows hold).
 
-    Runs of the touched run dates that ``rows`` does not hold are carried over.
+    Other runs of the same run dates are carried over. ``rows`` are computed
+    once. ``order`` sorts the lines within each file.
     """
-    rows = rows.select(*schema.fieldNames())
+    columns = schema.fieldNames()
+    rows = rows.select(*columns, *[c for c in order or [] if c not in columns])
     stored = read_layer(spark, path, fmt, schema, **options)
+    emptied = []
     if stored is not None:
         shared_dir(spark)
-        touched = rows.select("run_date").distinct()
-        carried = (stored.join(touched, "run_date", "left_semi")
-                         .join(rows.select(*RUN).distinct(), RUN, "left_anti"))
-        rows = carried.unionByName(rows).checkpoint(eager=True)
-    if files_per_run_date > 1:
-        bucket = F.abs(F.xxhash64("location_id")) % files_per_run_date
-        rows = rows.repartition(F.col("run_date"), bucket)
-    else:
-        # One object per run date; adaptive execution splits a run date that
-        # outgrows the advisory partition size into several objects.
-        rows = rows.hint("rebalance", "run_date")
-    writer = (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("run_date").format(fmt))
-    for k, v in options.items():
-        writer = writer.option(k, v)
-    writer.save(path)
-
-
-def write_silver(readings: DataFrame, lake: Lake) -> None:
+        rows = rows.checkpoint(eager=True)
+        replaced = (rows if runs is None else runs).select(*RUN).distinct()
+        dates = values_of(replaced, "run_date")
+        carried = stored.where(among("run_date", dates)).join(replaced, RUN, "left_anti")
+        rows = carried.unionByName(rows, allowMissingColumns=True).checkpoint(eager=True)
+        left = set(values_of(rows, "run_date"))
+        emptied = [d for d in dates if d not in left]
+    # One object per run date; adaptive execution splits a run date that
+    # outgrows the advisory partition size into several objects.
+    rows = rows.hint("rebalance", "run_date")
+    if order:
+        rows = rows.sortWithinPartitions("run_date", *order)
+    (rows.select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_date").format(fmt).options(**options).save(path))
+    empty_partitions(spark, path, "run_date", emptied, schema, fmt, **options)
+
+
+def write_silver(readings: DataFrame, lake: Lake, runs: DataFrame | None = None) -> None:
     """Silver as Parquet; ``pos`` is kept for first-wins tie-breaks."""
-    replace_runs(readings.sparkSession, readings, lake.silver, "parquet", SILVER, lake.files_per_run_date)
+    replace_runs(readings.sparkSession, readings, lake.silver, "parquet", SILVER, runs)
 
 
 def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -129,8 +127,8 @@ def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:
     return df if df is not None else spark.createDataFrame([], SILVER)
 
 
-def write_quarantine(rejected: DataFrame, lake: Lake) -> None:
-    replace_runs(rejected.sparkSession, rejected, lake.quarantine, "parquet", QUARANTINE, lake.files_per_run_date)
+def write_quarantine(rejected: DataFrame, lake: Lake, runs: DataFrame | None = None) -> None:
+    replace_runs(rejected.sparkSession, rejected, lake.quarantine, "parquet", QUARANTINE, runs)
 
 
 def read_quarantine(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -138,9 +136,9 @@ def read_quarantine(spark: SparkSession, lake: Lake) -> DataFrame:
     return df if df is not None else spark.createDataFrame([], QUARANTINE)
 
 
-def write_gold(gold: DataFrame, lake: Lake) -> None:
+def write_gold(gold: DataFrame, lake: Lake, runs: DataFrame | None = None) -> None:
     """Gold as CSV with a header."""
-    replace_runs(gold.sparkSession, gold, lake.gold, "csv", _GOLD_FILE, lake.files_per_run_date, header="true")
+    replace_runs(gold.sparkSession, gold, lake.gold, "csv", _GOLD_FILE, runs, header="true")
 
 
 def read_gold(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -162,11 +160,12 @@ def write_silver_csv(readings: DataFrame, path: str) -> None:
     """Write silver readings in the CSV-compatible form: ``timestamp,temperature,humidity``
     with a header, partitioned by run_date; each run replaces its own rows.
 
-    CSV carries no array position, so a reader breaks ties within a run on line order.
+    CSV carries no array position, so lines are written in document order, on
+    which a reader breaks ties. Runs carried over keep theirs as far as hours differ.
     """
     schema = StructType([SILVER["location_id"], SILVER["timestamp"], SILVER["temperature"],
                          SILVER["humidity"], SILVER["run_date"]])
-    replace_runs(readings.sparkSession, readings.orderBy("location_id", "run_date", "pos"), path, "csv", schema,
+    replace_runs(readings.sparkSession, readings, path, "csv", schema, order=["location_id", "pos"],
                  header="true", timestampNTZFormat=SILVER_CSV_TIMESTAMP)
 
 

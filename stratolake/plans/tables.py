@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
@@ -25,6 +24,7 @@ from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 from stratolake.operators.keyed import new_rows, upsert
 from stratolake.schemas import MEASURES, WEATHER_DAILY, WEATHER_HOURLY
 from stratolake.session import shared_dir
+from stratolake.sources.stored import among, empty_partitions, exists, values_of
 
 HOURLY_KEY = ["location_id", "timestamp"]
 DAILY_KEY = ["location_id", "date"]
@@ -34,10 +34,7 @@ DAILY_STORED = StructType(WEATHER_DAILY.fields + [StructField("month", IntegerTy
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def read_hourly(spark: SparkSession, path: str) -> DataFrame:
@@ -86,10 +83,8 @@ def seed_daily(daily: DataFrame, path: str) -> None:
 def append_hourly(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
     """Insert-if-absent: append batch rows whose key is not stored yet. Returns the rows added."""
     shared_dir(spark)
-    batch = batch.withColumn("date_key", F.to_date("timestamp"))
-    stored = _read_or_empty(spark, path, HOURLY_STORED)
-    # Joining on date_key too lets the partition filter prune the stored scan
-    # to the days the batch touches.
+    batch = batch.withColumn("date_key", F.to_date("timestamp")).checkpoint(eager=True)
+    stored = _read_or_empty(spark, path, HOURLY_STORED).where(among("date_key", values_of(batch, "date_key")))
     added = new_rows(stored, batch, ["date_key", *HOURLY_KEY])
     added = added.select(*HOURLY_STORED.fieldNames()).checkpoint(eager=True)
     (added.hint("rebalance", "date_key").write.mode("append").partitionBy("date_key").parquet(path))
@@ -110,11 +105,9 @@ def daily_batch(gold: DataFrame, updated_at: dt.datetime | None = None) -> DataF
 def upsert_daily(spark: SparkSession, batch: DataFrame, path: str) -> None:
     """Upsert: replace every stored row of the batch keys; rewrite only touched months."""
     shared_dir(spark)
-    batch = batch.withColumn("month", _month(F.col("date")))
-    stored = _read_or_empty(spark, path, DAILY_STORED)
-    touched = batch.select("month").distinct()
-    stored_touched = stored.join(touched, "month", "left_semi")
-    merged = upsert(stored_touched, batch, ["month", *DAILY_KEY])
+    batch = batch.withColumn("month", _month(F.col("date"))).checkpoint(eager=True)
+    stored = _read_or_empty(spark, path, DAILY_STORED).where(among("month", values_of(batch, "month")))
+    merged = upsert(stored, batch, ["month", *DAILY_KEY])
     merged = merged.select(*DAILY_STORED.fieldNames()).checkpoint(eager=True)
     (merged.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(path))
@@ -128,28 +121,18 @@ def _instant(value: dt.datetime | None):
     return F.current_timestamp() if value is None else F.lit(value).cast("timestamp")
 
 
-def purge_hourly(spark: SparkSession, path: str, predicate) -> list[str]:
+def purge_hourly(spark: SparkSession, path: str, predicate) -> None:
     """Delete rows matching ``predicate`` (a NULL predicate keeps the row).
 
-    Only partitions that hold a deleted row are rewritten. Returns the partition
-    folders left empty; they are removed when the table lies in a folder this
-    process made, and otherwise left for the table's owner to remove.
+    Only partitions that hold a deleted row are rewritten; those left without
+    rows are overwritten with none.
     """
-    from stratolake.session import remove_made_here
-
     shared_dir(spark)
     stored = _read_or_empty(spark, path, HOURLY_STORED)
     doomed = F.coalesce(predicate, F.lit(False))
-    flagged = stored.withColumn("_doomed", doomed)
-    touched = flagged.where("_doomed").select("date_key").distinct()
-    survivors = (flagged.join(touched, flagged["date_key"].eqNullSafe(touched["date_key"]), "left_semi")
-                 .where(~F.col("_doomed")).drop("_doomed")).checkpoint(eager=True)
-    touched_days = [r["date_key"] for r in touched.collect()]
-    kept_days = {r["date_key"] for r in survivors.select("date_key").distinct().collect()}
+    days = values_of(stored.where(doomed), "date_key")
+    survivors = stored.where(among("date_key", days)).where(~doomed).checkpoint(eager=True)
     (survivors.hint("rebalance", "date_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date_key").parquet(path))
-    emptied = [f"{path}/date_key={d.isoformat() if d else '__HIVE_DEFAULT_PARTITION__'}"
-               for d in touched_days if d not in kept_days]
-    for folder in emptied:
-        remove_made_here(spark, folder)
-    return emptied
+    kept = set(values_of(survivors, "date_key"))
+    empty_partitions(spark, path, "date_key", [d for d in days if d not in kept], HOURLY_STORED)

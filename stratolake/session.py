@@ -13,8 +13,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "1",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -38,8 +40,10 @@ def prepare(spark: SparkSession) -> None:
     """Apply the session settings the operators rely on to an existing session.
 
     Hourly timestamps are zoneless and days are GMT days, so the session runs
-    in UTC; keyed writes replace only the partitions they touch.
+    in UTC; keyed writes replace only the partitions they touch. Of a field
+    repeated in a JSON document the last one counts.
     """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
@@ -49,11 +53,14 @@ def shared_dir(spark: SparkSession) -> str:
 
     It is read from ``spark.checkpoint.dir``. Only when the session names none
     (a local session, as in tests) a fresh folder is made and set, so that
-    ``DataFrame.checkpoint`` and work tables have a home.
+    ``DataFrame.checkpoint`` and work tables have a home. On a cluster a folder of
+    one machine would scatter tables, so there the setting is required.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="stratolake-")
         sc.setCheckpointDir(configured)
     elif not sc.getCheckpointDir():
@@ -61,30 +68,6 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
-_MADE_HERE: set[str] = set()
-
-
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the shared folder, for one job's output.
-
-    Folders handed out here are remembered, so that maintenance steps may
-    remove parts of them (see ``made_here``) but nothing else.
-    """
-    path = f"{shared_dir(spark)}/stratolake/{name}-{uuid.uuid4().hex[:12]}"
-    _MADE_HERE.add(path)
-    return path
-
-
-def made_here(path: str) -> bool:
-    """True when ``path`` lies inside a folder this process made with ``fresh_dir``."""
-    return any(path == root or path.startswith(root + "/") for root in _MADE_HERE)
-
-
-def remove_made_here(spark: SparkSession, path: str) -> bool:
-    """Delete ``path`` recursively, only if it lies inside a folder made by this process."""
-    if not made_here(path):
-        return False
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.delete(hpath, True))
+    """A new, unused folder under the shared folder, for one job's output."""
+    return f"{shared_dir(spark)}/stratolake/{name}-{uuid.uuid4().hex[:12]}"

@@ -62,11 +62,11 @@ def latest_fetch(docs: DataFrame) -> DataFrame:
                        F.col("w.fetched_at").alias("fetched_at"))
 
 
-def write_bronze(runs: DataFrame, path: str, files_per_run_date: int = 1) -> None:
+def write_bronze(runs: DataFrame, path: str) -> None:
     """Write runs as JSON partitioned by run_date; a rerun replaces only the runs
     it lands and carries over the other locations of the same run dates."""
     from stratolake.plans.lake import replace_runs
-    replace_runs(runs.sparkSession, runs, path, "json", BRONZE, files_per_run_date,
+    replace_runs(runs.sparkSession, runs, path, "json", BRONZE,
                  timestampFormat=TIMESTAMP_FORMAT)
 
 

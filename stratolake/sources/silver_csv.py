@@ -18,6 +18,8 @@ from stratolake.functions.timefmt import CSV_HOUR_PATTERN
 from stratolake.operators.keyed import last_per_key
 
 HEADER = ["timestamp", "temperature", "humidity"]
+# A cast alone would take 1.5d and NaN for numbers.
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _LINE_SCHEMA = "timestamp STRING, temperature STRING, humidity STRING"
 
 
@@ -36,7 +38,7 @@ def _number(text: Column) -> tuple[Column, Column]:
     """(value, parses): empty or missing text is a null that parses."""
     t = F.trim(text)
     empty = t.isNull() | (t == "")
-    value = F.when(~empty, t.try_cast("double"))
+    value = F.when(t.rlike(_NUMBER), t.try_cast("double"))
     return value, empty | value.isNotNull()
 
 

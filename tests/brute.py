@@ -8,7 +8,7 @@ import json
 import math
 import re
 
-HOUR_RE = re.compile(r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}| \d{2}:\d{2}:\d{2})$")
+HOUR_RE = re.compile(r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}| \d{2}:\d{2}:\d{2})\Z")
 
 
 def parse_hour(text):

@@ -4,9 +4,10 @@ dates (oldest first) equals loading everything at once."""
 import datetime as dt
 import json
 
-from stratolake.plans.ingest import daily_ingest
-from stratolake.plans.lake import Lake, read_quarantine
-from stratolake.plans.tables import read_daily, read_hourly
+from stratolake.jobs.maintenance import purge_predicate
+from stratolake.plans.ingest import build_gold, build_silver, daily_ingest, land
+from stratolake.plans.lake import Lake, read_gold, read_quarantine, read_silver
+from stratolake.plans.tables import purge_hourly, read_daily, read_hourly
 
 D = dt.date
 T = dt.datetime
@@ -60,3 +61,33 @@ def test_batches_twice_and_whole_agree(spark, scratch):
     assert (1, D(2024, 1, 8), 11.5, 11.0, 12.0, 11.5, D(2024, 1, 8)) in daily
     rejected = {(r.location_id, r.run_date, r.reason) for r in read_quarantine(spark, whole).collect()}
     assert rejected == {(2, D(2024, 1, 7), "humidity")}
+
+
+def _layers(spark, lake):
+    runs = [(r.location_id, r.run_date) for r in read_silver(spark, lake).select("location_id", "run_date").distinct().collect()]
+    gold = [(r.location_id, r.run_date) for r in read_gold(spark, lake).select("location_id", "run_date").distinct().collect()]
+    return set(runs), set(gold), {(r.location_id, r.run_date) for r in read_quarantine(spark, lake).collect()}
+
+
+def test_rerun_replaces_a_run_in_every_layer(spark, scratch):
+    lake = Lake(f"{scratch}/lake")
+    for docs in (DOCS, [
+        # Reruns: a good run turns bad where it is alone on its date and where it is not, and a bad one turns good.
+        (7, 1, D(2024, 1, 6), "k", T(2024, 1, 9, 1), 200, _doc(6, [1.0], [101])),
+        (8, 1, D(2024, 1, 8), "k", T(2024, 1, 9, 1), 200, "cut off"),
+        (9, 2, D(2024, 1, 7), "k", T(2024, 1, 9, 2), 200, _doc(7, [20.0, 21.0], [20, 100])),
+    ]):
+        bronze = land(spark, spark.createDataFrame(docs, SCHEMA), lake)
+        silver = build_silver(spark, bronze, lake)
+        build_gold(spark, silver, lake, bronze)
+    accepted = {(1, D(2024, 1, 7)), (2, D(2024, 1, 7)), (2, D(2024, 1, 8))}
+    assert _layers(spark, lake) == (accepted, accepted, {(1, D(2024, 1, 6)), (1, D(2024, 1, 8))})
+
+
+def test_purge_of_a_table_made_elsewhere_leaves_no_bad_row(spark, scratch):
+    rows = [(1, T(2024, 1, 6), 1.0, 1.0), (1, T(2024, 1, 6, 1), 999.0, 1.0), (1, T(2024, 1, 7), 999.0, 1.0), (1, None, 999.0, -5.0)]
+    table = spark.createDataFrame(rows, "location_id long, timestamp timestamp_ntz, temperature double, humidity double")
+    table = table.selectExpr("*", "DATE'2024-01-06' AS loaded_run", "now() AS loaded_at", "to_date(timestamp) AS date_key")
+    table.write.partitionBy("date_key").parquet(f"{scratch}/hourly")
+    purge_hourly(spark, f"{scratch}/hourly", purge_predicate())
+    assert [tuple(r)[:3] for r in read_hourly(spark, f"{scratch}/hourly").collect()] == [rows[0][:3]]

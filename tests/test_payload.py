@@ -46,6 +46,19 @@ CASES = [
     ("missing_array", json.dumps({"hourly": {"time": ["2024-01-06T00:00"], "temperature_2m": [1.0]}}),
      "missing_array", "shape"),
     ("empty_arrays", doc(time=[], temperature_2m=[], relativehumidity_2m=[]), "empty", "shape"),
+    ("leading_newline", "\n" + doc() + "\n", None, None),
+    ("trailing_text", doc() + " x", "not_json", "shape"),
+    ("two_objects", doc() + doc(), "not_json", "shape"),
+    ("two_objects_with_comma", doc() + "," + doc(), "not_json", "shape"),
+    ("single_quotes", doc().replace('"', "'"), "not_json", "shape"),
+    ("text_nan", doc(temperature_2m=[25.0, "NaN", 24.0, 26.0]), "bad_value", "shape"),
+    ("text_infinity", doc(temperature_2m=[25.0, "Infinity", 24.0, 26.0]), "bad_value", "shape"),
+    ("text_number", doc(relativehumidity_2m=[80, "70", 90, 80]), "bad_value", "shape"),
+    ("hourly_is_text", json.dumps({"hourly": json.dumps(BASE["hourly"])}), "no_hourly", "shape"),
+    ("time_is_text", doc(time=json.dumps(BASE["hourly"]["time"])), "missing_array", "shape"),
+    ("time_with_newline", doc(time=["2024-01-06T00:00\n", *BASE["hourly"]["time"][1:]]), "bad_time", "shape"),
+    ("whole_numbers", doc(temperature_2m=[25, 27, 24, 26]), None, None),
+    ("repeated_field", doc()[:-1] + ', "latitude": 2.0}', None, None),
     ("extra_fields", doc(precipitation=[0, 0, 0, 0]), None, None),
 ]
 
