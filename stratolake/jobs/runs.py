@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from stratolake.operators.ledger import loaded_runs, run_summary
 from stratolake.session import prepare
@@ -11,6 +14,8 @@ from stratolake.sources.bronze import latest_fetch
 from stratolake.sources.forecast_api import request_list
 from stratolake.sources.tables import read_table
 
+HOUR = dt.timedelta(hours=1)
+
 
 def run_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Per run: attempts, last stage and status reached, whether it loaded, and failures."""
@@ -90,3 +95,90 @@ SELECT doc_id, location_id, run_date, fetched_at,
 FROM (SELECT DISTINCT doc_id, location_id, run_date, fetched_at FROM forecast_docs
       WHERE payload IS NOT NULL AND length(payload) > 0)
 """
+
+
+def _entry_order():
+    return F.struct("started_at", "ledger_id")
+
+
+def stuck_runs(spark: SparkSession, root: str, as_of: dt.datetime | None = None, max_age: dt.timedelta = HOUR,
+               stage_age: dict[str, dt.timedelta] | None = None) -> DataFrame:
+    """Ledger entries still running after ``max_age`` (or their stage's own), for a scheduler to retry.
+
+    ``restarted`` entries have a later attempt of the same run and stage.
+    """
+    prepare(spark)
+    limit = F.lit(max_age)
+    for stage, age in (stage_age or {}).items():
+        limit = F.when(F.col("stage") == stage, F.lit(age)).otherwise(limit)
+    now = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
+    attempts = Window.partitionBy("location_id", "run_date", "stage")
+    entries = read_table(spark, root, "run_ledger").withColumn("restarted", F.max(_entry_order()).over(attempts) > _entry_order())
+    stuck = entries.where((F.col("status") == "running") & (F.col("started_at") < now - limit))
+    return stuck.select("ledger_id", "location_id", "run_date", "stage", "started_at", "restarted")
+
+
+STUCK_RUNS_SQL = """
+SELECT ledger_id, location_id, run_date, stage, started_at,
+       (started_at, ledger_id) < max((started_at, ledger_id)) OVER (PARTITION BY location_id, run_date, stage) AS restarted
+FROM run_ledger QUALIFY status = 'running' AND started_at < now() - INTERVAL 1 HOUR
+"""
+
+
+def stage_health_trend(spark: SparkSession, root: str, max_time: dt.timedelta = HOUR) -> DataFrame:
+    """Per month and stage: entries, failures, retries, the mean time of successes and slow entries."""
+    prepare(spark)
+    attempts = Window.partitionBy("location_id", "run_date", "stage")
+    seconds = (F.unix_micros("finished_at") - F.unix_micros("started_at")) / 1e6
+    entries = (read_table(spark, root, "run_ledger").withColumn("_s", seconds)
+               .withColumn("_retry", F.min(_entry_order()).over(attempts) < _entry_order()))
+    return entries.groupBy(F.trunc("started_at", "month").alias("month"), "stage").agg(
+        F.count("*").alias("entries"), F.count_if(F.col("status") == "failed").alias("failures"),
+        F.count_if("_retry").alias("retries"), F.avg(F.when(F.col("status") == "success", F.col("_s"))).alias("mean_seconds"),
+        F.count_if(F.col("_s") > max_time.total_seconds()).alias("slow"))
+
+
+STAGE_HEALTH_TREND_SQL = """
+SELECT CAST(date_trunc('month', started_at) AS DATE) AS month, stage, count(*) AS entries,
+       count(*) FILTER (WHERE status = 'failed') AS failures, count(*) FILTER (WHERE retry) AS retries,
+       avg(s) FILTER (WHERE status = 'success') AS mean_seconds, count(*) FILTER (WHERE s > 3600) AS slow
+FROM (SELECT *, (epoch_us(finished_at) - epoch_us(started_at)) / 1e6 AS s,
+             (started_at, ledger_id) > min((started_at, ledger_id)) OVER (PARTITION BY location_id, run_date, stage) AS retry
+      FROM run_ledger)
+GROUP BY 1, 2
+"""
+
+# Unicode's white space.
+WHITE = r"[\x{09}-\x{0D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def location_registry_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Locations with swapped or impossible coordinates, coordinates shared by several ids, or untrimmed names."""
+    prepare(spark)
+    places = read_table(spark, root, "locations").select("location_id", "name", "latitude", "longitude")
+
+    def possible(latitude: str, longitude: str):
+        return F.coalesce(F.col(latitude).between(-90, 90) & F.col(longitude).between(-180, 180), F.lit(False))
+
+    stored = possible("latitude", "longitude")
+    place = F.when(~stored & possible("longitude", "latitude"), "swapped").when(~stored, "impossible")
+    name = F.when(F.col("name").rlike(rf"^{WHITE}|{WHITE}\z"), "untrimmed_name")
+    own = places.select("location_id", F.explode(F.array_compact(F.array(place, name))).alias("issue"),
+                        F.lit(None).cast("long").alias("same_as"))
+    known = places.where(~F.isnan("latitude") & ~F.isnan("longitude"))
+    shared = (known.groupBy("latitude", "longitude").agg(F.min("location_id").alias("same_as"), F.max("location_id").alias("_last"))
+              .where("same_as < _last"))
+    same = known.join(shared, ["latitude", "longitude"]).select("location_id", F.lit("shared_coordinate").alias("issue"), "same_as")
+    return own.unionByName(same).distinct()
+
+
+LOCATION_REGISTRY_ISSUES_SQL = rf"""
+WITH places AS (
+    SELECT *, coalesce(latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180, false) AS stored,
+           coalesce(longitude BETWEEN -90 AND 90 AND latitude BETWEEN -180 AND 180, false) AS exchanged FROM locations)
+SELECT location_id, CASE WHEN exchanged THEN 'swapped' ELSE 'impossible' END AS issue, NULL AS same_as FROM places WHERE NOT stored
+UNION SELECT location_id, 'untrimmed_name', NULL FROM places WHERE regexp_matches(name, '^{WHITE}|{WHITE}\z')
+UNION SELECT a.location_id, 'shared_coordinate', min(least(a.location_id, b.location_id)) FROM places a JOIN places b
+  ON a.latitude = b.latitude AND a.longitude = b.longitude AND a.location_id <> b.location_id
+  WHERE NOT isnan(a.latitude) AND NOT isnan(a.longitude) GROUP BY 1
+"""
