@@ -90,7 +90,8 @@ def assign_shards(rows: DataFrame, group: Column, shards: int = 8, rounds: int =
     held = (rows.select(F.struct(*payload).alias("_data"), group.alias("group"))
             .withColumn("_row", F.monotonically_increasing_id()).checkpoint())
     quota = quotas(held.count(), shards)
-    shared = held.where("group IS NOT NULL").groupBy("group").count().where("count > 1").select("group")
+    # Stored, so that the join deals out both sides anew and can split a large group.
+    shared = held.where("group IS NOT NULL").groupBy("group").count().where("count > 1").select("group").checkpoint()
     start = F.pmod(F.xxhash64("_row"), F.lit(shards)).cast("int").alias("shard")
     linked = propagate(held.join(shared, "group").select("_row", "group", start).checkpoint(), quota, rounds)
     linked = numbered(linked, ["shard", "group", "_row"], "_place")
