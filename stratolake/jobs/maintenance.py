@@ -63,14 +63,16 @@ def planted_row(hourly: DataFrame, location_id=None, temperature: float = 999.0,
 
 
 def append_rows(spark: SparkSession, root: str, location_id=None) -> DataFrame:
-    """Append the planted row to a working copy of the hourly table with no key or range check."""
+    """The hourly table with the planted row appended, with no key or range check.
+
+    Only the new row is written; the stored rows stay where they are.
+    """
     prepare(spark)
     lake = Lake(fresh_dir(spark, "append_rows"))
     hourly = read_table(spark, root, "weather_hourly")
-    seed_hourly(hourly, lake.hourly_table)
     row = planted_row(hourly, location_id).withColumn("date_key", F.to_date("timestamp"))
     row.write.mode("append").partitionBy("date_key").parquet(lake.hourly_table)
-    return read_hourly(spark, lake.hourly_table)
+    return hourly.unionByName(read_hourly(spark, lake.hourly_table))
 
 
 APPEND_ROWS_SQL = """
