@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stratolake.operators.rollup import daily_summary
 from stratolake.plans.lake import Lake
 from stratolake.plans.tables import (
-    DAILY_KEY, HOURLY_KEY, append_hourly, daily_batch, hourly_batch, read_daily, read_hourly,
-    seed_daily, seed_hourly, upsert_daily,
+    DAILY_KEY, HOURLY_KEY, append_hourly, daily_batch, hourly_batch, read_daily, read_hourly, upsert_daily,
 )
 from stratolake.schemas import MEASURES
 from stratolake.session import fresh_dir, prepare
@@ -57,14 +56,14 @@ def hourly_insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
 
     Objects with a bad line are skipped whole; within the batch the first line in
     run_date, line_no order wins. Stored rows are never rewritten: the new rows
-    are appended to a working copy of the stored table in one write job.
+    are written in one job.
     """
     prepare(spark)
     lake = Lake(fresh_dir(spark, "hourly_insert_if_absent"))
-    seed_hourly(read_table(spark, root, "weather_hourly"), lake.hourly_table)
+    stored = read_table(spark, root, "weather_hourly")
     lines = clean_lines(read_table(spark, root, "silver_files"))
-    append_hourly(spark, hourly_batch(lines, order=("run_date", "line_no")), lake.hourly_table)
-    return read_hourly(spark, lake.hourly_table).select(*HOURLY_KEY, "temperature", "humidity")
+    append_hourly(spark, hourly_batch(lines, order=("run_date", "line_no")), lake.hourly_table, stored)
+    return read_hourly(spark, lake.hourly_table, stored).select(*HOURLY_KEY, "temperature", "humidity")
 
 
 HOURLY_INSERT_IF_ABSENT_SQL = f"""
@@ -84,14 +83,14 @@ WHERE NOT EXISTS (SELECT 1 FROM weather_hourly w
 def daily_summary_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Summarise a silver CSV batch per run and day and upsert it into the stored daily table.
 
-    Only the months holding touched days are rewritten, in a working copy of the table.
+    Only the months holding touched days are written.
     """
     prepare(spark)
     lake = Lake(fresh_dir(spark, "daily_summary_upsert"))
-    seed_daily(read_table(spark, root, "weather_daily"), lake.daily_table)
+    stored = read_table(spark, root, "weather_daily")
     lines = clean_lines(read_table(spark, root, "silver_files"))
-    upsert_daily(spark, daily_batch(daily_summary(lines)), lake.daily_table)
-    return read_daily(spark, lake.daily_table).select(*DAILY_KEY, *MEASURES)
+    upsert_daily(spark, daily_batch(daily_summary(lines)), lake.daily_table, stored)
+    return read_daily(spark, lake.daily_table, stored).select(*DAILY_KEY, *MEASURES)
 
 
 DAILY_SUMMARY_UPSERT_SQL = f"""

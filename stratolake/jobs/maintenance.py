@@ -1,4 +1,4 @@
-"""Table maintenance and incremental loads over a working copy of the stored tables."""
+"""Table maintenance and incremental loads on top of the stored tables, which are read where they are."""
 
 from __future__ import annotations
 
@@ -13,9 +13,9 @@ from stratolake.operators.rollup import daily_summary
 from stratolake.plans.lake import Lake
 from stratolake.plans.tables import (
     HOURLY_KEY, append_hourly, daily_batch, hourly_batch, purge_hourly, read_daily, read_hourly,
-    seed_daily, seed_hourly, upsert_daily,
+    upsert_daily,
 )
-from stratolake.schemas import MEASURES, RUN_LEDGER
+from stratolake.schemas import MEASURES
 from stratolake.session import fresh_dir, prepare
 from stratolake.sources.bronze import latest_per_run
 from stratolake.sources.tables import read_table
@@ -34,13 +34,10 @@ def purge_predicate():
 
 
 def purge_bad_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Delete impossible rows from a working copy of the hourly table, rewriting
-    only the partitions that held one, and read the table back."""
+    """The hourly table without impossible rows; only the days that held one are written anew."""
     prepare(spark)
     lake = Lake(fresh_dir(spark, "purge_bad_rows"))
-    seed_hourly(read_table(spark, root, "weather_hourly"), lake.hourly_table)
-    purge_hourly(spark, lake.hourly_table, purge_predicate())
-    return read_hourly(spark, lake.hourly_table)
+    return purge_hourly(spark, lake.hourly_table, purge_predicate(), read_table(spark, root, "weather_hourly"))
 
 
 PURGE_BAD_ROWS_SQL = """
@@ -83,54 +80,44 @@ FROM weather_hourly
 """
 
 
-def _unprocessed_runs(spark: SparkSession, root: str, stage: str) -> tuple[DataFrame, DataFrame]:
-    """(landed runs with no successful ``stage`` entry, the ledger). Only those runs
-    are parsed, so processed history is never read past the landing records."""
-    ledger = read_table(spark, root, "run_ledger")
-    docs = read_table(spark, root, "forecast_docs").join(runs_with(ledger, stage), RUN, "left_anti")
-    return latest_per_run(docs), ledger
-
-
-def _seed_ledger(ledger: DataFrame, lake: Lake) -> None:
-    ledger.select(*RUN_LEDGER.fieldNames()).write.mode("overwrite").parquet(lake.ledger)
+def _unprocessed_runs(spark: SparkSession, root: str, stage: str) -> DataFrame:
+    """Landed runs with no successful ``stage`` entry in the ledger; only those are parsed."""
+    done = runs_with(read_table(spark, root, "run_ledger"), stage)
+    return latest_per_run(read_table(spark, root, "forecast_docs").join(done, RUN, "left_anti"))
 
 
 def incremental_hourly_load(spark: SparkSession, root: str) -> DataFrame:
-    """Add the readings of runs not yet loaded to a working copy of the hourly table.
+    """The hourly table with the readings of runs not yet loaded.
 
     Stored hours never change; new hours take the first reading in run_date, pos
-    order. The newly loaded runs are recorded in the ledger.
+    order. Only new rows are written, and a ledger entry for each newly loaded run.
     """
     prepare(spark)
     lake = Lake(fresh_dir(spark, "incremental_hourly_load"))
-    seed_hourly(read_table(spark, root, "weather_hourly"), lake.hourly_table)
-    new_runs, ledger = _unprocessed_runs(spark, root, "load")
-    _seed_ledger(ledger, lake)
-    gated = gate_ops.gate(new_runs).drop("payload").persist(StorageLevel.MEMORY_AND_DISK)
+    stored = read_table(spark, root, "weather_hourly")
+    gated = gate_ops.gate(_unprocessed_runs(spark, root, "load")).drop("payload").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        added = append_hourly(spark, hourly_batch(gate_ops.readings(gated)), lake.hourly_table)
+        added = append_hourly(spark, hourly_batch(gate_ops.readings(gated)), lake.hourly_table, stored)
         rows_out = added.groupBy(F.col("location_id"), F.col("loaded_run").alias("run_date")).agg(
             F.count(F.lit(1)).alias("rows_out"))
         accepted = gated.where("accepted").select(*RUN)
         record_runs(accepted, "load", rows_out).write.mode("append").parquet(lake.ledger)
     finally:
         gated.unpersist()
-    return read_hourly(spark, lake.hourly_table).select(*HOURLY_KEY, "temperature", "humidity", "loaded_run")
+    return read_hourly(spark, lake.hourly_table, stored).select(*HOURLY_KEY, "temperature", "humidity", "loaded_run")
 
 
 def incremental_daily_load(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert the gold rows of runs not yet processed into a working copy of the daily
-    table; touched days take the newest new run's summary. Records the runs."""
+    """The daily table with the gold rows of runs not yet processed; touched days take the
+    newest new run's summary. Only touched months are written. Records the runs."""
     prepare(spark)
     lake = Lake(fresh_dir(spark, "incremental_daily_load"))
-    seed_daily(read_table(spark, root, "weather_daily"), lake.daily_table)
-    new_runs, ledger = _unprocessed_runs(spark, root, "gold")
-    _seed_ledger(ledger, lake)
-    gold = daily_summary(gate_ops.readings(gate_ops.gate(new_runs))).checkpoint(eager=True)
-    upsert_daily(spark, daily_batch(gold), lake.daily_table)
+    stored = read_table(spark, root, "weather_daily")
+    gold = daily_summary(gate_ops.readings(gate_ops.gate(_unprocessed_runs(spark, root, "gold")))).checkpoint(eager=True)
+    upsert_daily(spark, daily_batch(gold), lake.daily_table, stored)
     rows_out = gold.groupBy(*RUN).agg(F.count(F.lit(1)).alias("rows_out"))
     record_runs(gold.select(*RUN), "gold", rows_out).write.mode("append").parquet(lake.ledger)
-    return read_daily(spark, lake.daily_table).select("location_id", "date", *MEASURES, "updated_run")
+    return read_daily(spark, lake.daily_table, stored).select("location_id", "date", *MEASURES, "updated_run")
 
 
 INCREMENTAL_HOURLY_LOAD_SQL = f"""WITH {unprocessed_runs_sql('load')},

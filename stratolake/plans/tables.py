@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
@@ -37,12 +37,26 @@ def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def read_hourly(spark: SparkSession, path: str) -> DataFrame:
-    return _read_or_empty(spark, path, HOURLY_STORED).select(*WEATHER_HOURLY.fieldNames())
+def _hourly(spark: SparkSession, path: str, base: DataFrame | None) -> DataFrame:
+    stored = _read_or_empty(spark, path, HOURLY_STORED)
+    return stored if base is None else base.withColumn("date_key", F.to_date("timestamp")).unionByName(stored)
+
+
+def read_hourly(spark: SparkSession, path: str, base: DataFrame | None = None) -> DataFrame:
+    """The table at ``path``; ``base`` holds earlier rows that are stored elsewhere and stay there."""
+    return _hourly(spark, path, base).select(*WEATHER_HOURLY.fieldNames())
+
 
+def _daily(spark: SparkSession, path: str, base: DataFrame | None) -> DataFrame:
+    stored = _read_or_empty(spark, path, DAILY_STORED)
+    if base is None:
+        return stored
+    return base.withColumn("month", _month(F.col("date"))).where(~among("month", values_of(stored, "month"))).unionByName(stored)
 
-def read_daily(spark: SparkSession, path: str) -> DataFrame:
-    return _read_or_empty(spark, path, DAILY_STORED).select(*WEATHER_DAILY.fieldNames())
+
+def read_daily(spark: SparkSession, path: str, base: DataFrame | None = None) -> DataFrame:
+    """The table at ``path``; ``base`` holds the months that were never written there."""
+    return _daily(spark, path, base).select(*WEATHER_DAILY.fieldNames())
 
 
 def _packed_order(run_date, pos):
@@ -68,23 +82,11 @@ def hourly_batch(readings: DataFrame, loaded_at: dt.datetime | None = None,
                         _instant(loaded_at).alias("loaded_at"))
 
 
-def seed_hourly(hourly: DataFrame, path: str) -> None:
-    """Write rows as a keyed hourly table (partitioned by date_key), replacing what is there."""
-    rows = hourly.select(*WEATHER_HOURLY.fieldNames()).withColumn("date_key", F.to_date("timestamp"))
-    rows.hint("rebalance", "date_key").write.mode("overwrite").partitionBy("date_key").parquet(path)
-
-
-def seed_daily(daily: DataFrame, path: str) -> None:
-    """Write rows as a keyed daily table (partitioned by month), replacing what is there."""
-    rows = daily.select(*WEATHER_DAILY.fieldNames()).withColumn("month", _month(F.col("date")))
-    rows.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(path)
-
-
-def append_hourly(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
-    """Insert-if-absent: append batch rows whose key is not stored yet. Returns the rows added."""
+def append_hourly(spark: SparkSession, batch: DataFrame, path: str, base: DataFrame | None = None) -> DataFrame:
+    """Insert-if-absent: append batch rows whose key is not stored yet, neither in ``base``. Returns the rows added."""
     shared_dir(spark)
     batch = batch.withColumn("date_key", F.to_date("timestamp")).checkpoint(eager=True)
-    stored = _read_or_empty(spark, path, HOURLY_STORED).where(among("date_key", values_of(batch, "date_key")))
+    stored = _hourly(spark, path, base).where(among("date_key", values_of(batch, "date_key")))
     added = new_rows(stored, batch, ["date_key", *HOURLY_KEY])
     added = added.select(*HOURLY_STORED.fieldNames()).checkpoint(eager=True)
     (added.hint("rebalance", "date_key").write.mode("append").partitionBy("date_key").parquet(path))
@@ -102,11 +104,11 @@ def daily_batch(gold: DataFrame, updated_at: dt.datetime | None = None) -> DataF
     return last.select(*DAILY_KEY, *MEASURES, "updated_run", _instant(updated_at).alias("updated_at"))
 
 
-def upsert_daily(spark: SparkSession, batch: DataFrame, path: str) -> None:
-    """Upsert: replace every stored row of the batch keys; rewrite only touched months."""
+def upsert_daily(spark: SparkSession, batch: DataFrame, path: str, base: DataFrame | None = None) -> None:
+    """Upsert: replace every stored row of the batch keys; write only touched months, also those of ``base``."""
     shared_dir(spark)
     batch = batch.withColumn("month", _month(F.col("date"))).checkpoint(eager=True)
-    stored = _read_or_empty(spark, path, DAILY_STORED).where(among("month", values_of(batch, "month")))
+    stored = _daily(spark, path, base).where(among("month", values_of(batch, "month")))
     merged = upsert(stored, batch, ["month", *DAILY_KEY])
     merged = merged.select(*DAILY_STORED.fieldNames()).checkpoint(eager=True)
     (merged.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -121,18 +123,37 @@ def _instant(value: dt.datetime | None):
     return F.current_timestamp() if value is None else F.lit(value).cast("timestamp")
 
 
-def purge_hourly(spark: SparkSession, path: str, predicate) -> None:
-    """Delete rows matching ``predicate`` (a NULL predicate keeps the row).
+def rewrite(spark: SparkSession, rows: DataFrame, path: str, schema: StructType, part: str, touched: list) -> None:
+    """Write ``rows`` in place of the partitions ``touched``; those without rows are overwritten with none."""
+    rows = rows.select(*schema.fieldNames()).checkpoint(eager=True)
+    (rows.hint("rebalance", part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(part).parquet(path))
+    kept = set(values_of(rows, part))
+    empty_partitions(spark, path, part, [v for v in touched if v not in kept], schema)
+
+
+def replace_keys(spark: SparkSession, rows: DataFrame, lost: DataFrame, key: list[str], path: str, schema: StructType,
+                 part: str) -> None:
+    """Write ``rows`` in place of the stored rows whose key is in ``lost``; only partitions with such rows are touched."""
+    touched = values_of(lost, part)
+    stored = spark.read.schema(schema).parquet(path).where(among(part, touched))
+    kept = stored.join(lost.select(part, *key), [part, *key], "left_anti")
+    rewrite(spark, kept.unionByName(rows.select(*schema.fieldNames())), path, schema, part, touched)
 
-    Only partitions that hold a deleted row are rewritten; those left without
-    rows are overwritten with none.
+
+def purge_hourly(spark: SparkSession, path: str, predicate: Column, base: DataFrame | None = None) -> DataFrame:
+    """Delete rows matching ``predicate`` (a NULL predicate keeps the row); returns the table afterwards.
+
+    Only days that hold a deleted row are rewritten. With ``base``, those days of
+    it are written to the new table ``path``, and the others stay where they are.
     """
     shared_dir(spark)
-    stored = _read_or_empty(spark, path, HOURLY_STORED)
+    stored = _hourly(spark, path, base)
     doomed = F.coalesce(predicate, F.lit(False))
     days = values_of(stored.where(doomed), "date_key")
-    survivors = stored.where(among("date_key", days)).where(~doomed).checkpoint(eager=True)
-    (survivors.hint("rebalance", "date_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date_key").parquet(path))
-    kept = set(values_of(survivors, "date_key"))
-    empty_partitions(spark, path, "date_key", [d for d in days if d not in kept], HOURLY_STORED)
+    rewrite(spark, stored.where(among("date_key", days)).where(~doomed), path, HOURLY_STORED, "date_key", days)
+    if base is None:
+        return read_hourly(spark, path)
+    rewritten = F.coalesce(among("date_key", days), F.lit(False))
+    untouched = base.withColumn("date_key", F.to_date("timestamp")).where(~rewritten).drop("date_key")
+    return read_hourly(spark, path, untouched)
