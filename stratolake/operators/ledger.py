@@ -36,9 +36,11 @@ def run_summary(ledger: DataFrame) -> DataFrame:
                       F.col("_last.status").alias("last_status"), "loaded", "failures")
 
 
-def record_runs(runs: DataFrame, stage: str, rows_out: DataFrame | None = None) -> DataFrame:
-    """Ledger entries recording that ``runs`` completed ``stage`` successfully now."""
-    entries = runs.select(*RUN).distinct()
+def record_runs(runs: DataFrame, stage: str, rows_out: DataFrame | None = None, status: str = "success",
+                message: str | None = None) -> DataFrame:
+    """Ledger entries recording how ``runs`` ended ``stage`` now; ``message`` names a column of theirs."""
+    text = F.lit(None).cast("string") if message is None else F.col(message)
+    entries = runs.select(*RUN, text.alias("message")).distinct()
     if rows_out is not None:
         entries = entries.join(rows_out, RUN, "left")
     else:
@@ -46,6 +48,6 @@ def record_runs(runs: DataFrame, stage: str, rows_out: DataFrame | None = None)
     now = F.current_timestamp()
     key = F.xxhash64(F.col("location_id"), F.col("run_date"), F.lit(stage), now)
     return entries.select(key.alias("ledger_id"), *RUN, F.lit(stage).alias("stage"),
-                          F.lit("success").alias("status"), F.col("rows_out").cast("long"),
+                          F.lit(status).alias("status"), F.col("rows_out").cast("long"),
                           now.alias("started_at"), now.alias("finished_at"),
-                          F.lit(None).cast("string").alias("message"))
+                          "message")
