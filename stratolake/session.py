@@ -7,10 +7,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Layers and tables hold a file or more for each day, so writing them takes time by files, not
+# by bytes: let small shuffles keep all cores busy. Large ones have the advisory size anyway.
+SMALLEST_TASK = "64k"
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": SMALLEST_TASK,
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -43,6 +48,7 @@ def prepare(spark: SparkSession) -> None:
     in UTC; keyed writes replace only the partitions they touch. Of a field
     repeated in a JSON document the last one counts.
     """
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", SMALLEST_TASK)
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
