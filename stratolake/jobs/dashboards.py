@@ -317,20 +317,26 @@ FULL OUTER JOIN (SELECT location_id, CAST("timestamp" AS DATE) AS date,
 
 
 def hourly_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
-    """Per location and calendar day of the hourly table, the distinct hours stored
-    and the hours missing out of 24; only days with a gap. Missed runs show up here."""
+    """Per location and calendar day from its first to its last reading, the distinct hours
+    stored and the hours missing out of 24; only days with a gap, also those without any reading."""
     hourly = _hourly(spark, root).where(F.col("timestamp").isNotNull())
     per_day = hourly.groupBy("location_id", F.to_date("timestamp").alias("date")).agg(
         F.count_distinct(F.hour("timestamp")).alias("hours_present"))
-    gaps = per_day.withColumn("hours_missing", (F.lit(24) - F.col("hours_present")).cast("long"))
-    return gaps.where(F.col("hours_missing") > 0).select(
-        "location_id", "date", F.col("hours_present").cast("long").alias("hours_present"), "hours_missing")
+    days = per_day.groupBy("location_id").agg(F.explode(F.sequence(F.min("date"), F.max("date"))).alias("date"))
+    present = F.coalesce("hours_present", F.lit(0))
+    return days.join(per_day, ["location_id", "date"], "left").where(present < 24).select(
+        "location_id", "date", present.alias("hours_present"), (24 - present).alias("hours_missing"))
 
 
 HOURLY_COVERAGE_GAPS_SQL = """
-SELECT location_id, CAST("timestamp" AS DATE) AS date, count(DISTINCT hour("timestamp")) AS hours_present,
-       24 - count(DISTINCT hour("timestamp")) AS hours_missing
-FROM weather_hourly WHERE "timestamp" IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT hour("timestamp")) < 24
+WITH per_day AS (
+  SELECT location_id, CAST("timestamp" AS DATE) AS date, count(DISTINCT hour("timestamp")) AS hours
+  FROM weather_hourly WHERE "timestamp" IS NOT NULL GROUP BY 1, 2),
+days AS (
+  SELECT location_id, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date
+  FROM per_day GROUP BY location_id)
+SELECT location_id, date, coalesce(hours, 0) AS hours_present, 24 - coalesce(hours, 0) AS hours_missing
+FROM days LEFT JOIN per_day USING (location_id, date) WHERE coalesce(hours, 0) < 24
 """
 
 
