@@ -9,7 +9,6 @@ from stratolake.functions.objectkeys import run_date_from_key
 from stratolake.operators import gate as gate_ops
 from stratolake.operators.keyed import first_per_key
 from stratolake.operators.payload import scanned, with_shape, flatten
-from stratolake.operators.rollup import daily_summary
 from stratolake.plans import ingest
 from stratolake.plans.lake import Lake, read_quarantine
 from stratolake.plans.tables import (
@@ -17,8 +16,8 @@ from stratolake.plans.tables import (
 )
 from stratolake.schemas import MEASURES
 from stratolake.session import fresh_dir, prepare
-from stratolake.sources.bronze import latest_per_run, read_bronze
-from stratolake.sources.tables import read_table
+from stratolake.sources.bronze import landed, latest_per_run, read_bronze
+from stratolake.sources.tables import on_all_cores, read_table
 
 RUN = ["location_id", "run_date"]
 
@@ -38,8 +37,22 @@ def accepted_readings(spark: SparkSession, root: str) -> DataFrame:
     return gate_ops.readings(gate_ops.gate(bronze_runs(spark, root)))
 
 
+def landed_summaries(docs: DataFrame) -> DataFrame:
+    """Daily summaries of every accepted run of landing records.
+
+    Each document is summarised before a run's landed one is picked, so that
+    shuffle moves a few small structs and no bodies. If the landed document
+    was rejected, the run has no rows, whatever its earlier ones held.
+    """
+    docs = landed(docs).select(*RUN, "fetched_at", "doc_id", "payload")
+    docs = gate_ops.summarised(gate_ops.gate(on_all_cores(docs)))
+    runs = docs.groupBy(*RUN).agg(F.max_by("days", F.struct("fetched_at", "doc_id")).alias("days"))
+    return runs.select(*RUN, F.inline("days"))
+
+
 def gold_rows(spark: SparkSession, root: str) -> DataFrame:
-    return daily_summary(accepted_readings(spark, root))
+    """Daily summaries of every accepted run, computed without writing."""
+    return landed_summaries(_docs(spark, root))
 
 
 def bronze_land(spark: SparkSession, root: str) -> DataFrame:

@@ -60,6 +60,27 @@ def readings(gated: DataFrame, keep: tuple[str, ...] = ("location_id", "run_date
     )
 
 
+def summarised(gated: DataFrame) -> DataFrame:
+    """Add ``days``: the daily summaries of an accepted document as an array of structs, null if it was rejected.
+
+    They are computed within the row, so that a document can be summarised where it is read.
+    """
+    hours = F.arrays_zip(F.transform("_p_times", lambda t: F.to_date(t.try_cast("timestamp_ntz"))).alias("date"),
+                         F.col("_p_temps").alias("temperature"), F.col("_p_hums").alias("humidity"))
+    # Sealed, so that the hours are not made anew for each day.
+    held = seal(gated.withColumn("_hours", F.when(F.col("accepted"), hours)))
+    by_day = F.transform(F.array_distinct("_hours.date"), lambda day: F.filter("_hours", lambda h: h["date"] == day))
+    held = seal(held.withColumn("_hours", by_day))
+
+    def mean(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda total, x: total + x) / F.size(values)
+
+    return held.withColumn("days", F.transform("_hours", lambda own: F.struct(
+        own[0]["date"].alias("date"), mean(own["temperature"]).alias("avg_temperature"),
+        F.array_min(own["temperature"]).alias("min_temperature"), F.array_max(own["temperature"]).alias("max_temperature"),
+        mean(own["humidity"]).alias("avg_humidity")))).drop("_hours")
+
+
 def quarantined(gated: DataFrame) -> DataFrame:
     """Rejected runs with their landed document and the first rule they fail."""
     return gated.where(~F.col("accepted")).select("location_id", "run_date", "doc_id", "reason")

@@ -4,6 +4,7 @@ dates (oldest first) equals loading everything at once."""
 import datetime as dt
 import json
 
+from stratolake.jobs.lake import landed_summaries
 from stratolake.jobs.maintenance import purge_predicate
 from stratolake.plans.ingest import build_gold, build_silver, daily_ingest, land
 from stratolake.plans.lake import Lake, read_gold, read_quarantine, read_silver
@@ -91,3 +92,24 @@ def test_purge_of_a_table_made_elsewhere_leaves_no_bad_row(spark, scratch):
     table.write.partitionBy("date_key").parquet(f"{scratch}/hourly")
     purge_hourly(spark, f"{scratch}/hourly", purge_predicate())
     assert [tuple(r)[:3] for r in read_hourly(spark, f"{scratch}/hourly").collect()] == [rows[0][:3]]
+
+
+def test_summaries_come_from_the_landed_document_only(spark):
+    # Made up: the rerun of one run is rejected, a record is delivered twice, and one hour comes twice.
+    rejected = (7, 1, D(2024, 1, 6), "k", T(2024, 1, 6, 9), 200, _doc(6, [1.0], [None]))
+    twice = (8, 3, D(2024, 1, 9), "k", T(2024, 1, 9), 200, json.dumps({"hourly": {
+        "time": ["2024-01-10T00:00", "2024-01-09T01:00", "2024-01-10T00:00"],
+        "temperature_2m": [1, 5, 2.0], "relativehumidity_2m": [10, 0, 20]}}))
+    docs = spark.createDataFrame([*DOCS, DOCS[2], rejected, twice, (9, 3, D(2024, 1, 10), "k", T(2024, 1, 9), 200, None)], SCHEMA)
+    got = {(r["location_id"], r["run_date"], r["date"]): tuple(r)[3:] for r in landed_summaries(docs).collect()}
+    assert got == {
+        (1, D(2024, 1, 7), D(2024, 1, 7)): (5.5, 5.0, 6.0, 55.0), (1, D(2024, 1, 7), D(2024, 1, 8)): (7.5, 7.0, 8.0, 75.0),
+        (1, D(2024, 1, 8), D(2024, 1, 8)): (11.5, 11.0, 12.0, 11.5), (2, D(2024, 1, 8), D(2024, 1, 8)): (30.5, 30.0, 31.0, 30.5),
+        (3, D(2024, 1, 9), D(2024, 1, 9)): (5.0, 5.0, 5.0, 0.0), (3, D(2024, 1, 9), D(2024, 1, 10)): (1.5, 1.0, 2.0, 15.0)}
+    assert landed_summaries(docs.limit(0)).count() == 0
+
+
+def test_no_document_is_shuffled_where_the_scan_has_tasks_enough(spark, scratch):
+    spark.createDataFrame(DOCS * 8, SCHEMA).repartition(8).write.parquet(scratch + "/docs")
+    plan = landed_summaries(spark.read.parquet(scratch + "/docs"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "partial_max_by(days" in plan
