@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -23,6 +24,7 @@ from stratolake.sources.tables import read_table
 GRAM = 4
 BLANK = 32
 SLOT_BITS = 20
+WORD_BITS = 64
 HASHES = (0x9E3779B1, 0x85EBCA77)
 UNKNOWN = "und"
 
@@ -32,16 +34,20 @@ LETTER = np.where((WORD_BYTE == 0) | ((WORD_BYTE >= 48) & (WORD_BYTE < 58)), BLA
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """``slots[i]`` has bit l set if an n-gram of ``languages[l]`` falls on slot i."""
+    """``slots[l // 64, i]`` has bit l % 64 set if an n-gram of ``languages[l]`` falls on slot i.
+
+    Up to 64 languages share one row of words as narrow as they allow.
+    """
 
     languages: list[str]
     slots: np.ndarray
 
     def false_positives(self) -> np.ndarray:
         """For each language, the share of foreign n-grams that its filter lets through."""
-        filled = [np.count_nonzero(self.slots >> self.slots.dtype.type(i) & self.slots.dtype.type(1))
+        one = self.slots.dtype.type(1)
+        filled = [np.count_nonzero(self.slots[i // WORD_BITS] >> self.slots.dtype.type(i % WORD_BITS) & one)
                   for i in range(len(self.languages))]
-        return (np.array(filled, float) / len(self.slots)) ** len(HASHES)
+        return (np.array(filled, float) / self.slots.shape[1]) ** len(HASHES)
 
 
 def _places(codes: np.ndarray) -> list[np.ndarray]:
@@ -80,13 +86,13 @@ def learn_filters(labelled: DataFrame, max_rows: int = 10_000, max_grams: int =
     """Learn from the columns doc_id, text and lang; rows without text or lang are left out.
 
     About ``max_rows`` documents of each language are read (a sample by hash of
-    doc_id), and its ``max_grams`` most frequent n-grams are kept. There is room
-    for the 64 languages with the most documents.
+    doc_id), and its ``max_grams`` most frequent n-grams are kept. Every label is
+    learned; the filters take 8 MB for each 64 of them.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-    rows = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(64).collect()
+    rows = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     if not rows:
-        return LanguageFilters([], np.zeros(1 << SLOT_BITS, np.uint8))
+        return LanguageFilters([], np.zeros((1, 1 << SLOT_BITS), np.uint8))
     languages = [r["lang"] for r in rows]
     shares = F.create_map(*[F.lit(x) for r in rows for x in (r["lang"], min(1.0, max_rows / r["count"]))])
     luck = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
@@ -95,11 +101,11 @@ def learn_filters(labelled: DataFrame, max_rows: int = 10_000, max_grams: int =
     counts = texts.mapInArrow(_count_grams, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "code"))
     frequent = counts.withColumn("_place", place).where(F.col("_place") <= max_grams).select("lang", "code").toArrow()
-    slots = np.zeros(1 << SLOT_BITS, np.min_scalar_type((1 << len(languages)) - 1))
-    names, codes = np.array(frequent["lang"].to_pylist(), object), frequent["code"].to_numpy().astype(np.uint32)
-    for i, lang in enumerate(languages):
-        for places in _places(codes[names == lang]):
-            slots[places] |= slots.dtype.type(1 << i)
+    kind = np.min_scalar_type((1 << min(len(languages), WORD_BITS)) - 1)
+    slots = np.zeros((-(-len(languages) // WORD_BITS), 1 << SLOT_BITS), kind)
+    own = pc.index_in(frequent["lang"], pa.array(languages, frequent["lang"].type)).to_numpy()
+    for places in _places(frequent["code"].to_numpy().astype(np.uint32)):
+        np.bitwise_or.at(slots, (own // WORD_BITS, places), kind.type(1) << (own % WORD_BITS).astype(kind))
     return LanguageFilters(languages, slots)
 
 
@@ -110,11 +116,12 @@ def shares_in(filters: LanguageFilters, held: np.ndarray, starts: np.ndarray) ->
     one = filters.slots.dtype.type(1)
     for codes, counted, begin, end in gram_blocks(held, starts):
         first, second = _places(codes)
-        masks = filters.slots[first] & filters.slots[second]
-        masks[~counted] = 0
         grams += per_text(counted, begin, end)
-        for i in range(len(filters.languages)):
-            hits[:, i] += per_text(masks >> filters.slots.dtype.type(i) & one, begin, end)
+        for word, slots in enumerate(filters.slots):
+            masks = slots[first] & slots[second]
+            masks[~counted] = 0
+            for i in range(word * WORD_BITS, min(len(filters.languages), (word + 1) * WORD_BITS)):
+                hits[:, i] += per_text(masks >> slots.dtype.type(i % WORD_BITS) & one, begin, end)
     false = filters.false_positives()
     found = hits / np.maximum(grams, 1)[:, None]
     return np.clip((found - false) / (1 - false), 0, 1)
