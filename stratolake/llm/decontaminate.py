@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratolake.llm.documents import text_key
@@ -27,6 +27,13 @@ COVERED = 0.6
 FILTER_BITS = 22
 PROBES = (0, 14, 28, 42)
 
+# ASCII punctuation is told apart when words are hashed. The ranges spare most characters the dearer look-up of their class.
+NO_WORD = r"[\x{80}-\x{10FFFF}&&[^\p{L}\p{M}\p{N}]]+"
+# Scripts that put no blanks between words: each character counts as a word.
+UNSPACED = r"([\x{E00}-\x{10FFFF}&&[" + "".join(rf"\p{{Is{script}}}" for script in (
+    "Han", "Hiragana", "Katakana", "Bopomofo", "Yi", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan", "Javanese", "Balinese",
+    "Tai_Le", "New_Tai_Lue", "Tai_Tham", "Tai_Viet")) + "]])"
+
 
 def seeds(words: np.ndarray) -> np.ndarray:
     """A hash of the run of five words at each word that begins one."""
@@ -88,9 +95,16 @@ def _words(batches: Iterator[pa.RecordBatch], slots: np.ndarray | None) -> Itera
             [*batch.schema.names[1:], "words", "seeds"])
 
 
+def _spaced() -> Column:
+    """The column text in lower case, with blanks around all words if it isn't plain ASCII."""
+    text = F.lower(F.coalesce("text", F.lit("")))
+    parted = F.regexp_replace(F.regexp_replace(text, NO_WORD, " "), UNSPACED, " $1 ")
+    return F.when(F.length(text) == F.octet_length(text), text).otherwise(parted)
+
+
 def _hashed(texts: DataFrame, keep: dict[str, str], slots: np.ndarray | None = None) -> DataFrame:
     """Texts in lower case as word hashes, each ending in a byte that is no part of a word."""
-    held = texts.select(F.concat(F.lower(F.coalesce("text", F.lit(""))), F.lit("\n")).alias("_text"), *keep)
+    held = texts.select(F.concat(_spaced(), F.lit("\n")).alias("_text"), *keep)
     kinds = ", ".join(f"{name} {kind}" for name, kind in keep.items())
     return held.mapInArrow(lambda b: _words(b, slots), f"{kinds}, words binary, seeds array<long>")
 
@@ -120,7 +134,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED
     """(doc_id, text_key, item_id, covered) for each document and item of which it holds at least ``covered``.
 
     Needs doc_id and text of documents, item_id and text of the benchmark. Case
-    and punctuation do not count. Items and texts under five words, null and
+    and punctuation do not count, and in scripts without blanks between words
+    each character is a word. Items and texts under five words, null and
     empty ones among them, give no rows; repeated rows give one row each pair.
     """
     shared_dir(docs.sparkSession)
