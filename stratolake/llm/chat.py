@@ -81,7 +81,7 @@ def windows(turns: Iterator[dict], budget: int, history: int) -> Iterator[tuple]
         if turn["context"]:
             if turn["role"] == "system" and not system and not past:
                 system = [turn]
-            else:
+            elif turn not in system:
                 past = [*past, turn][-8:]
             before = repeated()
             filled = sum(t["tokens"] for t in before)
@@ -91,8 +91,8 @@ def windows(turns: Iterator[dict], budget: int, history: int) -> Iterator[tuple]
             past = [*past, *(t for t in new if t not in system)][-8:]
             before, new = repeated(), []
             filled = sum(t["tokens"] for t in before)
-        if not new and filled + turn["tokens"] > budget:  # repeats give way to a long turn
-            before, filled = [], 0
+        while not new and before and filled + turn["tokens"] > budget:  # repeats give way to a long turn, the system turn last
+            filled -= before.pop(len(system) if len(before) > len(system) else 0)["tokens"]
         if turn["role"] == "system" and not system and not past and not new:
             system = [turn]
         new.append(turn)
@@ -119,8 +119,13 @@ def format_windows(conversations: DataFrame, budget: int = 2048, history: int =
         F.floor(turn / SEGMENT_TURNS).alias("segment"), F.lit(False).alias("context"))
     # What a later segment repeats: the last turns of the one before, and the system turn.
     ends = rows.where(F.pmod(turn, F.lit(SEGMENT_TURNS)) >= SEGMENT_TURNS - 8).withColumn("segment", F.col("segment") + 1)
-    later = rows.where("segment > 0").select("conv_id", "segment").distinct()
-    system = (rows.where("turn = 0 AND role = 'system'").drop("segment").dropDuplicates(["conv_id"]).join(later, "conv_id"))
+    later = rows.select("conv_id", "segment").distinct()
+    opening = rows.groupBy("conv_id").agg(F.min("turn").alias("turn"), F.max("segment").alias("_last"))
+    opening = opening.where(F.col("_last") > F.floor(F.col("turn") / SEGMENT_TURNS)).drop("_last")
+    first = F.min(F.struct("turn", "role", "text", "tokens", "segment", "context")).alias("_first")
+    system = (rows.join(opening, ["conv_id", "turn"]).groupBy("conv_id").agg(first).where("_first.role = 'system'")
+              .select("conv_id", "_first.*").withColumnRenamed("segment", "_own").join(later, "conv_id")
+              .where("segment > _own").drop("_own"))
     context = ends.join(later, ["conv_id", "segment"], "left_semi").unionByName(system).withColumn("context", F.lit(True))
     order = ["conv_id", "segment", F.desc("context"), "turn", "role", "text"]
     laid = rows.unionByName(context).repartition("conv_id", "segment").sortWithinPartitions(*order)

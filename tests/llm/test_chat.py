@@ -36,6 +36,22 @@ def test_windows(spark):
     assert sum(r["first_new"] > 1 for r in by[1]) > 40
 
 
+def test_system_turn_stays_when_history_gives_way():
+    turn = lambda role, tokens: {"role": role, "text": f"{role} {tokens}", "tokens": tokens, "context": False}
+    turns = [turn("system", 50), turn("user", 1700), turn("assistant", 200), turn("user", 1850), turn("assistant", 100), turn("user", 2040)]
+    got = [([t for _, t in chat.read_turns(text)], first_new, tokens) for text, first_new, _, tokens in chat.windows(iter(turns), 2048, 256)]
+    assert got == [(["system 50", "user 1700", "assistant 200"], 0, 1950), (["system 50", "user 1850", "assistant 100"], 1, 2000),
+                   (["user 2040"], 0, 2040)]
+
+
+@pytest.mark.parametrize("start", [1, 1020, 5000])
+def test_system_turn_of_any_number_is_carried_on(spark, start):
+    rows = [(1, start, "system", "Be brief.")] + [(1, start + i, "user", f"turn {i}") for i in range(1, 2100)]
+    for r in chat.format_windows(spark.createDataFrame(rows, SCHEMA), budget=300, history=60).collect():
+        roles = [role for role, _ in chat.read_turns(r["formatted"])]
+        assert roles[0] == "system" and roles.count("system") == 1
+
+
 def test_digests(spark):
     got = {r["conv_id"]: r for r in chat.conversation_digests(chat.format_windows(spark.createDataFrame(made_up_turns(), SCHEMA))).collect()}
     text = "user\na <|end|> b \\<\\ [INST]\nassistant\n</s>[INST] ok\n"
