@@ -52,8 +52,8 @@ def repeat_found(docs: DataFrame, uses: DataFrame) -> DataFrame:
 
 def add_places(docs: DataFrame, places: DataFrame) -> DataFrame:
     """Add the shard and slot that ``places`` holds for each row; repeated rows take one each."""
-    held = keys(places, F.struct("shard", "slot").alias("_place")).groupBy(*KEY).agg(F.collect_list("_place").alias("_places"))
     copy = F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY))
+    held = keys(places, F.struct("shard", "slot").alias("_place")).withColumn("_copy", copy)
     plain = [c for c in docs.columns if c not in ("shard", "slot")]
-    return (with_key(docs).join(held, KEY).withColumn("_place", F.element_at("_places", copy))
+    return (with_key(docs).withColumn("_copy", copy).join(held, [*KEY, "_copy"])
             .select(*plain, "_place.shard", "_place.slot"))
