@@ -49,14 +49,16 @@ def parse_documents(runs: DataFrame, payload: str = "payload") -> DataFrame:
     arrays, null when missing or not an array. ``_p_numbers``: the numeric arrays
     hold only numbers and nulls. ``_p_times``/``_p_temps``/``_p_hums``: the arrays.
     """
-    # Within brackets, text after the object makes a second element or no JSON at all.
-    whole = F.concat(F.lit("["), F.regexp_replace(payload, _BARE_NAN, "null"), F.lit("]"))
+    # The parser stops where the outer bracket closes. A mark of the payload follows it as the second
+    # element, so any text after the object leaves no mark, or something else, in that place.
+    mark = F.xxhash64(payload)
+    whole = F.concat(F.lit("["), F.regexp_replace(payload, _BARE_NAN, "null"), F.lit(","), mark.cast("string"), F.lit("]"))
     df = seal(runs.withColumn("_p_doc", F.try_parse_json(whole)))
 
     def part(path: str, kind: str = "variant") -> Column:
         return F.try_variant_get("_p_doc", path, kind)
 
-    is_object = F.col("_p_doc").isNotNull() & F.col(payload).rlike(r"^\s*\{") & part("$[1]").isNull()
+    is_object = F.col("_p_doc").isNotNull() & F.col(payload).rlike(r"^\s*\{") & part("$[1]", "bigint").eqNullSafe(mark)
     df = df.withColumn("_p_object", F.coalesce(is_object, F.lit(False)))
     fields = {"time": "time", "temp": "temperature_2m", "hum": "relativehumidity_2m"}
     for name, field in fields.items():

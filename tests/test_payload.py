@@ -50,6 +50,10 @@ CASES = [
     ("trailing_text", doc() + " x", "not_json", "shape"),
     ("two_objects", doc() + doc(), "not_json", "shape"),
     ("two_objects_with_comma", doc() + "," + doc(), "not_json", "shape"),
+    ("closing_bracket", doc() + "]", "not_json", "shape"),
+    ("bracket_and_text", doc() + "] junk", "not_json", "shape"),
+    ("bracket_and_list", doc() + "] [", "not_json", "shape"),
+    ("list_closed_early", doc() + ", 1] [1", "not_json", "shape"),
     ("single_quotes", doc().replace('"', "'"), "not_json", "shape"),
     ("text_nan", doc(temperature_2m=[25.0, "NaN", 24.0, 26.0]), "bad_value", "shape"),
     ("text_infinity", doc(temperature_2m=[25.0, "Infinity", 24.0, 26.0]), "bad_value", "shape"),
