@@ -35,14 +35,29 @@ def outside(c: str, lo: float, hi: float) -> Column:
     return (F.col(c) < lo) | (F.col(c) > hi)
 
 
+# Rows, and rows that violate a rule; counts of parts of a table add up to those of the whole.
+COUNTS = ["row_count", "no_nulls", "temperature_range", "humidity_range"]
+
+
+def _counts() -> list[Column]:
+    return [F.count(F.lit(1)).alias("row_count"),
+            F.count_if(any_null("timestamp", "temperature", "humidity")).alias("no_nulls"),
+            F.count_if(outside("temperature", *TEMPERATURE_RANGE)).alias("temperature_range"),
+            F.count_if(outside("humidity", *HUMIDITY_RANGE)).alias("humidity_range")]
+
+
+def _with_not_empty(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("not_empty", F.when(F.col("row_count") == 0, 1).otherwise(0).cast("long"))
+
+
 def rule_counts(hourly: DataFrame) -> DataFrame:
     """One row: total rows and the violations of every rule, in one pass."""
-    return hourly.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_if(any_null("timestamp", "temperature", "humidity")).alias("no_nulls"),
-        F.count_if(outside("temperature", *TEMPERATURE_RANGE)).alias("temperature_range"),
-        F.count_if(outside("humidity", *HUMIDITY_RANGE)).alias("humidity_range"),
-    ).withColumn("not_empty", F.when(F.col("row_count") == 0, 1).otherwise(0).cast("long"))
+    return _with_not_empty(hourly.agg(*_counts()))
+
+
+def day_counts(hourly: DataFrame) -> DataFrame:
+    """The counts of each calendar date of the timestamp; rows without one have a null date."""
+    return hourly.groupBy(F.to_date("timestamp").alias("date")).agg(*_counts())
 
 
 def _status(counts: list[Column]) -> list[Column]:
@@ -57,7 +72,15 @@ def _status(counts: list[Column]) -> list[Column]:
 
 def quality_report(hourly: DataFrame) -> DataFrame:
     """Four rows, rule_order 1 to 4: rule, violations and status."""
-    counts = rule_counts(hourly)
+    return _report(rule_counts(hourly))
+
+
+def report_from_counts(counts: DataFrame) -> DataFrame:
+    """The same report from counts per day, without reading the table."""
+    return _report(_with_not_empty(counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in COUNTS])))
+
+
+def _report(counts: DataFrame) -> DataFrame:
     statuses = _status([F.col(r) for r in RULES])
     rows = F.array(*[
         F.struct(F.lit(i + 1).cast("int").alias("rule_order"), F.lit(r).alias("rule"),

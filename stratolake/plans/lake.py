@@ -14,10 +14,10 @@ the number of run dates, not the number of locations; adaptive execution
 splits a run date that outgrows the advisory partition size into several
 objects (the ``rebalance`` hint). A run is replaced as a unit: a write reads
 the stored rows of the run dates it touches, keeps those of runs it does not
-replace (other locations), adds its own rows and overwrites only those run_date
-partitions. A run that is replaced by no rows, such as one whose rerun was
-rejected, is gone from the layer afterwards. The merged rows are checkpointed to
-the shared folder first, because the write replaces the very partitions it read.
+replace (other locations), adds its own rows and stores those run dates anew.
+A run that is replaced by no rows, such as one whose rerun was rejected, is gone
+from the layer afterwards. Every write takes effect as a whole (``sources.versions``),
+so the partition folders above lie within the folder of the write they belong to.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from stratolake.schemas import GOLD, SILVER
 from stratolake.session import shared_dir
-from stratolake.sources.stored import among, empty_partitions, exists, values_of
+from stratolake.sources import versions
+from stratolake.sources.stored import among, values_of
 
 RUN = ["location_id", "run_date"]
 
@@ -63,6 +64,11 @@ class Lake:
     def hourly_table(self) -> str:
         return f"{self.root}/tables/weather_hourly"
 
+    @property
+    def hourly_checks(self) -> str:
+        """Rule counts of the hourly table per day."""
+        return f"{self.root}/tables/weather_hourly_checks"
+
     @property
     def daily_table(self) -> str:
         return f"{self.root}/tables/weather_daily"
@@ -72,48 +78,37 @@ class Lake:
         return f"{self.root}/tables/run_ledger"
 
 
-def _reader(spark: SparkSession, fmt: str, schema: StructType, options: dict):
-    reader = spark.read.schema(schema).format(fmt)
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    return reader
-
-
 def read_layer(spark: SparkSession, path: str, fmt: str, schema: StructType, **options) -> DataFrame | None:
     """Scan a layer with its declared schema; None when nothing was written yet."""
-    if not exists(spark, path):
-        return None
-    return _reader(spark, fmt, schema, options).load(path).select(*schema.fieldNames())
+    return versions.read(spark, path, schema, fmt, **options)
 
 
 def replace_runs(spark: SparkSession, rows: DataFrame, path: str, fmt: str, schema: StructType,
                  runs: DataFrame | None = None, order: list[str] | None = None, **options) -> None:
     """Write ``rows`` in place of all stored rows of ``runs`` (by default, of the runs that rows hold).
 
-    Other runs of the same run dates are carried over. ``rows`` are computed
-    once. ``order`` sorts the lines within each file.
+    Other runs of the same run dates are carried over. Readers see the layer as it
+    was until the write is complete. ``order`` sorts the lines within each file.
     """
     columns = schema.fieldNames()
     rows = rows.select(*columns, *[c for c in order or [] if c not in columns])
-    stored = read_layer(spark, path, fmt, schema, **options)
-    emptied = []
-    if stored is not None:
+    version = versions.current(spark, path)
+    dates = []
+    if version.batches:
         shared_dir(spark)
-        rows = rows.checkpoint(eager=True)
-        replaced = (rows if runs is None else runs).select(*RUN).distinct()
+        if runs is None:
+            rows = rows.checkpoint(eager=True)
+        replaced = (rows if runs is None else runs).select(*RUN).distinct().checkpoint(eager=True)
         dates = values_of(replaced, "run_date")
+        stored = versions.read(spark, path, schema, fmt, version.number or None, **options)
         carried = stored.where(among("run_date", dates)).join(replaced, RUN, "left_anti")
-        rows = carried.unionByName(rows, allowMissingColumns=True).checkpoint(eager=True)
-        left = set(values_of(rows, "run_date"))
-        emptied = [d for d in dates if d not in left]
+        rows = carried.unionByName(rows, allowMissingColumns=True)
     # One object per run date; adaptive execution splits a run date that
     # outgrows the advisory partition size into several objects.
     rows = rows.hint("rebalance", "run_date")
     if order:
         rows = rows.sortWithinPartitions("run_date", *order)
-    (rows.select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date").format(fmt).options(**options).save(path))
-    empty_partitions(spark, path, "run_date", emptied, schema, fmt, **options)
+    versions.commit(rows.select(*columns), path, "run_date", dates, fmt, read_at=version, **options)
 
 
 def write_silver(readings: DataFrame, lake: Lake, runs: DataFrame | None = None) -> None:
@@ -137,18 +132,18 @@ def read_quarantine(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def write_gold(gold: DataFrame, lake: Lake, runs: DataFrame | None = None) -> None:
     """Gold as CSV with a header."""
-    replace_runs(gold.sparkSession, gold, lake.gold, "csv", _GOLD_FILE, runs, header="true")
+    replace_runs(gold.sparkSession, gold, lake.gold, "csv", GOLD_FILE, runs, header="true")
 
 
 def read_gold(spark: SparkSession, lake: Lake) -> DataFrame:
-    df = read_layer(spark, lake.gold, "csv", _GOLD_FILE, header="true")
+    df = read_layer(spark, lake.gold, "csv", GOLD_FILE, header="true")
     if df is None:
         return spark.createDataFrame([], GOLD)
     return df.select(*GOLD.fieldNames())
 
 
 # Gold files hold the partition column last, as Spark lays out partitioned CSV.
-_GOLD_FILE = StructType([f for f in GOLD.fields if f.name != "run_date"] + [GOLD["run_date"]])
+GOLD_FILE = StructType([f for f in GOLD.fields if f.name != "run_date"] + [GOLD["run_date"]])
 
 
 # The CSV form of silver: header, no index, hours written with a space.

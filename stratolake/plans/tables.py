@@ -7,24 +7,26 @@
 * ``weather_daily`` is keyed by (location_id, date) and keeps the last value
   written: loads are upserts that rewrite only the months they touch.
 
-Each load is one Spark write job; with the v1 file committer its files
-appear together when the job commits, or not at all if it fails. Rewrites
-cut their lineage with a reliable checkpoint first, because they replace the
-partitions they read.
+Every load, upsert and purge takes effect as a whole (``sources.versions``): after
+a crash at any point readers find the old rows or the new ones.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from stratolake.operators.keyed import new_rows, upsert
+from stratolake.operators.tables import latest_daily
 from stratolake.schemas import MEASURES, WEATHER_DAILY, WEATHER_HOURLY
 from stratolake.session import shared_dir
-from stratolake.sources.stored import among, empty_partitions, exists, values_of
+from stratolake.sources import versions
+from stratolake.sources.stored import among, values_of
 
 HOURLY_KEY = ["location_id", "timestamp"]
 DAILY_KEY = ["location_id", "date"]
@@ -33,30 +35,33 @@ HOURLY_STORED = StructType(WEATHER_HOURLY.fields + [StructField("date_key", Date
 DAILY_STORED = StructType(WEATHER_DAILY.fields + [StructField("month", IntegerType())])
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
+def _keyed(spark: SparkSession, path: str, schema: StructType, part: str, base: DataFrame | None) -> DataFrame:
+    """The rows stored at ``path``, and those of ``base`` that lie in partitions never replaced there."""
+    stored = versions.read(spark, path, schema)
+    if base is None:
+        return spark.createDataFrame([], schema) if stored is None else stored
+    base = base.where(versions.not_ended(versions.current(spark, path), part))
+    return base if stored is None else base.unionByName(stored)
 
 
-def _hourly(spark: SparkSession, path: str, base: DataFrame | None) -> DataFrame:
-    stored = _read_or_empty(spark, path, HOURLY_STORED)
-    return stored if base is None else base.withColumn("date_key", F.to_date("timestamp")).unionByName(stored)
+def stored_hourly(spark: SparkSession, path: str, base: DataFrame | None = None) -> DataFrame:
+    """Like ``read_hourly``, with the partition column ``date_key``."""
+    return _keyed(spark, path, HOURLY_STORED, "date_key", None if base is None else base.withColumn("date_key", F.to_date("timestamp")))
 
 
 def read_hourly(spark: SparkSession, path: str, base: DataFrame | None = None) -> DataFrame:
     """The table at ``path``; ``base`` holds earlier rows that are stored elsewhere and stay there."""
-    return _hourly(spark, path, base).select(*WEATHER_HOURLY.fieldNames())
+    return stored_hourly(spark, path, base).select(*WEATHER_HOURLY.fieldNames())
 
 
-def _daily(spark: SparkSession, path: str, base: DataFrame | None) -> DataFrame:
-    stored = _read_or_empty(spark, path, DAILY_STORED)
-    if base is None:
-        return stored
-    return base.withColumn("month", _month(F.col("date"))).where(~among("month", values_of(stored, "month"))).unionByName(stored)
+def stored_daily(spark: SparkSession, path: str, base: DataFrame | None = None) -> DataFrame:
+    """Like ``read_daily``, with the partition column ``month``."""
+    return _keyed(spark, path, DAILY_STORED, "month", None if base is None else base.withColumn("month", month_of(F.col("date"))))
 
 
 def read_daily(spark: SparkSession, path: str, base: DataFrame | None = None) -> DataFrame:
     """The table at ``path``; ``base`` holds the months that were never written there."""
-    return _daily(spark, path, base).select(*WEATHER_DAILY.fieldNames())
+    return stored_daily(spark, path, base).select(*WEATHER_DAILY.fieldNames())
 
 
 def _packed_order(run_date, pos):
@@ -84,13 +89,15 @@ def hourly_batch(readings: DataFrame, loaded_at: dt.datetime | None = None,
 
 def append_hourly(spark: SparkSession, batch: DataFrame, path: str, base: DataFrame | None = None) -> DataFrame:
     """Insert-if-absent: append batch rows whose key is not stored yet, neither in ``base``. Returns the rows added."""
-    shared_dir(spark)
-    batch = batch.withColumn("date_key", F.to_date("timestamp")).checkpoint(eager=True)
-    stored = _hourly(spark, path, base).where(among("date_key", values_of(batch, "date_key")))
-    added = new_rows(stored, batch, ["date_key", *HOURLY_KEY])
-    added = added.select(*HOURLY_STORED.fieldNames()).checkpoint(eager=True)
-    (added.hint("rebalance", "date_key").write.mode("append").partitionBy("date_key").parquet(path))
-    return added
+    batch = batch.withColumn("date_key", F.to_date("timestamp"))
+    version = versions.current(spark, path)
+    if version.batches or base is not None:
+        shared_dir(spark)
+        batch = batch.checkpoint(eager=True)
+        stored = stored_hourly(spark, path, base).where(among("date_key", values_of(batch, "date_key")))
+        batch = new_rows(stored, batch, ["date_key", *HOURLY_KEY])
+    batch = batch.select(*HOURLY_STORED.fieldNames()).hint("rebalance", "date_key")
+    return versions.added(spark, path, versions.commit(batch, path, "date_key", read_at=version), HOURLY_STORED)
 
 
 def daily_batch(gold: DataFrame, updated_at: dt.datetime | None = None) -> DataFrame:
@@ -104,18 +111,54 @@ def daily_batch(gold: DataFrame, updated_at: dt.datetime | None = None) -> DataF
     return last.select(*DAILY_KEY, *MEASURES, "updated_run", _instant(updated_at).alias("updated_at"))
 
 
-def upsert_daily(spark: SparkSession, batch: DataFrame, path: str, base: DataFrame | None = None) -> None:
-    """Upsert: replace every stored row of the batch keys; write only touched months, also those of ``base``."""
+def upsert_daily(spark: SparkSession, batch: DataFrame, path: str, base: DataFrame | None = None, feed: bool = False) -> None:
+    """Upsert: replace every stored row of the batch keys; write only touched months, also those of ``base``.
+
+    With ``feed``, what the load changed is stored with it (see ``read_daily_changes``).
+    """
     shared_dir(spark)
-    batch = batch.withColumn("month", _month(F.col("date"))).checkpoint(eager=True)
-    stored = _daily(spark, path, base).where(among("month", values_of(batch, "month")))
-    merged = upsert(stored, batch, ["month", *DAILY_KEY])
-    merged = merged.select(*DAILY_STORED.fieldNames()).checkpoint(eager=True)
-    (merged.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(path))
+    batch = batch.withColumn("month", month_of(F.col("date"))).checkpoint(eager=True)
+    months = values_of(batch, "month")
+    version = versions.current(spark, path)
+    stored = stored_daily(spark, path, base).where(among("month", months))
+    merged = upsert(stored, batch, ["month", *DAILY_KEY]).select(*DAILY_STORED.fieldNames()).hint("rebalance", "month")
+    versions.commit(merged, path, "month", months, read_at=version, feed=daily_changes(stored, batch) if feed else None)
+
+
+DAILY_CHANGES = StructType([
+    *[WEATHER_DAILY[c] for c in DAILY_KEY], StructField("change", StringType()), StructField("source_run", DateType()),
+    *[StructField(f"{side}_{m}", DoubleType()) for side in ("old", "new") for m in MEASURES]])
+
+# Measures closer than this are the same: means differ in their last bits with the order of summation.
+SAME_MEASURE = 1e-6
+
+
+def daily_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """What upserting ``batch`` changes: days that are new, and days whose measures differ from the stored ones.
 
+    Of a key stored more than once the row updated last counts. Null and NaN equal only themselves.
+    """
+    old = latest_daily(stored.join(batch.select(*DAILY_KEY), DAILY_KEY, "left_semi")).select(
+        *DAILY_KEY, F.lit(True).alias("known"), *[F.col(m).alias(f"old_{m}") for m in MEASURES])
+    new = batch.select(*DAILY_KEY, F.col("updated_run").alias("source_run"), *[F.col(m).alias(f"new_{m}") for m in MEASURES])
+    both = new.join(old, DAILY_KEY, "left")
+
+    def differs(m: str) -> Column:
+        before, after = F.col(f"old_{m}"), F.col(f"new_{m}")
+        close = F.coalesce(~F.isnan(before) & ~F.isnan(after) & (F.abs(before - after) <= SAME_MEASURE), F.lit(False))
+        return ~(before.eqNullSafe(after) | close)
+
+    changed = reduce(or_, [differs(m) for m in MEASURES])
+    change = F.when(F.col("known").isNull(), "insert").when(changed, "update")
+    return both.withColumn("change", change).where("change IS NOT NULL").select(*DAILY_CHANGES.fieldNames())
+
+
+def read_daily_changes(spark: SparkSession, path: str, after: int = 0) -> DataFrame:
+    """The changes that loads after version ``after`` of the table stored, with the ``version`` each belongs to."""
+    return versions.changes(spark, path, DAILY_CHANGES, after)
 
-def _month(d):
+
+def month_of(d: Column) -> Column:
     return (F.year(d) * 100 + F.month(d)).cast("int")
 
 
@@ -123,37 +166,28 @@ def _instant(value: dt.datetime | None):
     return F.current_timestamp() if value is None else F.lit(value).cast("timestamp")
 
 
-def rewrite(spark: SparkSession, rows: DataFrame, path: str, schema: StructType, part: str, touched: list) -> None:
-    """Write ``rows`` in place of the partitions ``touched``; those without rows are overwritten with none."""
-    rows = rows.select(*schema.fieldNames()).checkpoint(eager=True)
-    (rows.hint("rebalance", part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(part).parquet(path))
-    kept = set(values_of(rows, part))
-    empty_partitions(spark, path, part, [v for v in touched if v not in kept], schema)
-
-
 def replace_keys(spark: SparkSession, rows: DataFrame, lost: DataFrame, key: list[str], path: str, schema: StructType,
                  part: str) -> None:
     """Write ``rows`` in place of the stored rows whose key is in ``lost``; only partitions with such rows are touched."""
     touched = values_of(lost, part)
-    stored = spark.read.schema(schema).parquet(path).where(among(part, touched))
-    kept = stored.join(lost.select(part, *key), [part, *key], "left_anti")
-    rewrite(spark, kept.unionByName(rows.select(*schema.fieldNames())), path, schema, part, touched)
+    version = versions.current(spark, path)
+    stored = versions.read(spark, path, schema).where(among(part, touched))
+    kept = stored.join(lost.select(part, *key), [part, *key], "left_anti").select(*schema.fieldNames())
+    rows = kept.unionByName(rows.select(*schema.fieldNames())).hint("rebalance", part)
+    versions.commit(rows, path, part, touched, read_at=version)
 
 
 def purge_hourly(spark: SparkSession, path: str, predicate: Column, base: DataFrame | None = None) -> DataFrame:
     """Delete rows matching ``predicate`` (a NULL predicate keeps the row); returns the table afterwards.
 
-    Only days that hold a deleted row are rewritten. With ``base``, those days of
-    it are written to the new table ``path``, and the others stay where they are.
+    Only days that hold a deleted row are written anew. Those of ``base`` then lie in
+    the table at ``path``, and its others stay where they are.
     """
-    shared_dir(spark)
-    stored = _hourly(spark, path, base)
+    version = versions.current(spark, path)
+    stored = stored_hourly(spark, path, base)
     doomed = F.coalesce(predicate, F.lit(False))
     days = values_of(stored.where(doomed), "date_key")
-    rewrite(spark, stored.where(among("date_key", days)).where(~doomed), path, HOURLY_STORED, "date_key", days)
-    if base is None:
-        return read_hourly(spark, path)
-    rewritten = F.coalesce(among("date_key", days), F.lit(False))
-    untouched = base.withColumn("date_key", F.to_date("timestamp")).where(~rewritten).drop("date_key")
-    return read_hourly(spark, path, untouched)
+    if days:
+        kept = stored.where(among("date_key", days)).where(~doomed).select(*HOURLY_STORED.fieldNames())
+        versions.commit(kept.hint("rebalance", "date_key"), path, "date_key", days, read_at=version)
+    return read_hourly(spark, path, base)

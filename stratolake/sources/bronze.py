@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from stratolake.functions.objectkeys import bronze_object_key
+from stratolake.sources import versions
 
 RUN_KEY = ["location_id", "run_date"]
 
@@ -72,7 +73,6 @@ def write_bronze(runs: DataFrame, path: str) -> None:
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     """Scan the bronze layer with its declared schema; never inferred."""
-    df = (spark.read.schema(BRONZE)
-          .option("timestampFormat", TIMESTAMP_FORMAT)
-          .json(path))
+    df = versions.read(spark, path, BRONZE, "json", timestampFormat=TIMESTAMP_FORMAT)
+    df = spark.createDataFrame([], BRONZE) if df is None else df
     return df.select("location_id", "run_date", "doc_id", "fetched_at", "object_key", "payload")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -18,17 +17,11 @@ def values_of(rows: DataFrame, column: str) -> list:
     return [r[0] for r in rows.select(column).distinct().collect()]
 
 
-def among(column: str, values: list) -> Column:
-    """A partition filter on literal values, which prunes the scan; None stands for null."""
-    known = F.col(column).isin([v for v in values if v is not None])
-    return known | F.col(column).isNull() if None in values else known
-
+def among(column: str, values: list, kind: str | None = None) -> Column:
+    """A partition filter on literal values, which prunes the scan; None stands for null.
 
-def empty_partitions(spark: SparkSession, path: str, column: str, values: list, schema: StructType,
-                     fmt: str = "parquet", **options) -> None:
-    """Overwrite partitions with no rows: a dynamic overwrite leaves those alone that get none."""
-    nothing = spark.createDataFrame([], StructType([f for f in schema.fields if f.name != column])).coalesce(1)
-    for value in values:
-        folder = f"{path}/{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
-        if exists(spark, folder):
-            nothing.write.mode("overwrite").format(fmt).options(**options).save(folder)
+    Values given as text are compared as type ``kind``.
+    """
+    literals = [F.lit(v) if kind in (None, "string") else F.lit(v).cast(kind) for v in values if v is not None]
+    known = (F.col(column).cast("string") if kind == "string" else F.col(column)).isin(literals)
+    return known | F.col(column).isNull() if None in values else known
