@@ -18,7 +18,7 @@ from stratolake.plans.ingest import daily_ingest
 from stratolake.plans.lake import Lake
 from stratolake.plans.refresh import read_ledger, report_failures
 from stratolake.plans.tables import (
-    HOURLY_KEY, append_hourly, daily_batch, hourly_batch, purge_hourly, read_daily, read_daily_changes, read_hourly,
+    HOURLY_KEY, HOURLY_STORED, append_hourly, daily_batch, hourly_batch, purge_hourly, read_daily, read_daily_changes, read_hourly,
     upsert_daily,
 )
 from stratolake.schemas import MEASURES
@@ -99,7 +99,8 @@ def load_new_hours(spark: SparkSession, root: str, lake: Lake) -> DataFrame:
     gated = (gate_ops.gate(_unprocessed_runs(spark, root, "load", lake)).drop("payload")
              .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        added = append_hourly(spark, hourly_batch(gate_ops.readings(gated)), lake.hourly_table, read_table(spark, root, "weather_hourly"))
+        load = append_hourly(spark, hourly_batch(gate_ops.readings(gated)), lake.hourly_table, read_table(spark, root, "weather_hourly"))
+        added = versions.added(spark, lake.hourly_table, load, HOURLY_STORED)
         rows_out = added.groupBy(F.col("location_id"), F.col("loaded_run").alias("run_date")).agg(
             F.count(F.lit(1)).alias("rows_out"))
         versions.commit(record_runs(gated.where("accepted").select(*RUN), "load", rows_out), lake.ledger)

@@ -87,8 +87,11 @@ def hourly_batch(readings: DataFrame, loaded_at: dt.datetime | None = None,
                         _instant(loaded_at).alias("loaded_at"))
 
 
-def append_hourly(spark: SparkSession, batch: DataFrame, path: str, base: DataFrame | None = None) -> DataFrame:
-    """Insert-if-absent: append batch rows whose key is not stored yet, neither in ``base``. Returns the rows added."""
+def append_hourly(spark: SparkSession, batch: DataFrame, path: str, base: DataFrame | None = None) -> versions.Version:
+    """Insert-if-absent: append batch rows whose key is not stored yet, neither in ``base``.
+
+    ``versions.added`` reads the rows of the version returned.
+    """
     batch = batch.withColumn("date_key", F.to_date("timestamp"))
     version = versions.current(spark, path)
     if version.batches or base is not None:
@@ -97,7 +100,7 @@ def append_hourly(spark: SparkSession, batch: DataFrame, path: str, base: DataFr
         stored = stored_hourly(spark, path, base).where(among("date_key", values_of(batch, "date_key")))
         batch = new_rows(stored, batch, ["date_key", *HOURLY_KEY])
     batch = batch.select(*HOURLY_STORED.fieldNames()).hint("rebalance", "date_key")
-    return versions.added(spark, path, versions.commit(batch, path, "date_key", read_at=version), HOURLY_STORED)
+    return versions.commit(batch, path, "date_key", read_at=version)
 
 
 def daily_batch(gold: DataFrame, updated_at: dt.datetime | None = None) -> DataFrame:

@@ -38,6 +38,7 @@ def build_session(master: str = "local[*]", app: str = "stratolake",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    prepare(spark)
     return spark
 
 
@@ -48,6 +49,9 @@ def prepare(spark: SparkSession) -> None:
     in UTC; keyed writes replace only the partitions they touch. Of a field
     repeated in a JSON document the last one counts.
     """
+    # Folders are listed by as many tasks as run at once, not by a task for each day's folder.
+    listers = 2 * spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(listers))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", SMALLEST_TASK)
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
