@@ -15,6 +15,7 @@ infrequent one pass, its pairs are counted in vain and dropped by their exact co
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -27,7 +28,6 @@ from pyspark.sql.window import Window
 
 from stratolake.llm.textbytes import flat
 from stratolake.llm.wordkeys import KeyFilter, Words, chunks, joined, key_filter, spelled, stored
-from stratolake.session import shared_dir
 from stratolake.sources.tables import read_table
 
 NO_LANGUAGE = "und"
@@ -99,8 +99,7 @@ class PairCounter:
     def flush(self) -> Iterator[pa.RecordBatch]:
         left, right = (np.concatenate(side) for side in zip(*self.waiting)) if self.waiting else (np.zeros(0, np.uint64),) * 2
         self.waiting, self.size = [], 0
-        keys, at, n = np.unique(joined(left, right), return_index=True, return_counts=True)
-        yield _counts(keys, left[at], right[at], n)
+        yield _counts(*np.unique(joined(left, right), return_counts=True))
 
     def rest(self) -> Iterator[pa.RecordBatch]:
         yield from self.flush()
@@ -109,12 +108,11 @@ class PairCounter:
             row, column = divmod(number, RANKS // SIDE)
             left = self.symbols.ranked[row * SIDE + cells // SIDE]
             right = self.symbols.ranked[column * SIDE + cells % SIDE]
-            yield _counts(joined(left, right), left, right, tile[cells])
+            yield _counts(joined(left, right), tile[cells])
 
 
-def _counts(keys: np.ndarray, left: np.ndarray, right: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    columns = [pa.array(c.view(np.int64)) for c in (keys, left, right)]
-    return pa.RecordBatch.from_arrays([*columns, pa.array(n.astype(np.int64))], ["key", "left", "right", "n"])
+def _counts(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))], ["key", "n"])
 
 
 def _languages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -134,11 +132,35 @@ def _languages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lang, held, keys, begin, end, _ in _languages(batches):
-        found, at, n = np.unique(keys, return_index=True, return_counts=True)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(found.view(np.int64)), pa.array([lang] * len(found), pa.string()),
-             spelled(held, begin[at], end[at]).cast(pa.string()), pa.array(n.astype(np.int64))], ["key", "lang", "word", "n"])
+    """Counts words, and all words of each language under that language's name."""
+    held, size, totals = [], 0, Counter()
+    for lang, _, keys, _, _, _ in _languages(batches):
+        totals[lang] += len(keys)
+        held.append(keys)
+        size += len(keys)
+        if size >= PENDING:
+            yield _with_language(_counts(*np.unique(np.concatenate(held), return_counts=True)))
+            held, size = [], 0
+    if held:
+        yield _with_language(_counts(*np.unique(np.concatenate(held), return_counts=True)))
+    yield pa.RecordBatch.from_arrays([pa.nulls(len(totals), pa.int64()), pa.array(list(totals.values()), pa.int64()),
+                                      pa.array(list(totals), pa.string())], ["key", "n", "lang"])
+
+
+def _with_language(counts: pa.RecordBatch) -> pa.RecordBatch:
+    return counts.append_column("lang", pa.nulls(len(counts), pa.string()))
+
+
+def _levels(keys: np.ndarray, piece: np.ndarray, levels: list[Symbols]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(keys, frequent) of the phrases of each length that begin at each word."""
+    ok = levels[0].frequent.holds(keys)
+    beside = piece[1:] == piece[:-1]
+    yield keys, ok
+    for level in levels[1:]:
+        # Longer phrases at neighbouring places share words, hence their piece.
+        keys, ok = joined(keys[:-1], keys[1:]), ok[:-1] & ok[1:] & beside[:max(0, len(keys) - 1)]
+        ok &= level.frequent.holds(keys)
+        yield keys, ok
 
 
 def _pairs(levels: list[Symbols]):
@@ -146,18 +168,39 @@ def _pairs(levels: list[Symbols]):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PairCounter(levels[-1])
         for _, _, keys, _, _, piece in _languages(batches):
-            ok = levels[0].frequent.holds(keys)
-            beside = piece[1:] == piece[:-1]
-            for level in levels[1:]:
-                # Longer phrases at neighbouring places share words, hence their piece.
-                keys, ok = joined(keys[:-1], keys[1:]), ok[:-1] & ok[1:] & beside[:max(0, len(keys) - 1)]
-                ok &= level.frequent.holds(keys)
-            both = ok[:-1] & ok[1:] & beside[:max(0, len(keys) - 1)]
+            *_, (keys, ok) = _levels(keys, piece, levels)
+            both = ok[:-1] & ok[1:] & (piece[1:] == piece[:-1])[:max(0, len(keys) - 1)]
             yield from counter.add(keys[:-1][both], keys[1:][both])
         yield from counter.rest()
     return count
 
 
+PARTS = "key long, left long, right long, lang string, word string"
+
+
+def _parts(levels: list[Symbols]):
+    """Language and spelling of the frequent words, and the two halves of each frequent phrase, once for each task."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(0, np.uint64)
+        for lang, held, keys, begin, end, piece in _languages(batches):
+            fresh = [seen]
+            shorter = None
+            for keys, ok in _levels(keys, piece, levels):
+                found, at = np.unique(keys[ok], return_index=True)
+                new = ~np.isin(found, seen)
+                found, at = found[new], np.flatnonzero(ok)[at[new]]
+                fresh.append(found)
+                none = pa.nulls(len(found), pa.int64())
+                if shorter is None:
+                    rest = [none, none, pa.array([lang] * len(found), pa.string()), spelled(held, begin[at], end[at]).cast(pa.string())]
+                else:
+                    rest = [pa.array(shorter[at].view(np.int64)), pa.array(shorter[at + 1].view(np.int64)), *[none.cast(pa.string())] * 2]
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), *rest], [c.split()[0] for c in PARTS.split(", ")])
+                shorter = keys
+            seen = np.concatenate(fresh)
+    return find
+
+
 def phrase_counts(docs: DataFrame, least: int = 100) -> tuple[DataFrame, list[DataFrame]]:
     """(words of each language, [frequent words, frequent phrases of two words, ... of five]).
 
@@ -166,26 +209,29 @@ def phrase_counts(docs: DataFrame, least: int = 100) -> tuple[DataFrame, list[Da
     lang, phrase, last (its last word), n, and the counts of the phrases it begins with
     (``heads``) and ends with (``tails``), from one word to the whole.
     """
-    shared_dir(docs.sparkSession)
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.concat(F.coalesce("text", F.lit("")), F.lit("\n")).alias("text"))
-    words = stored(texts.mapInArrow(_count_words, "key long, lang string, word string, n long")
-                   .groupBy("key").agg(F.sum("n").alias("n"), F.min("lang").alias("lang"), F.min("word").alias("word")), "words")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    counts = F.array("n")
-    levels = [words.where(F.col("n") >= least).select("key", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "n",
-                                                      counts.alias("heads"), counts.alias("tails")).checkpoint()]
-    symbols = []
-    for _ in range(1, LONGEST):
+    words = stored(texts.mapInArrow(_count_words, "key long, n long, lang string").groupBy("key", "lang").agg(F.sum("n").alias("n"))
+                   .where((F.col("n") >= least) | F.col("lang").isNotNull()), "words")
+    totals = words.where("lang IS NOT NULL").select("lang", F.col("n").alias("total"))
+    counts = [words.where("lang IS NULL").select("key", "n")]
+    symbols = [rank_symbols(counts[0])]
+    for _ in range(2, LONGEST + 1):
+        found = texts.mapInArrow(_pairs(list(symbols)), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        counts.append(stored(found.where(F.col("n") >= least), "phrases"))
+        symbols.append(rank_symbols(counts[-1]))
+
+    parts = stored(texts.mapInArrow(_parts(symbols), PARTS).groupBy("key").agg(*[F.min(c).alias(c) for c in ("left", "right", "lang", "word")]),
+                   "parts")
+    one = F.array("n")
+    levels = [counts[0].join(parts, "key").select("key", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "n",
+                                                  one.alias("heads"), one.alias("tails"))]
+    for level in counts[1:]:
         shorter = levels[-1]
-        symbols.append(rank_symbols(shorter))
-        found = (texts.mapInArrow(_pairs(symbols), "key long, left long, right long, n long")
-                 .groupBy("key").agg(F.sum("n").alias("n"), F.min("left").alias("left"), F.min("right").alias("right"))
-                 .where(F.col("n") >= least))
         left = shorter.select(F.col("key").alias("left"), "lang", "phrase", "heads")
         right = shorter.select(F.col("key").alias("right"), "last", "tails")
-        levels.append(found.join(left, "left").join(right, "right").select(
+        levels.append(stored(level.join(parts.drop("lang", "word"), "key").join(left, "left").join(right, "right").select(
             "key", "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), "last", "n",
-            F.concat("heads", F.array("n")).alias("heads"), F.concat("tails", F.array("n")).alias("tails"), "left", "right").checkpoint())
+            F.concat("heads", one).alias("heads"), F.concat("tails", one).alias("tails"), "left", "right"), "level"))
     return totals, levels
 
 

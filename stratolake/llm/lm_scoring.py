@@ -230,10 +230,12 @@ def score_texts(docs: DataFrame, learn: Column, least_state: int = 100, least_ar
     needs = (texts.select("block", "text").mapInArrow(_needs(model.states, model.has_arc), "block int, key long")
              .repartition("key").dropDuplicates(["key", "block"]))
     held = model.tokens.unionByName(model.arcs.withColumn("kept", F.lit(None).cast("double")))
-    entries = needs.join(held, "key").withColumn("is_text", F.lit(False))
-    rows = entries.unionByName(texts.withColumn("is_text", F.lit(True)), allowMissingColumns=True)
-    return (rows.repartitionById(int(blocks), F.col("block")).sortWithinPartitions("block", "is_text")
-            .select("block", "is_text", "key", "n", "kept", "doc_id", "held_out", "text")
+    entries = stored(needs.join(held, "key").select("block", "key", "n", "kept"), "entries")
+    # One column for either kind of row keeps both narrow in the shuffle.
+    entries = entries.select("block", F.struct("key", "n", "kept").alias("entry"))
+    rows = entries.unionByName(texts.select("block", F.struct("doc_id", "held_out", "text").alias("doc")), allowMissingColumns=True)
+    return (rows.repartitionById(int(blocks), F.col("block")).sortWithinPartitions("block", F.col("doc").isNotNull())
+            .select("block", F.col("doc").isNotNull().alias("is_text"), "entry.*", "doc.*")
             .mapInArrow(_score(model.total, model.distinct), "doc_id long, held_out boolean, n_tokens long, n_known long, "
                                                              "train_tokens long, base_score double, score double"))
 

@@ -93,10 +93,16 @@ def spelled(held: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.Array:
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
-    """The rows written once to the shared folder and read back; smaller there than as a checkpoint."""
-    path = fresh_dir(rows.sparkSession, name)
+    """The rows written once to the shared folder and read back; smaller there than as a checkpoint.
+
+    The steps before them are done with then. Their shuffle files are deleted once the driver
+    collects its garbage, which it is asked to do here: otherwise they could outlast the job.
+    """
+    spark = rows.sparkSession
+    path = fresh_dir(spark, name)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 FILTER_BITS = 26
