@@ -42,6 +42,7 @@ CELLS = SIDE * SIDE
 MOST_TILES = 48  # tiles held by a task, 2 MB each
 BUSY = CELLS // 16  # pairs in a chunk of text that make a tile worth holding
 PENDING = 1 << 21  # pairs sorted at once
+SEVERAL = 3  # occurrences among those that make a pair worth describing beside its count
 
 _SLOT_BITS = 18
 
@@ -99,7 +100,8 @@ class PairCounter:
     def flush(self) -> Iterator[pa.RecordBatch]:
         left, right = (np.concatenate(side) for side in zip(*self.waiting)) if self.waiting else (np.zeros(0, np.uint64),) * 2
         self.waiting, self.size = [], 0
-        yield _counts(*np.unique(joined(left, right), return_counts=True))
+        keys, at, n = np.unique(joined(left, right), return_index=True, return_counts=True)
+        yield _counts(keys, left[at], right[at], n)
 
     def rest(self) -> Iterator[pa.RecordBatch]:
         yield from self.flush()
@@ -108,11 +110,14 @@ class PairCounter:
             row, column = divmod(number, RANKS // SIDE)
             left = self.symbols.ranked[row * SIDE + cells // SIDE]
             right = self.symbols.ranked[column * SIDE + cells % SIDE]
-            yield _counts(joined(left, right), tile[cells])
+            yield _counts(joined(left, right), left, right, tile[cells])
 
 
-def _counts(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))], ["key", "n"])
+def _counts(keys: np.ndarray, left: np.ndarray, right: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """Counts of pairs; only those seen ``SEVERAL`` times say what they consist of."""
+    rare = n < SEVERAL
+    halves = [pa.array(side.view(np.int64), mask=rare) for side in (left, right)]
+    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64)), *halves], ["key", "n", "left", "right"])
 
 
 def _languages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -131,24 +136,24 @@ def _languages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
                 yield lang, held, joined(np.full(len(keys), own), keys), begin, end, piece
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts words, and all words of each language under that language's name."""
-    held, size, totals = [], 0, Counter()
-    for lang, _, keys, _, _, _ in _languages(batches):
-        totals[lang] += len(keys)
-        held.append(keys)
-        size += len(keys)
-        if size >= PENDING:
-            yield _with_language(_counts(*np.unique(np.concatenate(held), return_counts=True)))
-            held, size = [], 0
-    if held:
-        yield _with_language(_counts(*np.unique(np.concatenate(held), return_counts=True)))
-    yield pa.RecordBatch.from_arrays([pa.nulls(len(totals), pa.int64()), pa.array(list(totals.values()), pa.int64()),
-                                      pa.array(list(totals), pa.string())], ["key", "n", "lang"])
+WORD_COUNTS = "key long, n long, total_of string, lang string, word string"
 
 
-def _with_language(counts: pa.RecordBatch) -> pa.RecordBatch:
-    return counts.append_column("lang", pa.nulls(len(counts), pa.string()))
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts words, spelling out those seen ``SEVERAL`` times, and in rows without a key all words of a language."""
+    totals = Counter()
+    names = [c.split()[0] for c in WORD_COUNTS.split(", ")]
+    for lang, held, keys, begin, end, _ in _languages(batches):
+        totals[lang] += len(keys)
+        found, at, n = np.unique(keys, return_index=True, return_counts=True)
+        rare = n < SEVERAL
+        words = spelled(held, begin[at[~rare]], end[at[~rare]]).cast(pa.string())
+        place = pa.array(np.cumsum(~rare) - 1, mask=rare)
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64)), pa.nulls(len(n), pa.string()),
+                                          pa.array([lang]).take(pa.array(np.zeros(len(n), np.int64), mask=rare)), words.take(place)], names)
+    none = pa.nulls(len(totals), pa.string())
+    yield pa.RecordBatch.from_arrays([none.cast(pa.int64()), pa.array(list(totals.values()), pa.int64()), pa.array(list(totals), pa.string()),
+                                      none, none], names)
 
 
 def _levels(keys: np.ndarray, piece: np.ndarray, levels: list[Symbols]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -178,18 +183,15 @@ def _pairs(levels: list[Symbols]):
 PARTS = "key long, left long, right long, lang string, word string"
 
 
-def _parts(levels: list[Symbols]):
-    """Language and spelling of the frequent words, and the two halves of each frequent phrase, once for each task."""
+def _parts(levels: list[Symbols], wanted: KeyFilter):
+    """What the wanted words and phrases consist of, once for each run of texts that holds them."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, np.uint64)
         for lang, held, keys, begin, end, piece in _languages(batches):
-            fresh = [seen]
             shorter = None
             for keys, ok in _levels(keys, piece, levels):
-                found, at = np.unique(keys[ok], return_index=True)
-                new = ~np.isin(found, seen)
-                found, at = found[new], np.flatnonzero(ok)[at[new]]
-                fresh.append(found)
+                places = np.flatnonzero(ok & wanted.holds(keys))
+                found, at = np.unique(keys[places], return_index=True)
+                at = places[at]
                 none = pa.nulls(len(found), pa.int64())
                 if shorter is None:
                     rest = [none, none, pa.array([lang] * len(found), pa.string()), spelled(held, begin[at], end[at]).cast(pa.string())]
@@ -197,10 +199,24 @@ def _parts(levels: list[Symbols]):
                     rest = [pa.array(shorter[at].view(np.int64)), pa.array(shorter[at + 1].view(np.int64)), *[none.cast(pa.string())] * 2]
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), *rest], [c.split()[0] for c in PARTS.split(", ")])
                 shorter = keys
-            seen = np.concatenate(fresh)
     return find
 
 
+def _completed(texts: DataFrame, counts: list[DataFrame], symbols: list[Symbols]) -> list[DataFrame]:
+    """The counts with the parts of words and phrases that no task saw ``SEVERAL`` times; those are looked up in the texts."""
+    unknown = reduce(DataFrame.unionByName, [c.where(F.col(c.columns[-1]).isNull()).select("key") for c in counts])
+    if unknown.isEmpty():
+        return counts
+    parts = stored(texts.mapInArrow(_parts(symbols, key_filter(unknown)), PARTS).groupBy("key")
+                   .agg(*[F.min(c).alias(c) for c in ("left", "right", "lang", "word")]), "parts")
+    out = []
+    for level in counts:
+        own = level.columns[2:]
+        found = parts.select("key", *[F.col(c).alias(f"found_{c}") for c in own])
+        out.append(level.join(found, "key", "left").select("key", "n", *[F.coalesce(c, f"found_{c}").alias(c) for c in own]))
+    return out
+
+
 def phrase_counts(docs: DataFrame, least: int = 100) -> tuple[DataFrame, list[DataFrame]]:
     """(words of each language, [frequent words, frequent phrases of two words, ... of five]).
 
@@ -210,26 +226,26 @@ def phrase_counts(docs: DataFrame, least: int = 100) -> tuple[DataFrame, list[Da
     (``heads``) and ends with (``tails``), from one word to the whole.
     """
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.concat(F.coalesce("text", F.lit("")), F.lit("\n")).alias("text"))
-    words = stored(texts.mapInArrow(_count_words, "key long, n long, lang string").groupBy("key", "lang").agg(F.sum("n").alias("n"))
-                   .where((F.col("n") >= least) | F.col("lang").isNotNull()), "words")
-    totals = words.where("lang IS NOT NULL").select("lang", F.col("n").alias("total"))
-    counts = [words.where("lang IS NULL").select("key", "n")]
+    words = stored(texts.mapInArrow(_count_words, WORD_COUNTS).groupBy("key", "total_of")
+                   .agg(F.sum("n").alias("n"), F.min("lang").alias("lang"), F.min("word").alias("word"))
+                   .where((F.col("n") >= least) | F.col("total_of").isNotNull()), "words")
+    totals = words.where("total_of IS NOT NULL").select(F.col("total_of").alias("lang"), F.col("n").alias("total"))
+    counts = [words.where("total_of IS NULL").select("key", "n", "lang", "word")]
     symbols = [rank_symbols(counts[0])]
     for _ in range(2, LONGEST + 1):
-        found = texts.mapInArrow(_pairs(list(symbols)), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        found = (texts.mapInArrow(_pairs(list(symbols)), "key long, n long, left long, right long").groupBy("key")
+                 .agg(F.sum("n").alias("n"), F.min("left").alias("left"), F.min("right").alias("right")))
         counts.append(stored(found.where(F.col("n") >= least), "phrases"))
         symbols.append(rank_symbols(counts[-1]))
 
-    parts = stored(texts.mapInArrow(_parts(symbols), PARTS).groupBy("key").agg(*[F.min(c).alias(c) for c in ("left", "right", "lang", "word")]),
-                   "parts")
+    counts = _completed(texts, counts, symbols)
     one = F.array("n")
-    levels = [counts[0].join(parts, "key").select("key", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "n",
-                                                  one.alias("heads"), one.alias("tails"))]
+    levels = [counts[0].select("key", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "n", one.alias("heads"), one.alias("tails"))]
     for level in counts[1:]:
         shorter = levels[-1]
         left = shorter.select(F.col("key").alias("left"), "lang", "phrase", "heads")
         right = shorter.select(F.col("key").alias("right"), "last", "tails")
-        levels.append(stored(level.join(parts.drop("lang", "word"), "key").join(left, "left").join(right, "right").select(
+        levels.append(stored(level.join(left, "left").join(right, "right").select(
             "key", "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), "last", "n",
             F.concat("heads", one).alias("heads"), F.concat("tails", one).alias("tails"), "left", "right"), "level"))
     return totals, levels

@@ -6,12 +6,13 @@ hashes: among a billion different ones, two are equal with a chance of about 3 %
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratolake.llm.textbytes import BASE, flat, mix
@@ -92,16 +93,25 @@ def spelled(held: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(size), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(FOLD[held[at]])])
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished steps.
+
+    It does so once the driver collects its garbage, which may be long after the job.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """The rows written once to the shared folder and read back; smaller there than as a checkpoint.
 
-    The steps before them are done with then. Their shuffle files are deleted once the driver
-    collects its garbage, which it is asked to do here: otherwise they could outlast the job.
+    The steps before them are done with then; see ``release_shuffles``.
     """
     spark = rows.sparkSession
     path = fresh_dir(spark, name)
+    release_shuffles(spark)
     rows.write.parquet(path)
-    spark.sparkContext._jvm.System.gc()
+    release_shuffles(spark)
     return spark.read.schema(rows.schema).parquet(path)
 
 

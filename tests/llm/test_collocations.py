@@ -49,9 +49,10 @@ def rows():
     return [*rows, *rows[:5], (None, "en"), ("", None), ("...", "xx"), ("tick " * 300, "en"), ("w" * 3_000_000 + " end", "fr")]
 
 
-@pytest.mark.parametrize("busy,most", [(1, 1000), (1 << 30, 7)])
-def test_equals_a_plain_count(spark, rows, monkeypatch, busy, most):
+@pytest.mark.parametrize("busy,several,most", [(1, 3, 1000), (1 << 30, 60, 7)])
+def test_equals_a_plain_count(spark, rows, monkeypatch, busy, several, most):
     monkeypatch.setattr(collocations, "BUSY", busy)
+    monkeypatch.setattr(collocations, "SEVERAL", several)
     docs = spark.createDataFrame([(t, lang, 1, "x") for t, lang in rows], "text string, lang string, key int, phrase string").repartition(3)
     got = sorted(map(tuple, collocations.collocations(docs, 8, most).collect()))
     assert got == brute(rows, 8, most) and len(got) > 15
