@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stratolake.functions.timefmt import as_date, midnight_days_before
 from stratolake.operators.quality import enforce
-from stratolake.operators.rollup import hourly_means_by_day
+from stratolake.operators.rollup import day_means, hourly_means_by_day, latest_dates
 from stratolake.operators.tables import calendar, latest_daily, present, with_date_key
 from stratolake.schemas import MEASURES
 from stratolake.session import prepare
@@ -155,13 +155,7 @@ def latest_daily_averages(spark: SparkSession, root: str, days: int = 7) -> Data
     The per-location window runs over one row per date, so its size is bounded
     by the calendar, not by the number of readings.
     """
-    hourly = _hourly(spark, root)
-    per_day = hourly.groupBy("location_id", F.to_date("timestamp").alias("date")).agg(
-        F.avg(present(F.col("temperature"))).alias("avg_temp"),
-        F.avg(present(F.col("humidity"))).alias("avg_humidity"))
-    w = Window.partitionBy("location_id").orderBy(F.desc_nulls_first("date"))
-    top = per_day.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= days).drop("_rank")
-    return top.orderBy(F.desc_nulls_first("date"), "location_id")
+    return latest_dates(day_means(_hourly(spark, root)), days)
 
 
 LATEST_DAILY_AVERAGES_SQL = """

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stratolake.functions.objectkeys import run_date_from_key
+from stratolake.jobs.checks import QUALITY_SUITE_SQL
+from stratolake.jobs.dashboards import LATEST_DAILY_AVERAGES_SQL
 from stratolake.operators import gate as gate_ops
 from stratolake.operators.keyed import first_per_key
 from stratolake.operators.payload import scanned, with_shape, flatten
 from stratolake.plans import ingest
 from stratolake.plans.lake import Lake, read_quarantine
 from stratolake.plans.tables import (
-    HOURLY_KEY, DAILY_KEY, append_hourly, daily_batch, hourly_batch, read_daily, read_hourly, upsert_daily,
+    HOURLY_KEY, DAILY_KEY, append_hourly, daily_batch, hourly_batch, latest_day_means, load_report, read_daily, read_hourly,
+    upsert_daily,
 )
 from stratolake.schemas import MEASURES
 from stratolake.session import fresh_dir, prepare
@@ -123,6 +126,20 @@ def hourly_load(spark: SparkSession, root: str) -> DataFrame:
     return read_hourly(spark, lake.hourly_table).select(*HOURLY_KEY, "temperature", "humidity")
 
 
+def hourly_load_checks(spark: SparkSession, root: str) -> DataFrame:
+    """The quality report on the rows that a load adds, counted while they are written instead of in a second scan."""
+    lake, watch = Lake(fresh_dir(spark, "hourly_load_checks")), Observation("hourly load")
+    load = append_hourly(spark, hourly_batch(accepted_readings(spark, root)), lake.hourly_table, watch=watch)
+    return load_report(spark, load, watch)
+
+
+def recent_daily_means(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Daily means of each registered location's latest dates, after a load; older days are read only where dates lack."""
+    lake = Lake(fresh_dir(spark, "recent_daily_means"))
+    append_hourly(spark, hourly_batch(accepted_readings(spark, root)), lake.hourly_table)
+    return latest_day_means(spark, lake.hourly_table, read_table(spark, root, "locations"), days)
+
+
 def daily_summary_load(spark: SparkSession, root: str) -> DataFrame:
     """Upsert every run's gold rows into an empty keyed daily table; newest run wins."""
     lake = Lake(fresh_dir(spark, "daily_summary_load"))
@@ -309,6 +326,11 @@ HOURLY_LOAD_SQL = f"""WITH {_RUNS_SQL}
 SELECT location_id, "timestamp", arg_min(temperature, (run_date, pos)) AS temperature,
        arg_min(humidity, (run_date, pos)) AS humidity FROM readings GROUP BY 1, 2"""
 
+# The statements on the hourly table, with the rows just loaded in its place.
+HOURLY_LOAD_CHECKS_SQL = QUALITY_SUITE_SQL.replace("FROM weather_hourly", f"FROM ({HOURLY_LOAD_SQL})")
+RECENT_DAILY_MEANS_SQL = LATEST_DAILY_AVERAGES_SQL.replace(
+    "FROM weather_hourly", f"FROM ({HOURLY_LOAD_SQL}) WHERE location_id IN (SELECT location_id FROM locations)")
+
 DAILY_SUMMARY_LOAD_SQL = f"""WITH {_RUNS_SQL}
 SELECT location_id, date, avg_temperature, min_temperature, max_temperature, avg_humidity FROM latest"""
 

@@ -8,7 +8,7 @@ above every number in Spark and so counts as above the upper bound.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Range rules of the hourly table, both bounds allowed.
@@ -46,6 +46,17 @@ def _counts() -> list[Column]:
             F.count_if(outside("humidity", *HUMIDITY_RANGE)).alias("humidity_range")]
 
 
+def observed(hourly: DataFrame, watch: Observation) -> DataFrame:
+    """The same rows; ``watch`` counts them and their violations while they are written."""
+    return hourly.observe(watch, *_counts())
+
+
+def report_from_observation(spark: SparkSession, watch: Observation | None) -> DataFrame:
+    """The report on the rows of a finished write; None stands for one without rows, of which Spark may observe nothing."""
+    counts = [tuple(0 if watch is None else watch.get[c] for c in COUNTS)]
+    return _report(_with_not_empty(spark.createDataFrame(counts, ", ".join(f"{c} long" for c in COUNTS))))
+
+
 def _with_not_empty(counts: DataFrame) -> DataFrame:
     return counts.withColumn("not_empty", F.when(F.col("row_count") == 0, 1).otherwise(0).cast("long"))
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def present(x: Column) -> Column:
@@ -36,3 +37,17 @@ def hourly_means_by_day(hourly: DataFrame) -> DataFrame:
             .groupBy("location_id", F.to_date("timestamp").alias("date"))
             .agg(F.avg(present(F.col("temperature"))).alias("avg_temperature"),
                  F.avg(present(F.col("humidity"))).alias("avg_humidity")))
+
+
+def day_means(hourly: DataFrame) -> DataFrame:
+    """Per location and date, the means as dashboards name them. Rows without a timestamp form a group with a null date."""
+    return hourly.groupBy("location_id", F.to_date("timestamp").alias("date")).agg(
+        F.avg(present(F.col("temperature"))).alias("avg_temp"),
+        F.avg(present(F.col("humidity"))).alias("avg_humidity"))
+
+
+def latest_dates(per_day: DataFrame, days: int) -> DataFrame:
+    """The rows of each location's latest dates, newest first; a null date counts as the latest."""
+    newest = Window.partitionBy("location_id").orderBy(F.desc_nulls_first("date"))
+    top = per_day.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") <= days).drop("_rank")
+    return top.orderBy(F.desc_nulls_first("date"), "location_id")

@@ -17,11 +17,13 @@ import datetime as dt
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from stratolake.operators.keyed import new_rows, upsert
+from stratolake.operators.quality import observed, report_from_observation
+from stratolake.operators.rollup import day_means, latest_dates
 from stratolake.operators.tables import latest_daily
 from stratolake.schemas import MEASURES, WEATHER_DAILY, WEATHER_HOURLY
 from stratolake.session import shared_dir
@@ -87,10 +89,12 @@ def hourly_batch(readings: DataFrame, loaded_at: dt.datetime | None = None,
                         _instant(loaded_at).alias("loaded_at"))
 
 
-def append_hourly(spark: SparkSession, batch: DataFrame, path: str, base: DataFrame | None = None) -> versions.Version:
+def append_hourly(spark: SparkSession, batch: DataFrame, path: str, base: DataFrame | None = None,
+                  watch: Observation | None = None) -> versions.Version:
     """Insert-if-absent: append batch rows whose key is not stored yet, neither in ``base``.
 
-    ``versions.added`` reads the rows of the version returned.
+    ``versions.added`` reads the rows of the version returned. ``watch`` counts the rows
+    added and their violations of the quality rules while they are written.
     """
     batch = batch.withColumn("date_key", F.to_date("timestamp"))
     version = versions.current(spark, path)
@@ -99,8 +103,40 @@ def append_hourly(spark: SparkSession, batch: DataFrame, path: str, base: DataFr
         batch = batch.checkpoint(eager=True)
         stored = stored_hourly(spark, path, base).where(among("date_key", values_of(batch, "date_key")))
         batch = new_rows(stored, batch, ["date_key", *HOURLY_KEY])
-    batch = batch.select(*HOURLY_STORED.fieldNames()).hint("rebalance", "date_key")
-    return versions.commit(batch, path, "date_key", read_at=version)
+    batch = batch.select(*HOURLY_STORED.fieldNames())
+    if watch is not None:
+        batch = observed(batch, watch)
+    return versions.commit(batch.hint("rebalance", "date_key"), path, "date_key", read_at=version)
+
+
+def load_report(spark: SparkSession, load: versions.Version, watch: Observation) -> DataFrame:
+    """The quality report on the rows that ``append_hourly`` added, without reading them again."""
+    return report_from_observation(spark, watch if versions.own_batches(load) else None)
+
+
+def latest_day_means(spark: SparkSession, path: str, locations: DataFrame, days: int = 7) -> DataFrame:
+    """Daily means of the ``days`` latest dates that each of ``locations`` has in the hourly table, newest first.
+
+    Day partitions are read newest first, each time as many as all before, until no
+    location lacks dates. Later reads are for those that do, so one that stopped long
+    ago costs a scan of older days, and one without readings a scan of all.
+    """
+    shared_dir(spark)
+    version = versions.current(spark, path)
+    names = {name for held in versions.partitions(spark, path, version).values() for name in held}
+    dates = sorted((versions.partition_value(name) for name in names), key=lambda d: d or "~", reverse=True)
+    wanted = locations.select("location_id").distinct().checkpoint()
+    stored, lacking, found, read = _keyed(spark, path, HOURLY_STORED, "date_key", None), wanted, None, 0
+    while read < len(dates):
+        upto = max(days, 2 * read)
+        part = stored.where(among("date_key", dates[read:upto], "date")).join(lacking, "location_id", "left_semi")
+        means = day_means(part).checkpoint()
+        found, read = means if found is None else found.unionByName(means), upto
+        complete = found.groupBy("location_id").count().where(F.col("count") >= days)
+        lacking = wanted.join(complete, "location_id", "left_anti").checkpoint()
+        if lacking.isEmpty():
+            break
+    return latest_dates(day_means(stored.limit(0)) if found is None else found, days)
 
 
 def daily_batch(gold: DataFrame, updated_at: dt.datetime | None = None) -> DataFrame:

@@ -118,6 +118,12 @@ def folders(path: str, version: Version) -> list[str]:
             for batch, parts in version.batches.items() if batch for part in parts]
 
 
+def partitions(spark: SparkSession, path: str, version: Version) -> dict[str, list[str]]:
+    """The partition folders that each write of ``version`` holds."""
+    return {batch: parts if parts != [ALL] else [n for n in _names(spark, f"{path}/{DATA}/{batch}" if batch else path) if "=" in n]
+            for batch, parts in version.batches.items()}
+
+
 def read(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", number: int | None = None,
          **options) -> DataFrame | None:
     """The table's newest version, or version ``number``; None when nothing was written yet."""
@@ -200,10 +206,14 @@ def _publish(spark: SparkSession, path: str, version: Version) -> None:
     stream.close()
 
 
+def own_batches(version: Version) -> dict:
+    """What the write of ``version`` itself stored; empty if it had no rows."""
+    return {b: parts for b, parts in version.batches.items() if b.startswith(f"batch=v{version.number}-")}
+
+
 def added(spark: SparkSession, path: str, version: Version, schema: StructType, fmt: str = "parquet", **options) -> DataFrame:
     """The rows that the write of ``version`` stored."""
-    own = {b: parts for b, parts in version.batches.items() if b.startswith(f"batch=v{version.number}-")}
-    return _scan(spark, path, Version(version.number, own), schema, fmt, options)
+    return _scan(spark, path, Version(version.number, own_batches(version)), schema, fmt, options)
 
 
 def changes(spark: SparkSession, path: str, schema: StructType, after: int = 0) -> DataFrame:
@@ -232,8 +242,7 @@ def compact(spark: SparkSession, path: str, part: str, schema: StructType, fmt:
     """
     version = current(spark, path)
     holders: dict[str, int] = {}
-    for batch, parts in version.batches.items():
-        held = parts if parts != [ALL] else [n for n in _names(spark, f"{path}/{DATA}/{batch}" if batch else path) if "=" in n]
+    for held in partitions(spark, path, version).values():
         for name in held:
             holders[name] = holders.get(name, 0) + 1
     many = [partition_value(name) for name, writes in holders.items() if writes > 1]
