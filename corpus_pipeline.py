@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratolake.llm import decontaminate, language, mixing, sharding, simhash
-from stratolake.llm.documents import add_places, drop_found, keep_once, repeat_found, text_key
+from stratolake.llm.documents import add_places, drop_found, keep_once, packed, repeat_found, text_key
 from stratolake.session import fresh_dir
 from stratolake.sources.tables import read_table
 
@@ -21,8 +21,8 @@ LEAST_SCORE = 0.3
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those that look like none of the labelled languages."""
-    found = docs.withColumn("_found", language.predict(language.learn_filters(docs)))
-    return found.where((F.col("_found.lang_pred") != language.UNKNOWN) & (F.col("_found.score") >= LEAST_SCORE)).drop("_found")
+    found = packed(docs, language.predict(language.learn_filters(docs)).alias("_found"))
+    return found.where((F.col("_found.lang_pred") != language.UNKNOWN) & (F.col("_found.score") >= LEAST_SCORE)).select("_doc.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from stratolake.llm.documents import KEY, with_key
+from stratolake.llm.documents import KEY, packed, with_key
 from stratolake.session import shared_dir
 from stratolake.sources.tables import read_table
 
@@ -121,11 +121,12 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     shared_dir(docs.sparkSession)
     doomed = (repeated_windows(with_key(docs)).where("begins < ends")
               .groupBy(*KEY).agg(F.collect_set(F.struct("begins", "ends")).alias("_gone")))
-    held = with_key(docs.drop("removed_lines")).join(doomed, KEY, "left")
-    touched = F.when(F.col("_gone").isNotNull(), F.col("text").cast("binary"))
+    held = packed(docs.drop("removed_lines")).join(doomed, KEY, "left")
+    touched = F.when(F.col("_gone").isNotNull(), F.col("_doc.text").cast("binary"))
+    text = F.when(F.col("_gone").isNotNull(), F.col("_cleaned.text").cast("string")).otherwise(F.col("_doc.text"))
     return (held.withColumn("_cleaned", F.arrow_udf(_cleaned, "text binary, removed int")(touched, F.col("_gone")))
-            .withColumn("text", F.when(F.col("_gone").isNotNull(), F.col("_cleaned.text").cast("string")).otherwise(F.col("text")))
-            .select(*[c for c in docs.columns if c != "removed_lines"], F.coalesce("_cleaned.removed", F.lit(0)).alias("removed_lines")))
+            .select(*[(text if c == "text" else F.col("_doc")[c]).alias(c) for c in docs.columns if c != "removed_lines"],
+                    F.coalesce("_cleaned.removed", F.lit(0)).alias("removed_lines")))
 
 
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:

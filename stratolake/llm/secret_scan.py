@@ -17,6 +17,7 @@ from stratolake.session import fresh_dir, shared_dir
 from stratolake.sources.tables import read_table
 
 SPANS = "array<struct<start:bigint,end:bigint>>"
+RUN = 256  # matches gathered at once
 LEDGER = f"blob string, rule string, version int, spans {SPANS}"
 
 
@@ -42,12 +43,13 @@ def spans(text: Column, rule: Rule) -> Column:
     """Start and end of the rule's matches in code points, leftmost first and without overlaps.
 
     The pieces between matches and the matches themselves take turns in the
-    text, so their lengths add up to the places.
+    text, so their lengths add up to the places. Spans are gathered in runs, as
+    an array that grows match by match would be copied for each.
     """
     pattern = F.lit(rule.pattern)
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
     between = F.transform(F.split(text, rule.pattern, -1), F.length)
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPANS).alias("found"))
+    nothing = F.array().cast(SPANS)
 
     def step(state: Column, pair: Column) -> Column:
         begin = state["at"] + pair["gap"]
@@ -59,7 +61,15 @@ def spans(text: Column, rule: Rule) -> Column:
 
     pairs = F.zip_with(F.slice(between, 1, F.size(matches)), matches,
                        lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-    found = F.aggregate(pairs, start, step)["found"]
+
+    def add_run(state: Column, run: Column) -> Column:
+        return F.aggregate(run, F.struct(state["at"].alias("at"), nothing.alias("found")), step, lambda own: F.struct(
+            own["at"].alias("at"), F.array_append(state["runs"], own["found"]).alias("runs")))
+
+    runs = F.transform(F.array(pairs), lambda all_pairs: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(all_pairs), F.lit(1)), F.lit(RUN)), lambda at: F.slice(all_pairs, at, RUN)))[0]
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{SPANS}>").alias("runs"))
+    found = F.flatten(F.aggregate(runs, start, add_run)["runs"])
     return F.when(text.rlike(rule.pattern), found).otherwise(F.array().cast(SPANS))
 
 
@@ -73,6 +83,10 @@ def scan_new(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
     wanted = spark.createDataFrame([(r.name, r.version) for r in rules], "rule string, version int")
     known = read_ledger(spark, ledger).join(F.broadcast(wanted), ["rule", "version"])
     seen = known.groupBy("blob").agg(F.collect_set("rule").alias("_seen"))
+    complete = seen.where(F.size("_seen") == len(rules))
+    if not complete.isEmpty():
+        # If few contents are new, Spark broadcasts their hashes and leaves all other texts where they are.
+        versions = versions.join(versions.select("blob").distinct().join(complete, "blob", "left_anti"), "blob", "left_semi")
     contents = versions.groupBy("blob").agg(F.first("text").alias("text"))
     new = contents.join(seen, "blob", "left").where(F.coalesce(F.size("_seen"), F.lit(0)) < len(rules))
     unseen = [F.when(~F.coalesce(F.array_contains("_seen", r.name), F.lit(False)), F.struct(

@@ -59,8 +59,11 @@ class WordHasher:
 
     def __init__(self, block: int = BLOCK):
         self.block = block
-        self.up = self._powers(BASE, block)
-        self.down = self._powers(pow(BASE, -1, 1 << 64), block)
+        self._grow(block)
+
+    def _grow(self, n: int) -> None:
+        self.up = self._powers(BASE, n)
+        self.down = self._powers(pow(BASE, -1, 1 << 64), n)
 
     @staticmethod
     def _powers(base: int, n: int) -> np.ndarray:
@@ -69,14 +72,19 @@ class WordHasher:
         return np.cumprod(steps, dtype=np.uint64)
 
     def _blocks(self, held: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Blocks that end between words; a word longer than a block is cut."""
+        """Blocks that end between words; one that begins with a longer word goes on to its end."""
         at = 0
         while at < len(held):
-            piece = WORD_BYTE[held[at:at + self.block]]
-            if at + len(piece) < len(held):
-                gaps = np.flatnonzero(piece[-4096:] == 0)
+            end = at + self.block
+            while end < len(held):
+                gaps = np.flatnonzero(WORD_BYTE[held[end - self.block:end]] == 0)
                 if len(gaps):
-                    piece = piece[:len(piece) - min(4096, len(piece)) + gaps[-1] + 1]
+                    end += int(gaps[-1]) + 1 - self.block
+                    break
+                end += self.block
+            piece = WORD_BYTE[held[at:end]]
+            if len(piece) > len(self.up):
+                self._grow(len(piece))
             yield at, piece
             at += len(piece)
 
