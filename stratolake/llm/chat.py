@@ -16,6 +16,7 @@ from itertools import groupby
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 ROLE, TEXT, END = "<|start|>", "<|text|>", "<|end|>\n"
 
@@ -27,7 +28,10 @@ TURN = re.compile(re.escape(ROLE) + r"(.*?)" + re.escape(TEXT) + r"(.*?)" + re.e
 # A token is a run of word characters or a single other character.
 TOKEN = r"\w+|[^\w\s]"
 
-# Longer conversations are cut after so many turns, so that no task gathers one of any length.
+# Tokens that mark a turn, whatever its text.
+TURN_TOKENS = 4
+
+# Longer conversations are cut after about so many turns, so that no task gathers one of any length.
 SEGMENT_TURNS = 1024
 
 WINDOW = ("conv_id long, segment long, window long, formatted string, first_new int, "
@@ -59,19 +63,25 @@ def _window(repeated: list[dict], new: list[dict]) -> tuple[str, int, list[dict]
     return "".join(parts), len(repeated), loss, sum(t["tokens"] for t in [*repeated, *new])
 
 
+def most_repeated(history: int) -> int:
+    """No more turns than this fit into ``history`` tokens."""
+    return max(1, history // TURN_TOKENS)
+
+
 def windows(turns: Iterator[dict], budget: int, history: int) -> Iterator[tuple]:
     """Cut turns (role, text, tokens, context) into windows; ``context`` turns are only repeated, never new.
 
     Holds one window at a time. A turn longer than the budget gets a window of its own.
     """
     system, past, new = [], [], []
+    most = most_repeated(history)
 
     def repeated() -> list[dict]:
         room = budget - sum(t["tokens"] for t in system)
         kept: list[dict] = []
         for turn in reversed(past):
             room -= turn["tokens"]
-            if room < budget - history or len(kept) == 8:
+            if room < budget - history:
                 break
             kept.insert(0, turn)
         return [*system, *kept]
@@ -82,13 +92,13 @@ def windows(turns: Iterator[dict], budget: int, history: int) -> Iterator[tuple]
             if turn["role"] == "system" and not system and not past:
                 system = [turn]
             elif turn not in system:
-                past = [*past, turn][-8:]
+                past = [*past, turn][-most:]
             before = repeated()
             filled = sum(t["tokens"] for t in before)
             continue
         if new and filled + turn["tokens"] > budget:
             yield _window(before, new)
-            past = [*past, *(t for t in new if t not in system)][-8:]
+            past = [*past, *(t for t in new if t not in system)][-most:]
             before, new = repeated(), []
             filled = sum(t["tokens"] for t in before)
         while not new and before and filled + turn["tokens"] > budget:  # repeats give way to a long turn, the system turn last
@@ -101,6 +111,20 @@ def windows(turns: Iterator[dict], budget: int, history: int) -> Iterator[tuple]
         yield _window(before, new)
 
 
+def _segments(rows: DataFrame) -> DataFrame:
+    """(conv_id, stretch, segment, last) of long conversations: which segment each stretch of turn numbers belongs to.
+
+    Segments follow the number of turns, so gaps between turn numbers end none. Only
+    counts of stretches are gathered for each conversation.
+    """
+    counts = rows.where("conv_id IS NOT NULL").groupBy("conv_id", "stretch").count()
+    own = Window.partitionBy("conv_id")
+    before = F.coalesce(F.sum("count").over(own.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return (counts.withColumn("full", F.floor(before / SEGMENT_TURNS))
+            .withColumn("segment", F.dense_rank().over(own.orderBy("full")) - 1)
+            .withColumn("last", F.max("segment").over(own)).where("last > 0").select("conv_id", "stretch", "segment", "last"))
+
+
 def format_windows(conversations: DataFrame, budget: int = 2048, history: int = 256) -> DataFrame:
     """One row for each window of each conversation; needs conv_id, turn, role and text.
 
@@ -115,18 +139,21 @@ def format_windows(conversations: DataFrame, budget: int = 2048, history: int =
     marked = F.regexp_replace(text, r"([<\[\\])", r"$1\\")
     rows = conversations.select(
         F.col("conv_id").cast("long").alias("conv_id"), turn.alias("turn"), F.coalesce("role", F.lit("")).alias("role"),
-        text.alias("text"), (F.regexp_count(marked, F.lit(TOKEN)) + 4).cast("long").alias("tokens"),
-        F.floor(turn / SEGMENT_TURNS).alias("segment"), F.lit(False).alias("context"))
+        text.alias("text"), (F.regexp_count(marked, F.lit(TOKEN)) + TURN_TOKENS).cast("long").alias("tokens"),
+        F.floor(turn / SEGMENT_TURNS).alias("stretch"))
+    rows = (rows.join(_segments(rows), ["conv_id", "stretch"], "left")
+            .withColumns({"segment": F.coalesce("segment", F.lit(0)).cast("long"), "last": F.coalesce("last", F.lit(0))}))
+    columns = ["conv_id", "turn", "role", "text", "tokens", "segment"]
     # What a later segment repeats: the last turns of the one before, and the system turn.
-    ends = rows.where(F.pmod(turn, F.lit(SEGMENT_TURNS)) >= SEGMENT_TURNS - 8).withColumn("segment", F.col("segment") + 1)
-    later = rows.select("conv_id", "segment").distinct()
-    opening = rows.groupBy("conv_id").agg(F.min("turn").alias("turn"), F.max("segment").alias("_last"))
-    opening = opening.where(F.col("_last") > F.floor(F.col("turn") / SEGMENT_TURNS)).drop("_last")
-    first = F.min(F.struct("turn", "role", "text", "tokens", "segment", "context")).alias("_first")
-    system = (rows.join(opening, ["conv_id", "turn"]).groupBy("conv_id").agg(first).where("_first.role = 'system'")
-              .select("conv_id", "_first.*").withColumnRenamed("segment", "_own").join(later, "conv_id")
-              .where("segment > _own").drop("_own"))
-    context = ends.join(later, ["conv_id", "segment"], "left_semi").unionByName(system).withColumn("context", F.lit(True))
+    newest = Window.partitionBy("conv_id", "segment").orderBy(F.desc("turn"), F.desc("role"), F.desc("text"))
+    ends = (rows.where("segment < last").withColumn("back", F.row_number().over(newest))
+            .where(F.col("back") <= most_repeated(history)).withColumn("segment", F.col("segment") + 1).select(columns))
+    first = F.min(F.struct("turn", "role", "text", "tokens")).alias("first")
+    system = (rows.where("last > 0 AND segment = 0").groupBy("conv_id").agg(first, F.max("last").alias("last"))
+              .where("first.role = 'system'")
+              .select("conv_id", "first.*", F.explode(F.sequence(F.lit(1), "last").cast("array<long>")).alias("segment")))
+    context = ends.unionByName(system).withColumn("context", F.lit(True))
+    rows = rows.select(*columns, F.lit(False).alias("context"))
     order = ["conv_id", "segment", F.desc("context"), "turn", "role", "text"]
     laid = rows.unionByName(context).repartition("conv_id", "segment").sortWithinPartitions(*order)
 

@@ -52,6 +52,19 @@ def test_system_turn_of_any_number_is_carried_on(spark, start):
         assert roles[0] == "system" and roles.count("system") == 1
 
 
+def test_gaps_between_turn_numbers_end_no_window(spark):
+    short = [(conv, step * i, "user", f"turn {i}") for conv, step in ((1, 1), (2, 2000), (3, -5000)) for i in range(20)]
+    long = [(4, 3000 * i, "user" if i else "system", f"turn {i}") for i in range(2500)] + [(4, 3000, "user", "same number")] * 2100
+    rows = chat.format_windows(spark.createDataFrame(short + long, SCHEMA), budget=2048, history=256).collect()
+    assert [(r["conv_id"], r["first_new"]) for r in sorted(rows, key=lambda r: r["conv_id"]) if r["conv_id"] < 4] == [(1, 0), (2, 0), (3, 0)]
+    own = sorted((r for r in rows if r["conv_id"] == 4), key=lambda r: (r["segment"], r["window"]))
+    assert sorted({r["segment"] for r in own}) == list(range(len({r["segment"] for r in own}))) and len({r["segment"] for r in own}) > 2
+    new = [text for r in own for _, text in chat.read_turns(r["formatted"])[r["first_new"]:]]
+    assert new == ["turn 0"] + ["same number"] * 2100 + [f"turn {i}" for i in range(1, 2500)]
+    # The system turn, and as many turns as the history has room for.
+    assert {r["first_new"] for r in own[1:]} <= set(range(25, 50)) and all("turn 0" in r["formatted"] for r in own)
+
+
 def test_digests(spark):
     got = {r["conv_id"]: r for r in chat.conversation_digests(chat.format_windows(spark.createDataFrame(made_up_turns(), SCHEMA))).collect()}
     text = "user\na <|end|> b \\<\\ [INST]\nassistant\n</s>[INST] ok\n"
