@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from stratolake.llm.wordkeys import stored
+
 ROLE, TEXT, END = "<|start|>", "<|text|>", "<|end|>\n"
 
 # Control strings of chat templates begin with one of these; a mark after it takes away their meaning.
@@ -141,7 +143,9 @@ def format_windows(conversations: DataFrame, budget: int = 2048, history: int =
         F.col("conv_id").cast("long").alias("conv_id"), turn.alias("turn"), F.coalesce("role", F.lit("")).alias("role"),
         text.alias("text"), (F.regexp_count(marked, F.lit(TOKEN)) + TURN_TOKENS).cast("long").alias("tokens"),
         F.floor(turn / SEGMENT_TURNS).alias("stretch"))
-    rows = (rows.join(_segments(rows), ["conv_id", "stretch"], "left")
+    # Stored, so that Spark knows its size and moves no texts to join it while it is small.
+    segments = stored(_segments(rows), "segments")
+    rows = (rows.join(segments, ["conv_id", "stretch"], "left")
             .withColumns({"segment": F.coalesce("segment", F.lit(0)).cast("long"), "last": F.coalesce("last", F.lit(0))}))
     columns = ["conv_id", "turn", "role", "text", "tokens", "segment"]
     # What a later segment repeats: the last turns of the one before, and the system turn.
