@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratolake.jobs.lake import SILVER_BUILD_SQL
 from stratolake.operators.rollup import daily_summary
+from stratolake.plans.history import import_history, read_csv_imports, with_source
 from stratolake.plans.lake import Lake
 from stratolake.plans.tables import (
     DAILY_KEY, HOURLY_KEY, append_hourly, daily_batch, hourly_batch, read_daily, read_hourly, upsert_daily,
@@ -106,3 +108,27 @@ WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.location_id = w.location_id AND
 UNION ALL
 SELECT location_id, date, a, mn, mx, h FROM latest
 """
+
+
+def import_silver_history(spark: SparkSession, root: str) -> DataFrame:
+    """Take older CSV objects into a new lake beside the documents; the hourly table with the source of each row."""
+    prepare(spark)
+    lake = Lake(fresh_dir(spark, "import_silver_history"))
+    import_history(spark, read_table(spark, root, "forecast_docs"), read_table(spark, root, "silver_files"), lake)
+    return with_source(read_hourly(spark, lake.hourly_table), read_csv_imports(spark, lake))
+
+
+IMPORT_SILVER_HISTORY_SQL = f"""
+WITH documents AS ({SILVER_BUILD_SQL}),
+lines AS ({SILVER_CSV_SCAN_SQL}),
+good AS (
+  SELECT location_id, run_date FROM lines GROUP BY 1, 2
+  HAVING bool_and(ok AND "timestamp" IS NOT NULL AND coalesce(NOT isnan(temperature) AND humidity BETWEEN 0 AND 100, false))),
+both_sources AS (
+  SELECT location_id, run_date, pos, "timestamp", temperature, humidity, 'document' AS source FROM documents
+  UNION ALL
+  SELECT location_id, run_date, line_no, "timestamp", temperature, humidity, 'csv' FROM lines JOIN good USING (location_id, run_date)
+  WHERE (location_id, run_date) NOT IN (SELECT DISTINCT location_id, run_date FROM documents))
+SELECT location_id, "timestamp", temperature, humidity, run_date AS source_run, source FROM both_sources
+QUALIFY row_number() OVER (PARTITION BY location_id, "timestamp" ORDER BY run_date, pos) = 1
+"""

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from stratolake.operators.keyed import last_per_key
 from stratolake.operators.ledger import loaded_runs, run_summary
+from stratolake.operators.payload import answered_places
 from stratolake.session import prepare
-from stratolake.sources.bronze import latest_fetch
+from stratolake.sources.bronze import landed, latest_fetch
 from stratolake.sources.forecast_api import request_list
-from stratolake.sources.tables import read_table
+from stratolake.sources.tables import on_all_cores, read_table
 
 HOUR = dt.timedelta(hours=1)
 
@@ -152,14 +154,15 @@ GROUP BY 1, 2
 WHITE = r"[\x{09}-\x{0D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 
+def possible(latitude: str, longitude: str) -> Column:
+    """Whether two columns form a coordinate on earth, in degrees."""
+    return F.coalesce(F.col(latitude).between(-90, 90) & F.col(longitude).between(-180, 180), F.lit(False))
+
+
 def location_registry_issues(spark: SparkSession, root: str) -> DataFrame:
     """Locations with swapped or impossible coordinates, coordinates shared by several ids, or untrimmed names."""
     prepare(spark)
     places = read_table(spark, root, "locations").select("location_id", "name", "latitude", "longitude")
-
-    def possible(latitude: str, longitude: str):
-        return F.coalesce(F.col(latitude).between(-90, 90) & F.col(longitude).between(-180, 180), F.lit(False))
-
     stored = possible("latitude", "longitude")
     place = F.when(~stored & possible("longitude", "latitude"), "swapped").when(~stored, "impossible")
     name = F.when(F.col("name").rlike(rf"^{WHITE}|{WHITE}\z"), "untrimmed_name")
@@ -182,3 +185,61 @@ UNION SELECT a.location_id, 'shared_coordinate', min(least(a.location_id, b.loca
   ON a.latitude = b.latitude AND a.longitude = b.longitude AND a.location_id <> b.location_id
   WHERE NOT isnan(a.latitude) AND NOT isnan(a.longitude) GROUP BY 1
 """
+
+EARTH_RADIUS_KM = 6371.0
+
+
+def great_circle_km(latitude: str, longitude: str, to_latitude: str, to_longitude: str) -> Column:
+    """Distance between two coordinates in degrees, by the haversine formula."""
+    a, b, to_a, to_b = (F.radians(c) for c in (latitude, longitude, to_latitude, to_longitude))
+    half = F.pow(F.sin((to_a - a) / 2), F.lit(2)) + F.cos(a) * F.cos(to_a) * F.pow(F.sin((to_b - b) / 2), F.lit(2))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+
+
+def forecast_location_check(spark: SparkSession, root: str, max_km: float = 50.0) -> DataFrame:
+    """Per location: whether its landed forecasts answer for a place near its registered coordinate.
+
+    Each document's place is read before a run's landed one is picked, so no bodies are shuffled.
+    """
+    prepare(spark)
+    docs = landed(read_table(spark, root, "forecast_docs"))
+    run = ["location_id", "run_date"]
+    answers = answered_places(on_all_cores(docs.select(*run, "fetched_at", "doc_id", "payload")), [*run, "fetched_at", "doc_id"])
+    last = answers.groupBy(*run).agg(F.max_by(F.struct("latitude", "longitude"), F.struct("fetched_at", "doc_id")).alias("p"))
+    last = last.select(*run, "p.*").where(possible("latitude", "longitude"))
+    places = last_per_key(read_table(spark, root, "locations"), ["location_id"], ["added_at"], ["latitude", "longitude"])
+    places = places.select("location_id", F.col("latitude").alias("own_latitude"), F.col("longitude").alias("own_longitude"),
+                           possible("latitude", "longitude").alias("usable"))
+    km = F.when(F.col("usable"), great_circle_km("own_latitude", "own_longitude", "latitude", "longitude"))
+    checked = last.join(places, "location_id", "left").withColumn("km", km)
+    per_place = checked.groupBy("location_id").agg(
+        F.count("*").alias("documents"), F.count_if(F.col("km") > max_km).alias("misplaced"), F.max("km").alias("farthest_km"),
+        F.max_by("latitude", "run_date").alias("answered_latitude"), F.max_by("longitude", "run_date").alias("answered_longitude"),
+        F.first("usable").alias("usable"))
+    status = (F.when(F.col("usable").isNull(), "unregistered").when(~F.col("usable"), "unusable")
+              .when(F.col("misplaced") > 0, "misplaced").otherwise("ok"))
+    return per_place.withColumn("status", status).drop("usable")
+
+
+FORECAST_LOCATION_CHECK_SQL = """
+WITH runs AS (
+  SELECT location_id, run_date, regexp_replace(arg_max(payload, (fetched_at, doc_id)), '\\bNaN\\b', 'null', 'g') AS text
+  FROM forecast_docs WHERE length(payload) > 0 GROUP BY 1, 2),
+parsed AS (SELECT *, CASE WHEN json_valid(text) AND json_type(text) = 'OBJECT' THEN text END AS j FROM runs),
+answers AS (
+  SELECT location_id, run_date, CAST(j -> '$.latitude' AS DOUBLE) AS latitude, CAST(j -> '$.longitude' AS DOUBLE) AS longitude
+  FROM parsed WHERE json_type(j, '$.latitude') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                AND json_type(j, '$.longitude') IN ('DOUBLE', 'BIGINT', 'UBIGINT')),
+places AS (
+  SELECT location_id, arg_max(latitude, added_at) AS y, arg_max(longitude, added_at) AS x FROM locations GROUP BY 1),
+paired AS (
+  SELECT a.*, p.location_id IS NOT NULL AS known, coalesce(y BETWEEN -90 AND 90 AND x BETWEEN -180 AND 180, false) AS usable,
+         pow(sin(radians(latitude - y) / 2), 2) + cos(radians(y)) * cos(radians(latitude)) * pow(sin(radians(longitude - x) / 2), 2) AS half
+  FROM answers a LEFT JOIN places p USING (location_id) WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+placed AS (SELECT *, CASE WHEN usable THEN 2 * 6371 * atan2(sqrt(half), sqrt(greatest(0, 1 - half))) END AS km FROM paired)
+SELECT location_id, count(*) AS documents, count(*) FILTER (WHERE km > 50) AS misplaced, max(km) AS farthest_km,
+       arg_max(latitude, run_date) AS answered_latitude, arg_max(longitude, run_date) AS answered_longitude,
+       CASE WHEN NOT any_value(known) THEN 'unregistered' WHEN NOT any_value(usable) THEN 'unusable'
+            WHEN count(*) FILTER (WHERE km > 50) > 0 THEN 'misplaced' ELSE 'ok' END AS status
+FROM placed GROUP BY location_id
+"""

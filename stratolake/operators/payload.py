@@ -41,34 +41,52 @@ def _nan_to_null(arr: Column) -> Column:
     return F.transform(arr, lambda x: F.when(~F.isnan(x), x))
 
 
-def parse_documents(runs: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add the parsed pieces of each document as ``_p_*`` columns.
+def _part(path: str, kind: str = "variant") -> Column:
+    return F.try_variant_get("_p_doc", path, kind)
 
-    ``_p_object``: the payload is one complete JSON object and nothing else.
-    ``_p_hourly``: ``hourly`` is an object. ``_p_n_*``: lengths of the three
-    arrays, null when missing or not an array. ``_p_numbers``: the numeric arrays
-    hold only numbers and nulls. ``_p_times``/``_p_temps``/``_p_hums``: the arrays.
+
+def parse_objects(runs: DataFrame, payload: str = "payload") -> DataFrame:
+    """Add ``_p_object``, whether the payload is one complete JSON object and nothing else, and the parsed ``_p_doc``.
+
+    The object is the first element of ``_p_doc``.
     """
     # The parser stops where the outer bracket closes. A mark of the payload follows it as the second
     # element, so any text after the object leaves no mark, or something else, in that place.
     mark = F.xxhash64(payload)
     whole = F.concat(F.lit("["), F.regexp_replace(payload, _BARE_NAN, "null"), F.lit(","), mark.cast("string"), F.lit("]"))
     df = seal(runs.withColumn("_p_doc", F.try_parse_json(whole)))
+    is_object = F.col("_p_doc").isNotNull() & F.col(payload).rlike(r"^\s*\{") & _part("$[1]", "bigint").eqNullSafe(mark)
+    return df.withColumn("_p_object", F.coalesce(is_object, F.lit(False)))
+
 
-    def part(path: str, kind: str = "variant") -> Column:
-        return F.try_variant_get("_p_doc", path, kind)
+def answered_places(runs: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep``, and the latitude and longitude that each document says it answers for; null unless both are numbers."""
+    df = parse_objects(runs)
+    number = r"^(BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
+    both = F.col("_p_object")
+    for name in ("latitude", "longitude"):
+        both = both & F.schema_of_variant(_part(f"$[0].{name}")).rlike(number)
+    return seal(df.select(*keep, *[F.when(both, _part(f"$[0].{name}", "double")).alias(name) for name in ("latitude", "longitude")]))
 
-    is_object = F.col("_p_doc").isNotNull() & F.col(payload).rlike(r"^\s*\{") & part("$[1]", "bigint").eqNullSafe(mark)
-    df = df.withColumn("_p_object", F.coalesce(is_object, F.lit(False)))
+
+def parse_documents(runs: DataFrame, payload: str = "payload") -> DataFrame:
+    """Add the parsed pieces of each document as ``_p_*`` columns.
+
+    ``_p_object``: the payload is one complete JSON object and nothing else.
+    ``_p_hourly``: ``hourly`` is an object. ``_p_n_*``: lengths of the three
+    arrays, null when missing or not an array. ``_p_numbers``: the numeric arrays
+    hold only numbers and nulls. ``_p_times``/``_p_temps``/``_p_hums``: the arrays.
+    """
+    df = parse_objects(runs, payload)
     fields = {"time": "time", "temp": "temperature_2m", "hum": "relativehumidity_2m"}
     for name, field in fields.items():
-        df = df.withColumn(f"_p_kind_{name}", F.schema_of_variant(part(f"$[0].hourly.{field}")))
-    df = seal(df.withColumn("_p_hourly", F.col("_p_object") & part("$[0].hourly", "map<string, variant>").isNotNull()))
+        df = df.withColumn(f"_p_kind_{name}", F.schema_of_variant(_part(f"$[0].hourly.{field}")))
+    df = seal(df.withColumn("_p_hourly", F.col("_p_object") & _part("$[0].hourly", "map<string, variant>").isNotNull()))
     for name, field in fields.items():
         is_array = F.col("_p_hourly") & F.col(f"_p_kind_{name}").startswith("ARRAY<")
         kind = "array<string>" if name == "time" else "array<double>"
-        df = (df.withColumn(f"_p_n_{name}", F.when(is_array, F.size(part(f"$[0].hourly.{field}", "array<variant>"))))
-                .withColumn(f"_p_{name}s", F.when(is_array, part(f"$[0].hourly.{field}", kind))))
+        df = (df.withColumn(f"_p_n_{name}", F.when(is_array, F.size(_part(f"$[0].hourly.{field}", "array<variant>"))))
+                .withColumn(f"_p_{name}s", F.when(is_array, _part(f"$[0].hourly.{field}", kind))))
     numbers = [F.col(f"_p_n_{name}").isNull() | F.col(f"_p_kind_{name}").rlike(_NUMBERS) for name in ("temp", "hum")]
     df = df.withColumn("_p_numbers", numbers[0] & numbers[1])
     return seal(df.drop("_p_doc", *[f"_p_kind_{name}" for name in fields]))

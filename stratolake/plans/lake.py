@@ -5,6 +5,7 @@
     <root>/bronze/run_date=D/        landed documents (JSON), one row per run
     <root>/silver/run_date=D/        accepted hourly readings (Parquet)
     <root>/quarantine/run_date=D/    rejected runs and the rule they fail (Parquet)
+    <root>/csv_imports/run_date=D/   older CSV objects, taken over or refused (Parquet)
     <root>/gold/run_date=D/          daily summary of each run (CSV with a header)
     <root>/tables/weather_hourly/    keyed hourly table, first wins, by date_key
     <root>/tables/weather_daily/     keyed daily table, last wins, by month
@@ -56,6 +57,11 @@ class Lake:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def csv_imports(self) -> str:
+        """Silver CSV objects taken into the lake, and those refused with the reason."""
+        return f"{self.root}/csv_imports"
+
     @property
     def gold(self) -> str:
         return f"{self.root}/gold"
