@@ -30,7 +30,7 @@ DISCOUNT = 0.75
 STRETCH = 256  # words read one after another; stretches are read side by side
 BLOCK_BYTES = 128 << 20
 PENDING = 1 << 22  # tokens counted at once
-
+REMEMBERED = 1 << 23  # keys that a block knows it asked for
 
 
 def _tokens(held: np.ndarray, starts: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -107,30 +107,48 @@ class Model:
         self.tokens = counts.join(kept, "key", "left")
 
 
-def _needs(states: KeyFilter, has_arc: KeyFilter):
-    """The keys that each block's texts may look up."""
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = Words(SEPARATORS)
-        held, size = [], 0
+class _Asked:
+    """The keys that a block has asked for. It forgets them when they are too many, and may then ask again."""
+
+    def __init__(self, block: int):
+        self.block, self.seen, self.held, self.size = block, np.zeros(0, np.uint64), [], 0
+
+    def add(self, keys: np.ndarray) -> None:
+        self.held.append(keys)
+        self.size += len(keys)
 
-        def distinct() -> pa.RecordBatch:
-            block, key = (np.concatenate(side) for side in zip(*held))
-            _, at = np.unique(joined(block.astype(np.uint64), key), return_index=True)
-            return _batch(["block", "key"], block[at].astype(np.int32), key[at])
+    def fresh(self) -> pa.RecordBatch:
+        keys = np.unique(np.concatenate(self.held))
+        at = np.minimum(np.searchsorted(self.seen, keys), max(0, len(self.seen) - 1))
+        new = keys[self.seen[at] != keys] if len(self.seen) else keys
+        self.seen = np.sort(np.concatenate((self.seen, new))) if len(self.seen) + len(new) <= REMEMBERED else keys
+        self.held, self.size = [], 0
+        return _batch(["block", "key"], np.full(len(new), self.block, np.int32), new)
 
+
+def _needs(states: KeyFilter, has_arc: KeyFilter):
+    """The keys that each block's texts may look up. Rows of one block should come together."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, asked = Words(SEPARATORS), None
         for batch in batches:
-            for chunk in chunks(batch):
-                tokens, ends = _tokens(*flat(chunk["text"]), words)
-                block = np.repeat(chunk["block"].to_numpy(), np.diff(ends, prepend=-1))
-                arcs = joined(_before(tokens), tokens)
-                known = states.holds(tokens) & has_arc.holds(arcs)
-                held += [(block, tokens), (block[known], arcs[known])]
-                size += len(tokens)
-                if size >= PENDING:
-                    yield distinct()
-                    held, size = [], 0
-        if held:
-            yield distinct()
+            blocks = batch["block"].to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)]
+            for begin, end in zip(edges, edges[1:]):
+                if begin == end:
+                    continue
+                if asked is None or asked.block != blocks[begin]:
+                    if asked is not None and asked.size:
+                        yield asked.fresh()
+                    asked = _Asked(blocks[begin])
+                for chunk in chunks(batch.slice(begin, end - begin)):
+                    tokens = _tokens(*flat(chunk["text"]), words)[0]
+                    arcs = joined(_before(tokens), tokens)
+                    asked.add(tokens)
+                    asked.add(arcs[states.holds(tokens) & has_arc.holds(arcs)])
+                    if asked.size >= PENDING:
+                        yield asked.fresh()
+        if asked is not None and asked.size:
+            yield asked.fresh()
     return find
 
 
@@ -227,7 +245,9 @@ def score_texts(docs: DataFrame, learn: Column, least_state: int = 100, least_ar
     blocks = max(docs.sparkSession.sparkContext.defaultParallelism, -(-size // BLOCK_BYTES))
     texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
 
-    needs = (texts.select("block", "text").mapInArrow(_needs(model.states, model.has_arc), "block int, key long")
+    # Where a block's texts lie together, each key they share is asked for once.
+    together = texts.select("block", "text").repartitionById(int(blocks), F.col("block"))
+    needs = (together.mapInArrow(_needs(model.states, model.has_arc), "block int, key long")
              .repartition("key").dropDuplicates(["key", "block"]))
     held = model.tokens.unionByName(model.arcs.withColumn("kept", F.lit(None).cast("double")))
     entries = stored(needs.join(held, "key").select("block", "key", "n", "kept"), "entries")

@@ -68,6 +68,18 @@ def test_equals_the_formula(spark, rows, monkeypatch):
         assert a[:5] == b[:5] and np.allclose(a[5:], b[5:])
 
 
+def test_blocks_ask_for_each_key_once(monkeypatch):
+    asked = lm_scoring._Asked(3)
+    got = []
+    for keys in ([5, 1, 5], [1, 9], [9, 9]):
+        asked.add(np.array(keys, np.uint64))
+        got.append(asked.fresh()["key"].to_pylist())
+    assert got == [[1, 5], [9], []]
+    monkeypatch.setattr(lm_scoring, "REMEMBERED", 3)
+    asked.add(np.array([2, 9], np.uint64))
+    assert asked.fresh()["key"].to_pylist() == [2] and asked.seen.tolist() == [2, 9]
+
+
 def test_nothing_to_learn_from(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert all(r.score == r.base_score == 0 and r.n_known == 0 for r in score_texts(docs, F.lit(False)).collect())
