@@ -152,6 +152,41 @@ def _needs(states: KeyFilter, has_arc: KeyFilter):
     return find
 
 
+def _to_bytes(values: np.ndarray) -> bytes:
+    """64-bit values with their bytes of equal weight together, which compresses counts well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_bytes(held: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(held, np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
+
+
+PACKED = "block int, keys binary, n binary, kept binary"
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Many entries of a block in one row: they take half the room of single ones in a shuffle."""
+    def packed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        block, key, n, kept = (np.concatenate([b[c].to_numpy(zero_copy_only=False) for b in held]) for c in ("block", "key", "n", "kept"))
+        order = np.argsort(block, kind="stable")
+        edges = np.flatnonzero(np.diff(block[order], prepend=-1, append=-1))
+        runs = [order[begin:end] for begin, end in zip(edges, edges[1:])]
+        columns = [pa.array([block[r[0]] for r in runs], pa.int32())]
+        columns += [pa.array([_to_bytes(c[r]) for r in runs], pa.binary()) for c in (key, n, kept.astype(float))]
+        return pa.RecordBatch.from_arrays(columns, ["block", "keys", "n", "kept"])
+
+    held, size = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+            size += batch.num_rows
+        if size >= PENDING // 4:
+            yield packed(held)
+            held, size = [], 0
+    if held:
+        yield packed(held)
+
+
 class Automaton:
     """The part of the model that one block of texts can reach."""
 
@@ -208,11 +243,12 @@ def _score(total: int, distinct: int):
                     block, entries, automaton = kind[begin] // 2, [], None
                 rows = batch.slice(begin, end - begin)
                 if kind[begin] % 2 == 0:
-                    entries.append([rows[c].to_numpy(zero_copy_only=False) for c in ("key", "n", "kept")])
+                    entries += [[_from_bytes(rows[c][i].as_py(), kind) for c, kind in (("keys", np.uint64), ("n", np.int64), ("kept", float))]
+                                for i in range(rows.num_rows)]
                     continue
                 if automaton is None:
-                    keys, n, kept = (np.concatenate(c) for c in zip(*entries)) if entries else (np.zeros(0, np.int64), np.zeros(0), np.zeros(0))
-                    automaton, entries = Automaton(keys.view(np.uint64), n, kept.astype(float), total, distinct), []
+                    keys, n, kept = (np.concatenate(c) for c in zip(*entries)) if entries else (np.zeros(0, np.uint64), np.zeros(0), np.zeros(0))
+                    automaton, entries = Automaton(keys, n, kept, total, distinct), []
                 for chunk in chunks(rows):
                     yield _scored(chunk, automaton, words, total, distinct)
     return score
@@ -250,9 +286,9 @@ def score_texts(docs: DataFrame, learn: Column, least_state: int = 100, least_ar
     needs = (together.mapInArrow(_needs(model.states, model.has_arc), "block int, key long")
              .repartition("key").dropDuplicates(["key", "block"]))
     held = model.tokens.unionByName(model.arcs.withColumn("kept", F.lit(None).cast("double")))
-    entries = stored(needs.join(held, "key").select("block", "key", "n", "kept"), "entries")
+    entries = stored(needs.join(held, "key").select("block", "key", "n", "kept").mapInArrow(_pack, PACKED), "entries")
     # One column for either kind of row keeps both narrow in the shuffle.
-    entries = entries.select("block", F.struct("key", "n", "kept").alias("entry"))
+    entries = entries.select("block", F.struct("keys", "n", "kept").alias("entry"))
     rows = entries.unionByName(texts.select("block", F.struct("doc_id", "held_out", "text").alias("doc")), allowMissingColumns=True)
     return (rows.repartitionById(int(blocks), F.col("block")).sortWithinPartitions("block", F.col("doc").isNotNull())
             .select("block", F.col("doc").isNotNull().alias("is_text"), "entry.*", "doc.*")
