@@ -7,6 +7,7 @@ hashes: among a billion different ones, two are equal with a chance of about 3 %
 from __future__ import annotations
 
 import gc
+import time
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -97,9 +98,12 @@ def release_shuffles(spark: SparkSession) -> None:
     """Have Spark delete the shuffle files of finished steps.
 
     It does so once the driver collects its garbage, which may be long after the job.
+    Spark's events still hold the last job for a moment, so one collection misses it.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for pause in (0, 1):
+        time.sleep(pause)
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
