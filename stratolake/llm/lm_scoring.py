@@ -247,8 +247,10 @@ def _score(total: int, distinct: int):
                                 for i in range(rows.num_rows)]
                     continue
                 if automaton is None:
-                    keys, n, kept = (np.concatenate(c) for c in zip(*entries)) if entries else (np.zeros(0, np.uint64), np.zeros(0), np.zeros(0))
-                    automaton, entries = Automaton(keys, n, kept, total, distinct), []
+                    model = [np.concatenate(c) for c in zip(*entries)] or [np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)]
+                    entries = []  # they are as large as the model
+                    automaton = Automaton(*model, total, distinct)
+                    del model
                 for chunk in chunks(rows):
                     yield _scored(chunk, automaton, words, total, distinct)
     return score
