@@ -14,7 +14,7 @@ from stratolake.session import shared_dir
 
 def issue_date():
     """The day of a document's earliest hour. A late fetch holds later hours than its run date says."""
-    return F.to_date(F.array_min(F.transform("_p_times", lambda t: t.try_cast("timestamp_ntz"))))
+    return F.to_date(F.array_min("_p_times"))
 
 
 def led_readings(gated: DataFrame) -> DataFrame:

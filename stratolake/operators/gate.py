@@ -37,8 +37,12 @@ def gate(runs: DataFrame) -> DataFrame:
     """Runs with their shape result, gate counts, ``reason`` and ``accepted``."""
     df = with_shape(runs)
     ok = F.col("ok")
-    df = (df.withColumn("null_rows", F.when(ok, null_rows(F.col("_p_temps"), F.col("_p_hums"))))
-            .withColumn("out_of_range", F.when(ok, humidity_out_of_range(F.col("_p_hums")))))
+    # As times, the hours take a third of the room that their texts take.
+    df = df.withColumn("_p_times", F.when(ok, F.col("_p_times").try_cast("array<timestamp_ntz>")))
+    missing = F.when(F.col("_p_plain"), 0).otherwise(null_rows(F.col("_p_temps"), F.col("_p_hums")))
+    within = F.col("_p_plain") & (F.array_min("_p_hums") >= 0) & (F.array_max("_p_hums") <= 100)
+    outside = F.when(within, 0).otherwise(humidity_out_of_range(F.col("_p_hums")))
+    df = df.withColumn("null_rows", F.when(ok, missing)).withColumn("out_of_range", F.when(ok, outside))
     reason = (F.when(~ok, "shape")
                .when(F.col("null_rows") > 0, "null")
                .when(F.col("out_of_range") > 0, "humidity"))
@@ -55,7 +59,7 @@ def readings(gated: DataFrame, keep: tuple[str, ...] = ("location_id", "run_date
     rows = gated.select(*keep, F.posexplode(F.when(F.col("accepted"), zipped)).alias("pos", "z"))
     return rows.select(
         *keep, F.col("pos").cast("int").alias("pos"),
-        F.col("z.t").try_cast("timestamp_ntz").alias("timestamp"),
+        F.col("z.t").alias("timestamp"),
         F.col("z.v").alias("temperature"), F.col("z.h").alias("humidity"),
     )
 
@@ -65,7 +69,7 @@ def summarised(gated: DataFrame) -> DataFrame:
 
     They are computed within the row, so that a document can be summarised where it is read.
     """
-    hours = F.arrays_zip(F.transform("_p_times", lambda t: F.to_date(t.try_cast("timestamp_ntz"))).alias("date"),
+    hours = F.arrays_zip(F.col("_p_times").cast("array<date>").alias("date"),
                          F.col("_p_temps").alias("temperature"), F.col("_p_hums").alias("humidity"))
     # Sealed, so that the hours are not made anew for each day.
     held = seal(gated.withColumn("_hours", F.when(F.col("accepted"), hours)))

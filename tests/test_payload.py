@@ -80,6 +80,22 @@ def test_shape_rules(runs):
         assert brute.shape_problem(payload)[0] == problem, name
 
 
+def test_only_unusual_documents_are_parsed_as_variants(runs):
+    plain = {CASES[r.location_id - 1][0] for r in with_shape(runs).where("_p_plain").select("location_id").collect()}
+    assert plain == {"clean", "humidity_101", "humidity_minus_1", "humidity_bounds", "temperature_999", "leading_newline",
+                     "whole_numbers", "repeated_field", "extra_fields"}
+
+
+def test_a_long_document_is_plain(spark):
+    # Made up for the test: a year of hours.
+    times = [(dt.datetime(2024, 1, 1) + dt.timedelta(hours=h)).isoformat(timespec="minutes") for h in range(8760)]
+    body = doc(time=times, temperature_2m=[1.5] * 8760, relativehumidity_2m=[50] * 8760)
+    odd = doc(time=[",".join(times[:2]), None], temperature_2m=[1.5] * 2, relativehumidity_2m=[50] * 2)
+    rows = spark.createDataFrame([(1, body), (2, odd)], "location_id long, payload string")
+    got = {r.location_id: (r._p_plain, r.problem) for r in with_shape(rows).select("location_id", "_p_plain", "problem").collect()}
+    assert got == {1: (True, None), 2: (False, "bad_time")}
+
+
 def test_gate_reasons(runs):
     got = {r.location_id: r.reason for r in gate_ops.gate(runs).select("location_id", "reason").collect()}
     for i, (name, payload, _, reason) in enumerate(CASES):
