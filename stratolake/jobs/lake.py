@@ -205,7 +205,7 @@ def backfill(spark: SparkSession, lake: Lake, from_date=None, to_date=None) -> D
         in_range = in_range & (F.col("run_date") >= F.lit(from_date).cast("date"))
     if to_date is not None:
         in_range = in_range & (F.col("run_date") <= F.lit(to_date).cast("date"))
-    silver = ingest.build_silver(spark, bronze.where(in_range), lake)
+    silver = ingest.build_silver(spark, bronze.where(in_range), lake, by_date=True)
     return silver.where(in_range)
 
 

@@ -12,14 +12,14 @@ from stratolake.plans.tables import DAILY_STORED, HOURLY_STORED
 from stratolake.schemas import SILVER
 from stratolake.session import shared_dir
 from stratolake.sources import versions
-from stratolake.sources.bronze import BRONZE, TIMESTAMP_FORMAT
+from stratolake.sources.bronze import BRONZE, JSON_OPTIONS
 from stratolake.streaming.forecast_stream import compact_stream
 
 
 def _stored(lake: Lake) -> dict[str, tuple]:
     """Per layer or table: folder, partition column, schema, format, format options and the column of its days."""
     return {
-        "bronze": (lake.bronze, "run_date", BRONZE, "json", {"timestampFormat": TIMESTAMP_FORMAT}, "run_date"),
+        "bronze": (lake.bronze, "run_date", BRONZE, "json", JSON_OPTIONS, "run_date"),
         "silver": (lake.silver, "run_date", SILVER, "parquet", {}, "run_date"),
         "gold": (lake.gold, "run_date", GOLD_FILE, "csv", {"header": "true"}, "run_date"),
         "hourly": (lake.hourly_table, "date_key", HOURLY_STORED, "parquet", {}, "date_key"),
