@@ -22,10 +22,10 @@ from stratolake.plans.tables import (
     upsert_daily,
 )
 from stratolake.schemas import MEASURES
-from stratolake.session import fresh_dir, prepare
+from stratolake.session import fresh_dir, prepare, shared_dir
 from stratolake.sources import versions
 from stratolake.sources.bronze import latest_per_run
-from stratolake.sources.stored import values_of
+from stratolake.sources.stored import keys_of, values_of
 from stratolake.sources.tables import read_table
 
 RUN = ["location_id", "run_date"]
@@ -90,8 +90,9 @@ FROM weather_hourly
 
 def _unprocessed_runs(spark: SparkSession, root: str, stage: str, lake: Lake) -> DataFrame:
     """Landed runs with no successful ``stage`` entry in the ledger; only those are parsed."""
-    done = runs_with(read_ledger(spark, lake, read_table(spark, root, "run_ledger")), stage)
-    return latest_per_run(read_table(spark, root, "forecast_docs").join(done, RUN, "left_anti"))
+    shared_dir(spark)
+    done = runs_with(read_ledger(spark, lake, read_table(spark, root, "run_ledger")), stage).checkpoint(eager=True)
+    return latest_per_run(read_table(spark, root, "forecast_docs").join(keys_of(done), RUN, "left_anti"))
 
 
 def load_new_hours(spark: SparkSession, root: str, lake: Lake) -> DataFrame:
