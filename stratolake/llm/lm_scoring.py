@@ -28,7 +28,7 @@ SEPARATORS = b" \t\n\x0b\x0c\r"
 END = np.uint64(0x5851F42D4C957F2D)  # the key of the end of a text, where the next one begins
 DISCOUNT = 0.75
 STRETCH = 256  # words read one after another; stretches are read side by side
-BLOCK_BYTES = 128 << 20
+BLOCK_BYTES = 32 << 20  # a task holds the part of the model that this much text can reach, several times the text
 PENDING = 1 << 22  # tokens counted at once
 REMEMBERED = 1 << 23  # keys that a block knows it asked for
 
@@ -162,6 +162,7 @@ def _from_bytes(held: bytes, kind: type) -> np.ndarray:
 
 
 PACKED = "block int, keys binary, n binary, kept binary"
+COLUMNS = {"keys": np.uint64, "n": np.int64, "kept": float}
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,29 +188,47 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield packed(held)
 
 
+def _taken(pieces: list[np.ndarray]) -> np.ndarray:
+    """The pieces as one array. They take as much room as it does, so they are let go."""
+    whole = np.concatenate(pieces)
+    pieces.clear()
+    return whole
+
+
 class Automaton:
-    """The part of the model that one block of texts can reach."""
+    """The part of the model that one block of texts can reach, made from pieces of its columns keys, n and kept."""
 
-    def __init__(self, keys: np.ndarray, n: np.ndarray, kept: np.ndarray, total: int, distinct: int):
+    def __init__(self, entries: tuple[list, list, list], total: int, distinct: int):
+        keys = _taken(entries[0])
         order = np.argsort(keys)
-        self.keys, self.n, kept = keys[order], n[order].astype(float), kept[order]
-        self.root = (self.n + 1) / (total + distinct + 1)
-        self.unknown = 1 / (total + distinct + 1)
-        # What a state leaves to the root; words that are no states leave everything.
-        self.fail = np.where(np.isnan(kept), 1.0, 1 - np.nan_to_num(kept) / np.maximum(self.n, 1))
-        self.is_state = ~np.isnan(kept)
+        self.keys = np.append(keys[order], ~np.uint64(0))  # one behind all others, so that a search ends there
+        del keys
+        self.n, self.kept = (_taken(pieces)[order] for pieces in entries[1:])
+        # Keys are evenly spread, so few share their leading bits: a search begins at the first of those.
+        bits = max(1, len(self.keys).bit_length() - 1)
+        self.shift = np.uint64(64 - bits)
+        self.first = np.searchsorted(self.keys, np.arange(1 << bits, dtype=np.uint64) << self.shift)
+        self.size = total + distinct + 1
+
+    def single(self, places: np.ndarray) -> np.ndarray:
+        """The root's probability of the token at each place, -1 for tokens that the model lacks."""
+        n = np.zeros(len(places))
+        n[places >= 0] = self.n[places[places >= 0]]
+        return (n + 1) / self.size
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The place of each key, -1 for those the model lacks."""
-        if not len(self.keys):
-            return np.full(len(keys), -1)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        at = self.first[keys >> self.shift]
+        behind = np.flatnonzero(self.keys[at] < keys)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.keys[at[behind]] < keys[behind]]
         return np.where(self.keys[at] == keys, at, -1)
 
     def read(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(place of each token, log10 probability of each token after those before it)."""
         words = self.find(tokens)
-        root = np.where(words < 0, self.unknown, self.root[words] if len(self.root) else self.unknown)
+        root = self.single(words)
         rows = -(-len(tokens) // STRETCH)
         out = np.zeros(rows * STRETCH)
         first = np.arange(rows) * STRETCH
@@ -218,12 +237,15 @@ class Automaton:
             at = first + step
             at = at[at < len(tokens)]
             state = state[:len(at)]
-            inside = (state >= 0) & (self.is_state[state] if len(self.keys) else False)
-            weight = root[at]
+            # Words that are no states leave everything to the root.
+            inside = np.flatnonzero(state >= 0)
+            inside = inside[~np.isnan(self.kept[state[inside]])]
             held = state[inside]
-            arc = self.find(joined(self.keys[held], tokens[at[inside]])) if len(held) else held
-            own = np.where(arc < 0, 0.0, (self.n[arc] - DISCOUNT) / self.n[held]) if len(held) else 0.0
-            weight[inside] = own + self.fail[held] * weight[inside] if len(held) else weight[inside]
+            arc = self.find(joined(self.keys[held], tokens[at[inside]]))
+            own = np.zeros(len(arc))
+            own[arc >= 0] = (self.n[arc[arc >= 0]] - DISCOUNT) / self.n[held[arc >= 0]]
+            weight = root[at]
+            weight[inside] = own + (1 - self.kept[held] / self.n[held]) * weight[inside]
             out[at] = np.log10(weight)
             state = words[at]
         return words, out[:len(tokens)]
@@ -232,7 +254,7 @@ class Automaton:
 def _score(total: int, distinct: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words(SEPARATORS)
-        block, entries, automaton = None, [], None
+        block = entries = automaton = None
         for batch in batches:
             kind = batch["block"].to_numpy() * 2 + batch["is_text"].to_numpy(zero_copy_only=False)
             edges = [0, *(np.flatnonzero(np.diff(kind)) + 1), len(kind)]
@@ -240,27 +262,25 @@ def _score(total: int, distinct: int):
                 if begin == end:
                     continue
                 if kind[begin] // 2 != block:
-                    block, entries, automaton = kind[begin] // 2, [], None
+                    block, automaton = kind[begin] // 2, None
+                    entries = tuple([np.zeros(0, of)] for of in COLUMNS.values())
                 rows = batch.slice(begin, end - begin)
                 if kind[begin] % 2 == 0:
-                    entries += [[_from_bytes(rows[c][i].as_py(), kind) for c, kind in (("keys", np.uint64), ("n", np.int64), ("kept", float))]
-                                for i in range(rows.num_rows)]
+                    for pieces, (name, of) in zip(entries, COLUMNS.items()):
+                        pieces += [_from_bytes(held.as_py(), of) for held in rows[name]]
                     continue
                 if automaton is None:
-                    model = [np.concatenate(c) for c in zip(*entries)] or [np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)]
-                    entries = []  # they are as large as the model
-                    automaton = Automaton(*model, total, distinct)
-                    del model
+                    automaton = Automaton(entries, total, distinct)
                 for chunk in chunks(rows):
-                    yield _scored(chunk, automaton, words, total, distinct)
+                    yield _scored(chunk, automaton, words, total)
     return score
 
 
-def _scored(chunk: pa.RecordBatch, automaton: Automaton, words: Words, total: int, distinct: int) -> pa.RecordBatch:
+def _scored(chunk: pa.RecordBatch, automaton: Automaton, words: Words, total: int) -> pa.RecordBatch:
     tokens, ends = _tokens(*flat(chunk["text"]), words)
     places, log = automaton.read(tokens)
     known = places >= 0
-    base = np.log10(np.where(known, automaton.root[places] if len(automaton.root) else 1.0, automaton.unknown))
+    base = np.log10(automaton.single(places))
     begins = np.concatenate(([0], ends[:-1] + 1))
     sums = [np.add.reduceat(values, begins) for values in (known.astype(np.int64), base, log)]
     return pa.RecordBatch.from_arrays(

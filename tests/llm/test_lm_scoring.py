@@ -2,9 +2,11 @@
 
 import math
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,3 +86,21 @@ def test_nothing_to_learn_from(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert all(r.score == r.base_score == 0 and r.n_known == 0 for r in score_texts(docs, F.lit(False)).collect())
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_a_block_needs_little_more_room_than_its_part_of_the_model():
+    size, pieces = 1 << 16, 16
+    rng = np.random.default_rng(5)
+    entries = [[lm_scoring._to_bytes(c) for c in (rng.integers(1, 1 << 62, size), rng.integers(1, 9, size), np.full(size, np.nan))]
+               for _ in range(pieces)]
+    model = {name: [e[i] for e in entries] for i, name in enumerate(("keys", "n", "kept"))}
+    nothing = {"doc_id": pa.nulls(pieces, pa.int64()), "held_out": pa.nulls(pieces, pa.bool_()), "text": pa.nulls(pieces, pa.string())}
+    rows = [pa.RecordBatch.from_pydict({"block": np.zeros(pieces, np.int32), "is_text": [False] * pieces, **model, **nothing}),
+            pa.RecordBatch.from_pydict({"block": np.zeros(1, np.int32), "is_text": [True], **{c: pa.nulls(1, pa.binary()) for c in model},
+                                        "doc_id": [1], "held_out": [True], "text": ["the cat "]})]
+    lm_scoring.Words(lm_scoring.SEPARATORS)(np.frombuffer(b"warm up ", np.uint8))
+    tracemalloc.start()
+    scored = [batch.num_rows for batch in lm_scoring._score(100, 10)(iter(rows))]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scored == [1] and peak < 60 * size * pieces  # an entry has 24 bytes
