@@ -36,8 +36,13 @@ def seal(df: DataFrame) -> DataFrame:
     ``from_json`` calls that re-parses each document many times. Filters are
     never pushed below a Generate's output, so sealing keeps one parse per
     document however the result is filtered.
+
+    The columns that name a run go past it. So Spark still knows that runs lie
+    together after a pick, and readings need no shuffle to be grouped by run.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    past = [c for c in df.columns if c in ("location_id", "run_date")]
+    sealed = F.inline(F.array(F.struct(*[F.col(c) for c in df.columns if c not in past])))
+    return df.select(*past, sealed).select(*df.columns)
 
 
 def _nan_to_null(arr: Column) -> Column:

@@ -1,7 +1,13 @@
 """Physical plans: filters reach the scan, the calendar is broadcast, the suite
 scans once, and no Python runs on executors outside the fetch."""
 
+import datetime as dt
+
 from stratolake.jobs import checks, dashboards, lake
+from stratolake.operators import gate as gate_ops
+from stratolake.operators.keyed import first_per_key
+from stratolake.schemas import FORECAST_DOCS
+from stratolake.sources.bronze import latest_per_run
 from tests.oracle import data_dir
 
 
@@ -56,3 +62,16 @@ def test_csv_object_check_adds_no_shuffle(spark):
 
     files = read_table(spark, data_dir("sf0.001"), "silver_files")
     assert _plan(clean_lines(files)).count("Exchange") == _plan(scan_silver_files(files)).count("Exchange")
+
+
+def _docs(spark):
+    body = '{"hourly": {"time": ["2024-05-01T00:00"], "temperature_2m": [1.0], "relativehumidity_2m": [50]}}'  # made up
+    rows = [(n, n % 3, dt.date(2024, 5, 1 + n), "", dt.datetime(2024, 5, 1), 200, body) for n in range(9)]
+    return spark.createDataFrame(rows, FORECAST_DOCS)
+
+
+def test_readings_of_a_run_stay_together_after_the_pick(spark):
+    readings = gate_ops.readings(gate_ops.gate(latest_per_run(_docs(spark))))
+    firsts = first_per_key(readings, ["location_id", "run_date", "timestamp"], ["pos"])
+    assert _plan(firsts).count("Exchange hashpartitioning") == 1
+    assert firsts.count() == 9
