@@ -10,6 +10,7 @@ from stratolake.jobs.lake import SILVER_BUILD_SQL, bronze_runs
 from stratolake.operators import gate as gate_ops
 from stratolake.operators.series import COLDEST, HOTTEST
 from stratolake.session import shared_dir
+from stratolake.sources.stored import keys_of
 
 
 def issue_date():
@@ -73,7 +74,7 @@ def corrected(gated: DataFrame) -> DataFrame:
     shared_dir(gated.sparkSession)
     # Parsed once for both sides; without the bodies a document is a few kilobytes.
     held = gated.where("accepted").select("location_id", "run_date", "issued", "accepted", "_p_times", "_p_temps", "_p_hums").checkpoint()
-    newest = held.groupBy("location_id").agg(F.max("run_date").alias("run_date"))
+    newest = keys_of(held.groupBy("location_id").agg(F.max("run_date").alias("run_date")).checkpoint())
     bias = errors_by_lead(led_readings(held.join(newest, ["location_id", "run_date"], "left_anti")))
     bias = bias.select("location_id", "lead_days", "temperature_bias", F.col("readings").alias("comparisons"))
     latest = led_readings(held.join(newest, ["location_id", "run_date"], "left_semi"))

@@ -2,8 +2,10 @@
 scans once, and no Python runs on executors outside the fetch."""
 
 import datetime as dt
+import re
 
 from stratolake.jobs import checks, dashboards, lake
+from stratolake.jobs.accuracy import corrected, issue_date
 from stratolake.operators import gate as gate_ops
 from stratolake.operators.keyed import first_per_key
 from stratolake.schemas import FORECAST_DOCS
@@ -75,3 +77,10 @@ def test_readings_of_a_run_stay_together_after_the_pick(spark):
     firsts = first_per_key(readings, ["location_id", "run_date", "timestamp"], ["pos"])
     assert _plan(firsts).count("Exchange hashpartitioning") == 1
     assert firsts.count() == 9
+
+
+def test_the_newest_runs_are_told_apart_without_moving_documents(spark):
+    gated = gate_ops.gate(latest_per_run(_docs(spark))).withColumn("issued", issue_date())
+    rows = corrected(gated)
+    assert not re.search(r"Exchange hashpartitioning\(location_id#\d+L, run_date#", _plan(rows))
+    assert rows.count() == 3
