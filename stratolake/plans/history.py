@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from stratolake.operators import gate as gate_ops
-from stratolake.plans.ingest import build_gold
+from stratolake.plans.ingest import build_gold, of_runs
 from stratolake.plans.lake import RUN, Lake, read_layer, read_silver, replace_runs, write_quarantine, write_silver
 from stratolake.plans.tables import append_hourly, daily_batch, hourly_batch, upsert_daily
 from stratolake.schemas import SILVER
 from stratolake.session import shared_dir
-from stratolake.sources.bronze import latest_per_run
+from stratolake.sources import versions
+from stratolake.sources.bronze import latest_by_date
 from stratolake.sources.silver_csv import newest_objects, scan_objects
 
 # ``reason`` is null for objects that were taken over.
@@ -43,22 +44,26 @@ def import_history(spark: SparkSession, docs: DataFrame, files: DataFrame, lake:
     """
     shared_dir(spark)
     body = F.when(~F.col("accepted"), F.col("payload"))
-    gated = gate_ops.gate(latest_per_run(docs)).withColumn("payload", body).checkpoint()
+    gated = gate_ops.gate(latest_by_date(docs)).withColumn("payload", body).checkpoint()
     # A run that has an accepted document needs nothing of its CSV object.
     objects = newest_objects(files).join(gated.where("accepted").select(*RUN), RUN, "left_anti").checkpoint()
     lines = scan_objects(objects)
     judged = judged_objects(objects, lines).checkpoint()
     taken = lines.join(judged.where("reason IS NULL").select(*RUN), RUN, "left_semi").withColumnRenamed("line_no", "pos")
-    readings = gate_ops.readings(gated).unionByName(taken.select(*SILVER.fieldNames()))
+    # Documents lie in their date's tasks since the pick; lines are brought there.
+    readings = gate_ops.readings(gated).unionByName(taken.select(*SILVER.fieldNames()).hint("rebalance", "run_date"))
 
     documents = gated.select(*RUN)
     runs = documents.unionByName(judged.select(*RUN)).distinct().checkpoint()
     write_quarantine(gated.where("NOT accepted"), lake, documents)
     replace_runs(spark, judged, lake.csv_imports, "parquet", CSV_IMPORTS, runs)
-    write_silver(readings, lake, runs)
-    silver = read_silver(spark, lake).join(runs, RUN, "left_semi")
-    upsert_daily(spark, daily_batch(build_gold(spark, silver, lake, runs)), lake.daily_table)
-    append_hourly(spark, hourly_batch(silver), lake.hourly_table)
+    alone = write_silver(readings, lake, runs, by_date=True)
+    silver = (versions.added(spark, lake.silver, versions.current(spark, lake.silver), SILVER) if alone
+              else of_runs(read_silver(spark, lake), runs))
+    gold = build_gold(spark, silver, lake, runs)
+    upsert_daily(spark, daily_batch(gold), lake.daily_table)
+    days = gold.select("date").distinct().count()
+    append_hourly(spark, hourly_batch(silver, days=days), lake.hourly_table, by_day=True)
 
 
 def read_csv_imports(spark: SparkSession, lake: Lake) -> DataFrame:

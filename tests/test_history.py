@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+from stratolake.plans import history
 from stratolake.plans.history import import_history, read_csv_imports, with_source
 from stratolake.plans.lake import Lake, read_gold, read_silver
 from stratolake.plans.tables import read_daily, read_hourly
@@ -44,3 +45,12 @@ def test_runs_come_from_one_source_and_again_changes_nothing(spark, scratch):
     assert reasons == {11: None, 12: "null", 13: "empty", 14: "bad_line", 15: "humidity", 16: None}
     import_history(spark, docs, files, lake)
     assert state() == once
+
+
+def test_stored_readings_move_once_after_an_import(spark, scratch, monkeypatch):
+    batches = []
+    monkeypatch.setattr(history, "append_hourly", lambda spark, batch, *_, **__: batches.append(batch))
+    files = spark.createDataFrame([csv(10, 3, "2024-05-03 00:00:00,5,50")], SILVER_FILES)
+    import_history(spark, spark.createDataFrame([doc(1, 1, 50)], FORECAST_DOCS), files, Lake(scratch))
+    plan = batches[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and batches[0].count() == 2
