@@ -23,11 +23,12 @@ def newest_readings(readings: DataFrame) -> DataFrame:
     Needs the columns of silver. Faulty temperatures and times within an hour don't count.
     """
     full_hour = F.date_trunc("hour", "timestamp").cast("timestamp_ntz") == F.col("timestamp")
-    order = F.struct("run_date", -F.col("pos"))
     held = readings.where(full_hour & F.col("temperature").between(COLDEST, HOTTEST))
+    # One number for run date and position lets Spark pick by hashing, without sorting all readings.
+    order = F.unix_date("run_date").cast("long") * F.lit(1 << 32) - F.col("pos")
     return (held.groupBy("location_id", "timestamp")
-            .agg(F.max_by(F.struct("temperature", "humidity", "run_date"), order).alias("r"))
-            .select("location_id", "timestamp", "r.temperature", "r.humidity", F.col("r.run_date").alias("source_run")))
+            .agg(F.max_by("temperature", order).alias("temperature"), F.max_by("humidity", order).alias("humidity"),
+                 F.max("run_date").alias("source_run")))
 
 
 def every_hour(readings: DataFrame, max_gap: int = 48) -> DataFrame:

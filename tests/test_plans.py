@@ -8,7 +8,8 @@ from stratolake.jobs import checks, dashboards, lake
 from stratolake.jobs.accuracy import corrected, issue_date
 from stratolake.operators import gate as gate_ops
 from stratolake.operators.keyed import first_per_key
-from stratolake.schemas import FORECAST_DOCS
+from stratolake.operators.series import newest_readings
+from stratolake.schemas import FORECAST_DOCS, SILVER
 from stratolake.sources.bronze import latest_per_run
 from tests.oracle import data_dir
 
@@ -84,3 +85,8 @@ def test_the_newest_runs_are_told_apart_without_moving_documents(spark):
     rows = corrected(gated)
     assert not re.search(r"Exchange hashpartitioning\(location_id#\d+L, run_date#", _plan(rows))
     assert rows.count() == 3
+
+
+def test_newest_readings_are_picked_by_hashing(spark):
+    plan = _plan(newest_readings(spark.createDataFrame([], SILVER)))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
