@@ -19,7 +19,7 @@ from stratolake.plans.tables import (
 )
 from stratolake.schemas import MEASURES
 from stratolake.session import fresh_dir, prepare
-from stratolake.sources.bronze import landed, latest_per_run, read_bronze
+from stratolake.sources.bronze import landed, latest_by_date, latest_per_run, read_bronze
 from stratolake.sources.tables import on_all_cores, read_table
 
 RUN = ["location_id", "run_date"]
@@ -89,13 +89,13 @@ def silver_humidity_gate(spark: SparkSession, root: str) -> DataFrame:
 def silver_build(spark: SparkSession, root: str) -> DataFrame:
     """Gate and flatten every landed run into a new silver layer and read it back."""
     lake = Lake(fresh_dir(spark, "silver_build"))
-    return ingest.build_silver(spark, bronze_runs(spark, root), lake)
+    return ingest.build_silver(spark, latest_by_date(_docs(spark, root)), lake, by_date=True)
 
 
 def silver_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Rejected runs with the first gate rule they fail, written apart from silver."""
     lake = Lake(fresh_dir(spark, "silver_quarantine"))
-    ingest.build_silver(spark, bronze_runs(spark, root), lake)
+    ingest.build_silver(spark, latest_by_date(_docs(spark, root)), lake, by_date=True)
     return read_quarantine(spark, lake).select(*RUN, "doc_id", "reason")
 
 

@@ -4,6 +4,8 @@ scans once, and no Python runs on executors outside the fetch."""
 import datetime as dt
 import re
 
+import pytest
+
 from stratolake.jobs import checks, dashboards, lake
 from stratolake.jobs.accuracy import corrected, issue_date
 from stratolake.operators import gate as gate_ops
@@ -90,3 +92,14 @@ def test_the_newest_runs_are_told_apart_without_moving_documents(spark):
 def test_newest_readings_are_picked_by_hashing(spark):
     plan = _plan(newest_readings(spark.createDataFrame([], SILVER)))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+@pytest.mark.parametrize("job", [lake.silver_build, lake.silver_quarantine])
+def test_silver_is_built_where_the_documents_of_a_date_lie(spark, monkeypatch, job):
+    calls = []
+    build = lake.ingest.build_silver
+    monkeypatch.setattr(lake.ingest, "build_silver", lambda spark, bronze, to, by_date=False: (
+        calls.append((_plan(bronze), by_date)), build(spark, bronze, to, by_date))[1])
+    job(spark, data_dir("sf0.001"))
+    (plan, by_date), = calls
+    assert by_date and re.findall(r"Exchange hashpartitioning\((\w+)#", plan) == ["run_date"]
