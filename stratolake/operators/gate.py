@@ -69,12 +69,20 @@ def summarised(gated: DataFrame) -> DataFrame:
 
     They are computed within the row, so that a document can be summarised where it is read.
     """
-    hours = F.arrays_zip(F.col("_p_times").cast("array<date>").alias("date"),
+    hours = F.arrays_zip(F.col("_p_times").cast("array<date>").alias("date"), F.sequence(F.lit(1), F.size("_p_times")).alias("pos"),
                          F.col("_p_temps").alias("temperature"), F.col("_p_hums").alias("humidity"))
+    # In order of date each day is one slice, so no hour is looked at once for every day.
     # Sealed, so that the hours are not made anew for each day.
-    held = seal(gated.withColumn("_hours", F.when(F.col("accepted"), hours)))
-    by_day = F.transform(F.array_distinct("_hours.date"), lambda day: F.filter("_hours", lambda h: h["date"] == day))
-    held = seal(held.withColumn("_hours", by_day))
+    held = seal(gated.withColumn("_hours", F.sort_array(F.when(F.col("accepted"), hours))))
+    held = seal(held.withColumn("_dates", F.col("_hours.date")))
+    starts = F.transform(F.array_distinct("_dates"), lambda day: F.array_position("_dates", day).cast("int"))
+    held = seal(held.withColumn("_starts", starts))
+
+    def until(i: Column) -> Column:
+        return F.coalesce(F.get("_starts", i + 1), F.size("_dates") + 1)
+
+    by_day = F.transform("_starts", lambda start, i: F.slice("_hours", start, until(i) - start))
+    held = seal(held.withColumn("_hours", by_day).drop("_dates", "_starts"))
 
     def mean(values: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda total, x: total + x) / F.size(values)

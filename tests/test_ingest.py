@@ -113,3 +113,8 @@ def test_no_document_is_shuffled_where_the_scan_has_tasks_enough(spark, scratch)
     spark.createDataFrame(DOCS * 8, SCHEMA).repartition(8).write.parquet(scratch + "/docs")
     plan = landed_summaries(spark.read.parquet(scratch + "/docs"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "partial_max_by(days" in plan
+
+
+def test_each_day_of_a_document_is_cut_out_once(spark):
+    plan = landed_summaries(spark.createDataFrame(DOCS, SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    assert "slice(_hours" in plan and "filter(_hours" not in plan
