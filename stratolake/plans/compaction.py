@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratolake.plans.lake import GOLD_FILE, Lake
+from stratolake.plans.lake import GOLD_FILE, GOLD_OPTIONS, Lake
 from stratolake.plans.tables import DAILY_STORED, HOURLY_STORED
 from stratolake.schemas import SILVER
 from stratolake.session import shared_dir
@@ -21,7 +21,7 @@ def _stored(lake: Lake) -> dict[str, tuple]:
     return {
         "bronze": (lake.bronze, "run_date", BRONZE, "json", JSON_OPTIONS, "run_date"),
         "silver": (lake.silver, "run_date", SILVER, "parquet", {}, "run_date"),
-        "gold": (lake.gold, "run_date", GOLD_FILE, "csv", {"header": "true"}, "run_date"),
+        "gold": (lake.gold, "run_date", GOLD_FILE, "csv", GOLD_OPTIONS, "run_date"),
         "hourly": (lake.hourly_table, "date_key", HOURLY_STORED, "parquet", {}, "date_key"),
         "daily": (lake.daily_table, "month", DAILY_STORED, "parquet", {}, "date"),
     }

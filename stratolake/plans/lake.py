@@ -145,11 +145,11 @@ def read_quarantine(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def write_gold(gold: DataFrame, lake: Lake, runs: DataFrame | None = None) -> bool:
     """Gold as CSV with a header. Returns whether the write holds only ``gold``."""
-    return replace_runs(gold.sparkSession, gold, lake.gold, "csv", GOLD_FILE, runs, header="true")
+    return replace_runs(gold.sparkSession, gold, lake.gold, "csv", GOLD_FILE, runs, **GOLD_OPTIONS)
 
 
 def read_gold(spark: SparkSession, lake: Lake) -> DataFrame:
-    df = read_layer(spark, lake.gold, "csv", GOLD_FILE, header="true")
+    df = read_layer(spark, lake.gold, "csv", GOLD_FILE, **GOLD_OPTIONS)
     if df is None:
         return spark.createDataFrame([], GOLD)
     return df.select(*GOLD.fieldNames())
@@ -157,6 +157,7 @@ def read_gold(spark: SparkSession, lake: Lake) -> DataFrame:
 
 # Gold files hold the partition column last, as Spark lays out partitioned CSV.
 GOLD_FILE = StructType([f for f in GOLD.fields if f.name != "run_date"] + [GOLD["run_date"]])
+GOLD_OPTIONS = {"header": "true", "compression": "gzip"}
 
 
 # The CSV form of silver: header, no index, hours written with a space.

@@ -2,6 +2,7 @@
 dates (oldest first) equals loading everything at once."""
 
 import datetime as dt
+import glob
 import json
 
 from stratolake.jobs.lake import landed_summaries
@@ -115,6 +116,15 @@ def test_no_document_is_shuffled_where_the_scan_has_tasks_enough(spark, scratch)
     assert plan.count("Exchange") == 1 and "partial_max_by(days" in plan
 
 
+def test_gold_files_are_compressed(spark, scratch):
+    lake = Lake(scratch)
+    docs = spark.createDataFrame(DOCS, SCHEMA)
+    gold = build_gold(spark, build_silver(spark, land(spark, docs, lake), lake), lake)
+    files = glob.glob(f"{lake.gold}/**/part-*", recursive=True)
+    assert files and all(f.endswith(".csv.gz") for f in files)
+    assert sorted(read_gold(spark, lake).collect()) == sorted(gold.collect())
+
+
 def test_each_day_of_a_document_is_cut_out_once(spark):
     plan = landed_summaries(spark.createDataFrame(DOCS, SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
     assert "slice(_hours" in plan and "filter(_hours" not in plan
