@@ -12,7 +12,8 @@ from stratolake.operators import gate as gate_ops
 from stratolake.operators.keyed import first_per_key
 from stratolake.operators.series import newest_readings
 from stratolake.schemas import FORECAST_DOCS, SILVER
-from stratolake.sources.bronze import latest_per_run
+from stratolake.session import prepare
+from stratolake.sources.bronze import latest_by_date, latest_per_run
 from tests.oracle import data_dir
 
 
@@ -103,3 +104,19 @@ def test_silver_is_built_where_the_documents_of_a_date_lie(spark, monkeypatch, j
     job(spark, data_dir("sf0.001"))
     (plan, by_date), = calls
     assert by_date and re.findall(r"Exchange hashpartitioning\((\w+)#", plan) == ["run_date"]
+
+
+def test_large_shuffles_are_split_further_than_the_session_asks(spark):
+    prepare(spark)
+    # Made-up bodies that do not compress, about 64 KB each.
+    docs = spark.range(60).selectExpr(
+        "id % 3 AS location_id", "date_add(DATE'2025-01-01', int(id)) AS run_date", "id AS doc_id", "timestamp'2025-01-01' AS fetched_at",
+        "array_join(transform(sequence(1, 1000), i -> sha2(concat(id, '-', i), 256)), '') AS payload")
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(advisory)
+    spark.conf.set(advisory, "100k")
+    try:
+        tasks = latest_by_date(docs).rdd.getNumPartitions()
+    finally:
+        spark.conf.set(advisory, before)
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
